@@ -27,6 +27,7 @@ from adpulse.sources.schemas import (
 # Declared partition layouts of the lake tables.
 EVENT_PARTITIONS = ["campaign_id", "platform", "event_type"]
 EVENT_DAY_PARTITIONS = ["event_date", "campaign_id", "platform", "event_type"]
+EVENT_TABLE_PARTITIONS = ["event_date"]
 PROFILE_PARTITIONS = ["country", "platform"]
 WINDOW_METRIC_PARTITIONS = ["campaign_id"]
 SUMMARY_PARTITIONS = ["date", "platform"]
@@ -58,6 +59,7 @@ def _ddl(schema: StructType) -> str:
 def create_table(spark: SparkSession, database: str, spec: TableSpec, location: str) -> str:
     """CREATE TABLE IF NOT EXISTS over ``location`` with the declared partitioning."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
     parts = f" PARTITIONED BY ({', '.join(spec.partitions)})" if spec.partitions else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({_ddl(spec.schema)}) USING parquet"
@@ -94,31 +96,27 @@ def write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: str
 
 
 def register_table(spark: SparkSession, table: str, path: str, schema: StructType, partitions: list[str]) -> None:
-    """Point catalog table ``table`` at ``path``, creating it if absent."""
+    """Point catalog table ``table`` at ``path``, creating it if absent.
+
+    Partitions are discovered from the folder at read time rather than tracked
+    in the catalog, so repointing the table switches every partition at once.
+    """
     database, name = table.split(".", 1)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         switch_location(spark, table, path)
         return
+    spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
     parts = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
-    if partitions:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def switch_location(spark: SparkSession, table: str, path: str) -> None:
     """Repoint ``table`` to a fully written folder in one catalog update."""
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    if _is_partitioned(spark, table):
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {table}")
 
 
-def _is_partitioned(spark: SparkSession, table: str) -> bool:
-    database, name = table.split(".", 1)
-    return any(c.isPartition for c in spark.catalog.listColumns(name, database))
-
-
 def read_layout(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned folder with the declared schema (partition values stay text, no inference)."""
     return spark.read.schema(schema).parquet(path)

@@ -4,43 +4,80 @@ Reads always pass a schema, so a file with an unexpected column type fails
 fast instead of silently changing query results.
 """
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_SIMPLE = {"STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(), "DOUBLE": DoubleType(),
+           "BOOLEAN": BooleanType(), "TIMESTAMP": TimestampType(), "DATE": DateType()}
+HEADERS = ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))
+
+
+def _type(name: str) -> DataType:
+    m = re.fullmatch(r"DECIMAL\((\d+),\s*(\d+)\)", name)
+    if m:
+        return DecimalType(int(m.group(1)), int(m.group(2)))
+    if name == "HEADERS":
+        return HEADERS
+    return _SIMPLE[name]
+
+
+def columns(spec: str) -> StructType:
+    """A flat schema from "name TYPE, name TYPE, ..." with the column types used by these tables."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", spec.strip()):
+        name, kind = part.split()
+        fields.append(StructField(name, _type(kind.upper())))
+    return StructType(fields)
 
-CAMPAIGN_EVENTS = StructType.fromDDL(
+CAMPAIGN_EVENTS = columns(
     "event_id STRING, user_id STRING, campaign_id STRING, event_type STRING, platform STRING, "
     "timestamp TIMESTAMP, revenue DOUBLE, currency STRING, country STRING, device_type STRING, "
     "app_version STRING, creative_id STRING, placement_id STRING, metadata STRING, "
     "processed_at TIMESTAMP"
 )
 
-EVENT_MESSAGES = StructType.fromDDL(
+EVENT_MESSAGES = columns(
     "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, timestamp TIMESTAMP, "
-    "headers ARRAY<STRUCT<key: STRING, value: STRING>>"
+    "headers HEADERS"
 )
 
-DEAD_LETTER_MESSAGES = StructType.fromDDL(
+DEAD_LETTER_MESSAGES = columns(
     "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, timestamp TIMESTAMP"
 )
 
-USER_BEHAVIORS = StructType.fromDDL(
+USER_BEHAVIORS = columns(
     "user_id STRING, session_id STRING, event_name STRING, timestamp TIMESTAMP, platform STRING, "
     "screen_name STRING, action_type STRING, duration INT, properties STRING"
 )
 
-USER_PROFILES = StructType.fromDDL(
+USER_PROFILES = columns(
     "user_id STRING, age INT, gender STRING, country STRING, language STRING, platform STRING, "
     "registration_date TIMESTAMP, last_active TIMESTAMP, total_revenue DOUBLE, total_events INT, "
     "preferences STRING, premium_user BOOLEAN, total_sessions INT, device_type STRING, "
     "updated_at TIMESTAMP"
 )
 
-CAMPAIGNS = StructType.fromDDL(
+CAMPAIGNS = columns(
     "campaign_id STRING, name STRING, type STRING, budget DOUBLE, updated_at TIMESTAMP"
 )
 
-REPLAY_DOCUMENTS = StructType.fromDDL("doc_id STRING, file_name STRING, body STRING")
+REPLAY_DOCUMENTS = columns("doc_id STRING, file_name STRING, body STRING")
 
-SERVING_DAILY_METRICS = StructType.fromDDL(
+SERVING_DAILY_METRICS = columns(
     "campaign_id STRING, date DATE, platform STRING, impressions BIGINT, clicks BIGINT, "
     "conversions BIGINT, revenue DECIMAL(18,2), ctr DECIMAL(18,4), cvr DECIMAL(18,4), "
     "created_at TIMESTAMP, updated_at TIMESTAMP"
@@ -55,7 +92,7 @@ EVENT_ATTRIBUTION_COLUMNS = [
     "experiment_variant",
 ]
 
-ENRICHED_EVENTS = StructType.fromDDL(
+ENRICHED_EVENTS = columns(
     "event_id STRING, user_id STRING, campaign_id STRING, event_type STRING, platform STRING, "
     "timestamp TIMESTAMP, revenue DOUBLE, currency STRING, country STRING, device_type STRING, "
     "app_version STRING, creative_id STRING, placement_id STRING, user_age INT, "
@@ -64,21 +101,21 @@ ENRICHED_EVENTS = StructType.fromDDL(
     "metadata STRING, kafka_timestamp TIMESTAMP, processed_at TIMESTAMP"
 )
 
-WINDOW_METRICS = StructType.fromDDL(
+WINDOW_METRICS = columns(
     "campaign_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
     "first_event_at TIMESTAMP, last_event_at TIMESTAMP, impressions BIGINT, clicks BIGINT, "
     "conversions BIGINT, installs BIGINT, purchases BIGINT, revenue DOUBLE, ctr_percent DOUBLE, "
     "cvr_percent DOUBLE, cpm DOUBLE, processed_at TIMESTAMP"
 )
 
-CAMPAIGN_SUMMARIES = StructType.fromDDL(
+CAMPAIGN_SUMMARIES = columns(
     "campaign_id STRING, date STRING, platform STRING, impressions BIGINT, clicks BIGINT, "
     "conversions BIGINT, revenue DOUBLE, ctr DOUBLE, cvr DOUBLE, cpc DOUBLE, cpa DOUBLE, "
     "roas DOUBLE, unique_users BIGINT, new_users BIGINT, created_at TIMESTAMP, "
     "updated_at TIMESTAMP"
 )
 
-DAILY_METRICS = StructType.fromDDL(
+DAILY_METRICS = columns(
     "campaign_id STRING, date DATE, platform STRING, impressions BIGINT, clicks BIGINT, "
     "conversions BIGINT, revenue DECIMAL(18,2), ctr DECIMAL(18,4), cvr DECIMAL(18,4), "
     "updated_at TIMESTAMP"
