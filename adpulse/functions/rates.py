@@ -72,6 +72,28 @@ def exact_decimal(x, scale: int = 18) -> Column:
     return _c(x).try_cast(f"decimal(38,{scale})")
 
 
+REVENUE_SCALE = 12
+
+
+def exact_revenue(x="revenue") -> Column:
+    """Revenue as an exact decimal, so sums do not depend on the order Spark adds them in."""
+    return exact_decimal(x, REVENUE_SCALE)
+
+
+def revenue_sum(x="revenue") -> Column:
+    """Exact decimal sum of the non-null values, as a double (NULL when there are none).
+
+    Double sums vary with partitioning in the last bits, which can flip a
+    two-place rounding of a derived ratio; the exact sum rounds the same way on
+    every run and every cluster size.
+    """
+    return F.sum(exact_revenue(x)).cast("double")
+
+
+def revenue_mean(x="revenue") -> Column:
+    return F.avg(exact_revenue(x)).cast("double")
+
+
 def decimal_ratio(numerator, denominator, places: int = 4) -> Column:
     """Exact count ratio rounded half-up to ``places`` decimals, 0 on a zero denominator."""
     n = _c(numerator).cast("decimal(20,0)")

@@ -15,6 +15,7 @@ from adpulse.functions.rates import (
     decimal_ratio,
     exact_decimal,
     rate_fractions,
+    revenue_sum,
     rate_percents,
     round2,
     safe_ratio,
@@ -45,7 +46,7 @@ def or_unknown(col: str) -> Column:
 
 
 def _revenue_sum() -> Column:
-    return F.sum("revenue")
+    return revenue_sum("revenue")
 
 
 def campaign_platform_totals(events: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def user_event_totals(events: DataFrame) -> DataFrame:
     """Per user: campaign-event rows and their revenue."""
     return events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(revenue_sum(), F.lit(0.0)).alias("total_revenue"),
     )
 
 
@@ -133,7 +134,7 @@ def overall_stats(events: DataFrame, behaviors: DataFrame) -> DataFrame:
         F.count_distinct(F.coalesce("campaign_id", F.lit(UNKNOWN))).alias("total_campaigns"),
         F.count_if(F.col("event_type") == "impression").alias("total_impressions"),
         F.count_if(F.col("event_type") == "click").alias("total_clicks"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue_raw"),
+        F.coalesce(revenue_sum(), F.lit(0.0)).alias("revenue_raw"),
     )
     users = behaviors.agg(F.count_distinct(F.coalesce("user_id", F.lit(UNKNOWN))).alias("total_users"))
     return ev.crossJoin(users).select(
@@ -198,7 +199,7 @@ def daily_summary(events: DataFrame, profiles: DataFrame, run_time: Column | Non
     )
     counts = ev.groupBy("campaign_id", "date", "platform").agg(
         *type_counts(),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(revenue_sum(), F.lit(0.0)).alias("revenue"),
         F.count_distinct("user_id").alias("unique_users"),
     )
     registered = (

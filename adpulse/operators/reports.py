@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adpulse.functions.rates import revenue_sum
 from adpulse.operators.windows import events_near_range, window_metrics, window_start_filter
 
 # Alert rules on the filtered means: name, measured column, threshold (percent).
@@ -44,7 +45,7 @@ def cvr_trend(metrics: DataFrame) -> DataFrame:
 
 def revenue_by_campaign(metrics: DataFrame) -> DataFrame:
     """Total (rounded window) revenue per campaign, ranked largest first, ties by campaign id."""
-    totals = metrics.groupBy("campaign_id").agg(F.sum("revenue").alias("total_revenue"))
+    totals = metrics.groupBy("campaign_id").agg(revenue_sum("revenue").alias("total_revenue"))
     # One row per campaign: the ranking window sorts a table bounded by the campaign count.
     rank = F.row_number().over(Window.orderBy(F.desc("total_revenue"), F.asc("campaign_id")))
     return totals.select(rank.cast("int").alias("rank"), "campaign_id", "total_revenue")
@@ -57,7 +58,7 @@ def performance_summary(metrics: DataFrame) -> DataFrame:
             F.sum("impressions").alias("total_impressions"),
             F.sum("clicks").alias("total_clicks"),
             F.sum("conversions").alias("total_conversions"),
-            F.sum("revenue").alias("total_revenue"),
+            revenue_sum("revenue").alias("total_revenue"),
             F.avg("ctr_percent").alias("avg_ctr"),
             F.avg("cvr_percent").alias("avg_cvr"),
         )
@@ -87,7 +88,7 @@ def metrics_audit(metrics: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("records"),
             F.avg("ctr_percent").alias("avg_ctr"),
             F.avg("cvr_percent").alias("avg_cvr"),
-            F.sum("revenue").alias("total_revenue"),
+            revenue_sum("revenue").alias("total_revenue"),
         )
         .orderBy(F.desc("total_revenue"), F.asc("campaign_id"))
     )

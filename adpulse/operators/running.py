@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.rates import rate_percents, round2, safe_ratio, unit_revenue
+from adpulse.functions.rates import exact_revenue, rate_percents, round2, safe_ratio, unit_revenue
 from adpulse.operators.metrics import COUNT_COLUMNS, UNKNOWN
 from adpulse.sources.schemas import EVENT_TYPES
 
@@ -83,7 +83,7 @@ def running_campaign_metrics(events: DataFrame, bucket_seconds: int = 60) -> Dat
         F.coalesce("campaign_id", F.lit(UNKNOWN)).alias("campaign_id"), "event_id", "timestamp",
         "event_type", "revenue", time_bucket("timestamp", bucket_seconds).alias("_bucket"))
     sums = {COUNT_COLUMNS[t]: F.when(F.col("event_type") == t, 1).otherwise(0).cast("bigint") for t in EVENT_TYPES}
-    sums["_revenue"] = F.col("revenue")
+    sums["_revenue"] = exact_revenue()
     out = two_level_running(
         df, ["campaign_id"], [F.col("timestamp").asc_nulls_first(), F.col("event_id").asc_nulls_first()],
         sums=sums, mins={"start_time": F.col("timestamp")}, maxs={"end_time": F.col("timestamp")})
@@ -123,7 +123,7 @@ def idle_reset_campaign_totals(events: DataFrame, idle: str = "1 hour", bucket_s
         "campaign_id", "event_id", "timestamp", "revenue", time_bucket("timestamp", bucket_seconds).alias("_bucket"))
     keys = ["campaign_id"]
     order = [F.col("timestamp").asc(), F.col("event_id").asc_nulls_first()]
-    rev = F.coalesce(F.col("revenue").try_cast("decimal(38,12)"), F.lit(0).cast("decimal(38,12)"))
+    rev = F.coalesce(exact_revenue(), F.lit(0).cast("decimal(38,12)"))
 
     # Previous row's time: inside the bucket by lag, else the last time of an earlier bucket.
     w_row = Window.partitionBy(*keys, "_bucket").orderBy(*order)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.rates import rate_percents, round2, unit_revenue
+from adpulse.functions.rates import exact_revenue, rate_percents, revenue_mean, revenue_sum, round2, unit_revenue
 from adpulse.functions.text import campaign_platform_key
 from adpulse.operators.metrics import UNKNOWN, or_unknown, type_counts
 from adpulse.sources.schemas import EVENT_TYPES
@@ -31,7 +31,7 @@ def window_metric_aggs() -> list[Column]:
     """Partial window measures: five funnel counts, unrounded revenue, first and last event time."""
     return [
         *type_counts(EVENT_TYPES),
-        F.sum("revenue").alias("revenue_raw"),
+        F.sum(exact_revenue()).alias("revenue_raw"),
         F.min("timestamp").alias("first_event_at"),
         F.max("timestamp").alias("last_event_at"),
     ]
@@ -39,7 +39,7 @@ def window_metric_aggs() -> list[Column]:
 
 def finish_window_metrics(df: DataFrame, revenue_raw: str = "revenue_raw") -> DataFrame:
     """Round revenue and derive ctr_percent, cvr_percent and cpm from (merged) totals."""
-    rev = F.coalesce(F.col(revenue_raw), F.lit(0.0))
+    rev = F.coalesce(F.col(revenue_raw).cast("double"), F.lit(0.0))
     return df.withColumns({
         **rate_percents(),
         "cpm": unit_revenue(revenue=rev, include=("cpm",))["cpm"],
@@ -91,7 +91,7 @@ def conversion_windows(events: DataFrame, window: str = "5 minutes",
         .groupBy(campaign_platform_key().alias("campaign_platform"), F.window("timestamp", window).alias("window"))
         .agg(
             F.count(F.lit(1)).alias("conversion_count"),
-            F.sum(F.coalesce("revenue", F.lit(0.0))).alias("total_revenue"),
+            F.coalesce(revenue_sum(), F.lit(0.0)).alias("total_revenue"),
             distinct_users(streaming).alias("unique_users"),
         )
         .select("campaign_platform", *_window_bounds(), "conversion_count", "total_revenue",
@@ -108,8 +108,8 @@ def realtime_metrics(events: DataFrame, window: str = "1 minute") -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("event_count"),
             distinct_users(streaming).alias("unique_users"),
-            F.sum("revenue").alias("total_revenue"),
-            F.avg("revenue").alias("avg_revenue"),
+            revenue_sum().alias("total_revenue"),
+            revenue_mean().alias("avg_revenue"),
         )
         .select("campaign_id", "platform", "event_type", *_window_bounds(), "event_count",
                 F.col("unique_users").cast("bigint").alias("unique_users"), "total_revenue", "avg_revenue")
@@ -129,7 +129,7 @@ def late_tolerant_windows(events: DataFrame, as_of: Column, window: str = "1 hou
         .agg(
             F.count(F.lit(1)).alias("total_events"),
             *type_counts(),
-            F.sum(F.coalesce("revenue", F.lit(0.0))).alias("total_revenue"),
+            F.coalesce(revenue_sum(), F.lit(0.0)).alias("total_revenue"),
             distinct_users(streaming).alias("unique_users"),
         )
         .select(
@@ -149,7 +149,7 @@ def session_metrics(events: DataFrame, gap: str = "30 minutes", key: str = "user
     out = (
         events.where(F.col(key).isNotNull() & F.col("timestamp").isNotNull())
         .groupBy(key, F.session_window("timestamp", gap).alias("window"))
-        .agg(F.count(F.lit(1)).alias("event_count"), *type_counts(EVENT_TYPES), F.sum("revenue").alias("revenue_raw"))
+        .agg(F.count(F.lit(1)).alias("event_count"), *type_counts(EVENT_TYPES), F.sum(exact_revenue()).alias("revenue_raw"))
         .select(key, *_window_bounds(), "event_count", "impressions", "clicks", "conversions", "installs",
                 "purchases", "revenue_raw")
     )

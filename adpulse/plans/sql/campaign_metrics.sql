@@ -1,4 +1,5 @@
 -- Lifetime campaign metrics; printf('%.2f') rounds the exact binary value half to even, like the library.
+-- Revenue is summed as an exact decimal, so the total does not depend on summation order.
 WITH t AS (
   SELECT coalesce(campaign_id, 'unknown') AS campaign_id,
          count(*) FILTER (WHERE event_type = 'impression')::BIGINT AS impressions,
@@ -6,7 +7,7 @@ WITH t AS (
          count(*) FILTER (WHERE event_type = 'conversion')::BIGINT AS conversions,
          count(*) FILTER (WHERE event_type = 'install')::BIGINT AS installs,
          count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
-         coalesce(sum(revenue), 0.0) AS revenue,
+         coalesce(CAST(sum(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE), 0.0) AS revenue,
          min("timestamp") AS start_time, max("timestamp") AS end_time
   FROM campaign_events GROUP BY 1)
 SELECT *,

@@ -6,7 +6,7 @@ WITH t AS (
          count(*) FILTER (WHERE event_type = 'impression')::BIGINT AS impressions,
          count(*) FILTER (WHERE event_type = 'click')::BIGINT AS clicks,
          count(*) FILTER (WHERE event_type = 'conversion')::BIGINT AS conversions,
-         sum(revenue) AS total_revenue
+         CAST(sum(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE) AS total_revenue
   FROM campaign_events GROUP BY campaign_id, platform)
 SELECT *,
        CASE WHEN impressions > 0 THEN clicks / impressions ELSE 0.0 END AS ctr,

@@ -3,7 +3,7 @@ WITH e AS (
   SELECT count(DISTINCT coalesce(campaign_id, 'unknown'))::BIGINT AS total_campaigns,
          count(*) FILTER (WHERE event_type = 'impression')::BIGINT AS total_impressions,
          count(*) FILTER (WHERE event_type = 'click')::BIGINT AS total_clicks,
-         coalesce(sum(revenue), 0.0) AS rev
+         coalesce(CAST(sum(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE), 0.0) AS rev
   FROM campaign_events),
 u AS (SELECT count(DISTINCT coalesce(user_id, 'unknown'))::BIGINT AS total_users FROM user_behaviors)
 SELECT total_campaigns, total_users, total_impressions, total_clicks,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adpulse.functions.rates import rate_percents, round2, unit_revenue
+from adpulse.functions.rates import exact_revenue, rate_percents, revenue_sum, unit_revenue
 from adpulse.functions.scores import engagement_metrics
 from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import UNKNOWN, or_unknown, type_counts
@@ -92,7 +92,7 @@ def streaming_window_metrics(events: DataFrame, window: str = "5 minutes") -> Da
         events.where(F.col("timestamp").isNotNull())
         .withWatermark("timestamp", EVENT_WATERMARK)
         .groupBy(or_unknown("campaign_id"), F.window("timestamp", window).alias("window"))
-        .agg(*type_counts(EVENT_TYPES), F.sum(F.coalesce("revenue", F.lit(0.0))).alias("revenue_raw"),
+        .agg(*type_counts(EVENT_TYPES), F.sum(F.coalesce(exact_revenue(), F.lit(0).cast("decimal(38,12)"))).alias("revenue_raw"),
              F.min("timestamp").alias("first_event_at"), F.max("timestamp").alias("last_event_at"))
         .select("campaign_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                 "first_event_at", "last_event_at", "impressions", "clicks", "conversions", "installs", "purchases",
@@ -164,7 +164,7 @@ CAMPAIGN_STATE_SCHEMA = columns(
 def campaign_state(events: DataFrame) -> DataFrame:
     """Lifetime campaign metrics as a streaming (or batch) aggregate."""
     agg = events.groupBy(or_unknown("campaign_id")).agg(
-        *type_counts(EVENT_TYPES), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        *type_counts(EVENT_TYPES), F.coalesce(revenue_sum(), F.lit(0.0)).alias("revenue"),
         F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"))
     return agg.withColumns({**rate_percents(), **unit_revenue()}).select(*[f.name for f in CAMPAIGN_STATE_SCHEMA.fields])
 
