@@ -20,7 +20,7 @@ from adpulse.functions.scores import engagement_metrics
 from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import UNKNOWN, or_unknown, type_counts
 from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_event_fields, validate_event_json
-from adpulse.operators.tables import EVENT_PARTITIONS
+from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS
 from adpulse.operators.windows import finish_window_metrics
 from adpulse.sources.schemas import EVENT_TYPES, columns
 from adpulse.streaming.sinks import KeyedUpdateSink, read_current, run_available
@@ -106,10 +106,13 @@ def _finish_windows(batch: DataFrame) -> DataFrame:
 
 
 def campaign_stream_job(spark: SparkSession, messages: DataFrame, root: str, trigger: dict = AVAILABLE_NOW,
-                        topic: str = "campaign_events") -> DataFrame:
+                        topic: str = "campaign_events", event_partitions=EVENT_TABLE_PARTITIONS) -> DataFrame:
     """Event topic -> lenient parse -> event table, window_metrics table and dead-letter sink.
 
-    Returns the window_metrics table as it stands after the run.
+    The three sinks run as concurrent queries, each with its own checkpoint.
+    The event table is partitioned by UTC day: per-campaign/platform/type
+    folders would add one small file per folder and micro-batch.  Returns the
+    window_metrics table as it stands after the run.
     """
     run = StreamRun(root)
     parsed = lenient_event_stream(messages.where(F.col("topic") == topic))
@@ -119,7 +122,8 @@ def campaign_stream_job(spark: SparkSession, messages: DataFrame, root: str, tri
         F.col("error").alias("error_message"), F.current_timestamp().alias("failed_at"),
         F.lit(0).alias("retry_count"), F.current_timestamp().alias("dlq_timestamp"))
     queries = [
-        _start(events, run, "campaign_events", trigger, partitions=EVENT_PARTITIONS),
+        _start(events.withColumn("event_date", F.to_date("timestamp")), run, "campaign_events", trigger,
+               partitions=event_partitions),
         _start(failures, run, "dead_letters", trigger, fmt="json"),
         _start(streaming_window_metrics(events), run, "window_metrics", trigger, mode="update",
                sink=KeyedUpdateSink(run.out("window_metrics"), _finish_windows)),
