@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import error_category, json_get, json_is_object, json_kind, json_value
-from adpulse.operators.parsing import lenient_event_fields
+from adpulse.operators.parsing import lenient_parse
 
 UNKNOWN_ERROR_MESSAGE = "Unknown error"
 INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -15,9 +15,8 @@ INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def route_dead_letters(messages: DataFrame, run_time: Column | None = None) -> DataFrame:
     """Dead-letter records for messages that fail the lenient parse; passing messages are dropped."""
     run_time = F.current_timestamp() if run_time is None else run_time
-    err = lenient_event_fields(F.col("value"))["error"]
     return (
-        messages.withColumn("error_message", err)
+        lenient_parse(messages).withColumnRenamed("error", "error_message")
         .where(F.col("error_message").isNotNull())
         .select("topic", "partition", "offset", "key", "value", "error_message",
                 run_time.alias("failed_at"), F.lit(0).alias("retry_count"), run_time.alias("dlq_timestamp"))
@@ -26,7 +25,8 @@ def route_dead_letters(messages: DataFrame, run_time: Column | None = None) -> D
 
 def good_messages(messages: DataFrame) -> DataFrame:
     """Messages that pass the lenient parse, unchanged."""
-    return messages.where(lenient_event_fields(F.col("value"))["error"].isNull())
+    cols = messages.columns
+    return lenient_parse(messages, prefix="_").where(F.col("_error").isNull()).select(*cols)
 
 
 def dead_letter_envelopes(dead_letters: DataFrame) -> DataFrame:
@@ -69,22 +69,22 @@ def decode_dead_letters(dead_letters: DataFrame) -> DataFrame:
     """Decode each dead letter with defaults and classify its error.
 
     Undecodable values (NULL, not JSON, not an object) give decoded=false and
-    NULL derived columns.
+    NULL derived columns.  The JSON is parsed once per row.
     """
-    v = json_value(F.col("value"))
+    staged = dead_letters.select("offset", json_value(F.col("value")).alias("_v"))
+    v = F.col("_v")
     orig = json_get(v, "original_event")
     inner = json_get(orig, "value")
     inner_id = F.when(json_kind(inner) == "OBJECT", _text_of(json_get(inner, "event_id")))
     event_id = F.coalesce(inner_id, _text_of(json_get(orig, "event_id")), F.lit("unknown"))
-    decoded = json_is_object(v)
-    msg = _error_message(v)
-    return dead_letters.select(
-        "offset",
-        decoded.alias("decoded"),
-        F.when(decoded, event_id).alias("event_id"),
-        F.when(decoded, msg).alias("error_message"),
-        F.when(decoded, _retry_count(v)).alias("retry_count"),
-        F.when(decoded, error_category(msg)).alias("category"),
+    staged = staged.select("offset", json_is_object(v).alias("decoded"), event_id.alias("_event_id"),
+                           _error_message(v).alias("_msg"), _retry_count(v).alias("_retry"))
+    return staged.select(
+        "offset", "decoded",
+        F.when(F.col("decoded"), F.col("_event_id")).alias("event_id"),
+        F.when(F.col("decoded"), F.col("_msg")).alias("error_message"),
+        F.when(F.col("decoded"), F.col("_retry")).alias("retry_count"),
+        F.when(F.col("decoded"), error_category(F.col("_msg"))).alias("category"),
     )
 
 
@@ -114,21 +114,25 @@ def reprocess_dead_letters(dead_letters: DataFrame) -> DataFrame:
     outcome is 'recovered', 'failed' (retry_count + 1) or 'undecodable'.  The
     recovered event's fields are returned as a text map for the event sink.
     """
-    v = json_value(F.col("value"))
+    staged = dead_letters.withColumn("_v", json_value(F.col("value")))
+    v = F.col("_v")
     orig = json_get(v, "original_event")
-    decodable = json_is_object(v) & orig.isNotNull()
     cand = json_get(orig, "value")
     kind = json_kind(cand)
-    text = F.when(kind == "OBJECT", F.to_json(cand)).when(kind == "STRING", F.variant_get(cand, "$", "string"))
-    parts = lenient_event_fields(text)
-    ok = text.isNotNull() & parts["error"].isNull()
-    old = _retry_count(v)
+    staged = staged.withColumns({
+        "_decodable": json_is_object(v) & orig.isNotNull(),
+        "_text": F.when(kind == "OBJECT", F.to_json(cand)).when(kind == "STRING", F.variant_get(cand, "$", "string")),
+        "_old": _retry_count(v),
+    })
+    parsed = lenient_parse(staged, "_text", prefix="_c_")
+    ok = F.col("_text").isNotNull() & F.col("_c_error").isNull()
+    decodable = F.col("_decodable")
     outcome = F.when(~decodable, F.lit("undecodable")).when(ok, F.lit("recovered")).otherwise(F.lit("failed"))
-    return dead_letters.select(
+    return parsed.select(
         "topic", "partition", "offset", "key", "value",
         outcome.alias("outcome"),
-        F.when(decodable & ok, F.try_element_at(parts["event"], F.lit("event_id"))).alias("event_id"),
-        F.when(~decodable, F.lit(None).cast("int")).when(ok, old).otherwise(old + 1).alias("retry_count"),
-        F.when(decodable & ok, parts["fields"]).alias("fields"),
-        F.when(decodable & ~ok, F.coalesce(parts["error"], F.lit("original event is missing"))).alias("error_message"),
+        F.when(decodable & ok, F.try_element_at("_c_event", F.lit("event_id"))).alias("event_id"),
+        F.when(~decodable, F.lit(None).cast("int")).when(ok, F.col("_old")).otherwise(F.col("_old") + 1).alias("retry_count"),
+        F.when(decodable & ok, F.col("_c_fields")).alias("fields"),
+        F.when(decodable & ~ok, F.coalesce(F.col("_c_error"), F.lit("original event is missing"))).alias("error_message"),
     )

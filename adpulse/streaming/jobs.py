@@ -19,7 +19,8 @@ from adpulse.functions.rates import exact_revenue, rate_percents, revenue_sum, u
 from adpulse.functions.scores import engagement_metrics
 from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import UNKNOWN, or_unknown, type_counts
-from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_event_fields, validate_event_json
+from adpulse.functions.text import json_value
+from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_json
 from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS
 from adpulse.operators.windows import finish_window_metrics
 from adpulse.sources.schemas import EVENT_TYPES, columns
@@ -56,9 +57,8 @@ def _start(df: DataFrame, run: StreamRun, name: str, trigger: dict, mode: str =
 
 def lenient_event_stream(messages: DataFrame) -> DataFrame:
     """Envelope columns plus the lenient parse (error, fields)."""
-    parts = lenient_event_fields(F.col("value"))
-    return messages.select("topic", "partition", "offset", "key", "value", "timestamp",
-                           parts["error"].alias("error"), parts["fields"].alias("fields"))
+    parsed = lenient_parse(messages.select("topic", "partition", "offset", "key", "value", "timestamp"))
+    return parsed.drop("event")
 
 
 def typed_lenient_events(parsed: DataFrame) -> DataFrame:
@@ -145,12 +145,16 @@ def event_ingest_job(spark: SparkSession, messages: DataFrame, root: str, trigge
     Returns the event table after the run.
     """
     run = StreamRun(root)
-    parts = validate_event_json(F.col("value"))
-    checked = messages.where(F.col("topic") == topic).select(
+    staged = messages.where(F.col("topic") == topic).select(
+        "topic", "partition", "offset", "value", json_value(F.col("value")).alias("_v"))
+    parts = validate_event_json(F.col("_v"))
+    checked = staged.select(
         "topic", "partition", "offset", "value", *[parts[k].alias(k) for k in EVENT_FIELD_ORDER],
         parts["failed"].alias("failed"))
     valid = checked.where(F.size("failed") == 0).drop("failed", "value").withColumn("processed_at", F.current_timestamp())
     rejected = checked.where(F.size("failed") > 0).select("topic", "partition", "offset", "value", "failed")
+    # One task per partition folder and micro-batch: each folder gets one new file, not one per task.
+    valid = valid.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *EVENT_PARTITIONS)
     for q in (_start(valid, run, "campaign_events", trigger, partitions=EVENT_PARTITIONS),
               _start(rejected, run, "rejected_events", trigger)):
         run_available(q)
