@@ -476,3 +476,32 @@ def late_tolerant_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "late_tolerant_windows")
     return streams.late_tolerant_windows_job(spark, stream_table(spark, data_dir, "campaign_events"), root,
                                              ts(CALENDAR.as_of))
+
+
+def stream_profile_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed events joined to the current profile table; events without a profile are dropped."""
+    root = new_work_dir(spark, "profiled_event_stream")
+    return streams.profiled_event_stream_job(spark, stream_table(spark, data_dir, "campaign_events"),
+                                             read_table(spark, data_dir, "user_profiles"), root)
+
+
+def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-type counts of the event stream shown through an in-memory preview table."""
+    from adpulse.operators.metrics import event_type_breakdown
+
+    label = f"event_type_preview_{_run_tag(new_work_dir(spark, 'preview'))}"
+    return streams.preview_stream(spark, event_type_breakdown(stream_table(spark, data_dir, "campaign_events")),
+                                  label, mode="complete")
+
+
+def dead_letter_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded dead letters written as JSON lines and read back."""
+    root = new_work_dir(spark, "dead_letter_export")
+    decoded = dead_letters.decode_dead_letters(read_table(spark, data_dir, "dead_letter_messages")).where("decoded")
+    sinks.write_json_lines(decoded, f"{root}/export")
+    return spark.read.schema(decoded.schema).json(f"{root}/export")
+
+
+def daily_revenue_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total stored revenue per campaign from the serving table, largest first."""
+    return reports.daily_revenue_by_campaign(read_table(spark, data_dir, "serving_daily_metrics"))

@@ -321,3 +321,37 @@ def late_tolerant_windows_job(spark: SparkSession, events: DataFrame, root: str,
                sink=KeyedUpdateSink(run.out("late_tolerant_windows")))
     run_available(q)
     return read_current(spark, run.out("late_tolerant_windows"), ["campaign_id", "window_start"], LATE_WINDOW_SCHEMA)
+
+
+# --- stream-static join and previews -------------------------------------------------------------
+
+def profiled_event_stream(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Stream-static inner join: each streamed event with the current profile of its user.
+
+    The profile side is a batch DataFrame reduced to one row per user; Spark
+    re-reads it every micro-batch, so profile updates are picked up.
+    """
+    from adpulse.operators.enrich import profiled_events
+
+    return profiled_events(events, profiles).select(
+        "event_id", "user_id", "campaign_id", "event_type", "timestamp", "user_age", "user_country",
+        "user_platform", "user_premium")
+
+
+def profiled_event_stream_job(spark: SparkSession, events: DataFrame, profiles: DataFrame, root: str,
+                              trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    run = StreamRun(root)
+    run_available(_start(profiled_event_stream(events, profiles), run, "profiled_events", trigger))
+    return spark.read.parquet(run.out("profiled_events"))
+
+
+def preview_stream(spark: SparkSession, result: DataFrame, label: str, mode: str = "update",
+                   trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    """Run a result stream into an in-memory table named ``label`` and return that table.
+
+    The memory sink keeps its rows on the driver, so use it to look at a
+    stream during development, not for large outputs.
+    """
+    q = result.writeStream.queryName(label).outputMode(mode).format("memory").trigger(**trigger).start()
+    run_available(q)
+    return spark.table(label)
