@@ -162,3 +162,37 @@ def idle_reset_campaign_totals(events: DataFrame, idle: str = "1 hour", bucket_s
         (F.col("_cum_n") - F.col("_run.n")).alias("run_events"),
         (F.col("_cum_rev") - F.col("_run.rev")).cast("double").alias("run_revenue"),
     )
+
+
+def with_run_start(df: DataFrame, keys: list[str], gap: str, ts: str = "timestamp", tie: str | None = None,
+                   bucket_seconds: int = 60) -> DataFrame:
+    """Add ``run_start``: the first time of the activity run each row belongs to.
+
+    A run of a key ends when the next row is more than ``gap`` later (a gap of
+    exactly ``gap`` stays in the run).  Rows need a non-null key and time.  The
+    previous time comes from the row's own (key, bucket) scan or from the last
+    time of an earlier bucket, and the latest run start is carried across
+    buckets the same way, so a hot key is never scanned in one task.
+    """
+    gap_expr = F.expr(f"INTERVAL {gap}")
+    order = [F.col(ts).asc()] + ([F.col(tie).asc_nulls_first()] if tie else [])
+    rows = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
+    w_row = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    bucket_last = rows.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_blast"))
+    prev_last = bucket_last.select(
+        *keys, "_bucket", F.lag("_blast").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_prev_bucket_last"))
+    flagged = (
+        rows.withColumn("_prev_in_bucket", F.lag(ts).over(w_row))
+        .join(prev_last, [*keys, "_bucket"], "left")
+        .withColumn("_prev", F.coalesce("_prev_in_bucket", "_prev_bucket_last"))
+        .withColumn("_start_ts", F.when(F.col("_prev").isNull() | (F.col(ts) > F.col("_prev") + gap_expr), F.col(ts)))
+        .withColumn("_in_bucket_start", F.max("_start_ts").over(w_row))
+    )
+    starts = flagged.groupBy(*keys, "_bucket").agg(F.max("_start_ts").alias("_bucket_start"))
+    carry = starts.select(
+        *keys, "_bucket",
+        F.max("_bucket_start").over(
+            Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    out = flagged.join(carry, [*keys, "_bucket"], "left").withColumn(
+        "run_start", F.coalesce("_in_bucket_start", "_carry"))
+    return out.drop("_bucket", "_prev_in_bucket", "_prev_bucket_last", "_prev", "_start_ts", "_in_bucket_start", "_carry")

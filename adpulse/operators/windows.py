@@ -144,15 +144,25 @@ def session_metrics(events: DataFrame, gap: str = "30 minutes", key: str = "user
     """Window metrics per key over activity sessions that close after ``gap`` without events.
 
     A session spans its first event to its last event plus the gap; events
-    exactly one gap apart share a session.
+    exactly one gap apart share a session.  On a stream this is Spark's
+    ``session_window``; in batch the sessions come from a bucketed scan
+    (:func:`adpulse.operators.running.with_run_start`), so a key holding a
+    large share of all rows is not sorted in a single task.
     """
-    out = (
-        events.where(F.col(key).isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy(key, F.session_window("timestamp", gap).alias("window"))
-        .agg(F.count(F.lit(1)).alias("event_count"), *type_counts(EVENT_TYPES), F.sum(exact_revenue()).alias("revenue_raw"))
-        .select(key, *_window_bounds(), "event_count", "impressions", "clicks", "conversions", "installs",
-                "purchases", "revenue_raw")
-    )
+    base = events.where(F.col(key).isNotNull() & F.col("timestamp").isNotNull())
+    measures = [F.count(F.lit(1)).alias("event_count"), *type_counts(EVENT_TYPES),
+                F.sum(exact_revenue()).alias("revenue_raw")]
+    if events.isStreaming:
+        out = base.groupBy(key, F.session_window("timestamp", gap).alias("window")).agg(*measures).select(
+            key, *_window_bounds(), "event_count", "impressions", "clicks", "conversions", "installs", "purchases",
+            "revenue_raw")
+    else:
+        from adpulse.operators.running import with_run_start
+
+        runs = with_run_start(base.select(key, "timestamp", "event_type", "revenue"), [key], gap)
+        out = runs.groupBy(key, F.col("run_start").alias("window_start")).agg(
+            F.max("timestamp").alias("_last"), *measures,
+        ).withColumn("window_end", F.col("_last") + F.expr(f"INTERVAL {gap}"))
     out = finish_window_metrics(out)
     return out.select(key, "window_start", "window_end", "event_count", "impressions", "clicks",
                       "conversions", "installs", "purchases", "revenue", "ctr_percent", "cvr_percent", "cpm")
