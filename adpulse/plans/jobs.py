@@ -505,3 +505,9 @@ def dead_letter_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total stored revenue per campaign from the serving table, largest first."""
     return reports.daily_revenue_by_campaign(read_table(spark, data_dir, "serving_daily_metrics"))
+
+
+def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly KPIs kept current over the event stream; late rows always count."""
+    root = new_work_dir(spark, "hourly_metrics_stream")
+    return streams.hourly_metrics_stream_job(spark, stream_table(spark, data_dir, "campaign_events"), root)

@@ -355,3 +355,33 @@ def preview_stream(spark: SparkSession, result: DataFrame, label: str, mode: str
     q = result.writeStream.queryName(label).outputMode(mode).format("memory").trigger(**trigger).start()
     run_available(q)
     return spark.table(label)
+
+
+# --- continuously updated hourly KPIs ----------------------------------------------------------
+
+HOURLY_SCHEMA = columns(
+    "campaign_id STRING, platform STRING, hour STRING, total_events BIGINT, unique_users BIGINT, impressions BIGINT, "
+    "clicks BIGINT, conversions BIGINT, total_revenue DOUBLE, ctr DOUBLE, cvr DOUBLE")
+
+
+def hourly_metrics_stream(events: DataFrame) -> DataFrame:
+    """Hourly KPI grouping as an unwatermarked streaming aggregate: no late row is ever dropped.
+
+    Without a watermark the state keeps every (campaign, platform, hour) group;
+    distinct users are a per-group set, the price of exact counts on a stream.
+    """
+    from adpulse.functions.rates import rate_fractions
+    from adpulse.functions.text import hour_label
+
+    agg = events.groupBy("campaign_id", "platform", hour_label().alias("hour")).agg(
+        F.count(F.lit(1)).alias("total_events"), F.size(F.collect_set("user_id")).cast("bigint").alias("unique_users"),
+        *type_counts(), revenue_sum().alias("total_revenue"))
+    return agg.withColumns(rate_fractions()).select(*[f.name for f in HOURLY_SCHEMA.fields])
+
+
+def hourly_metrics_stream_job(spark: SparkSession, events: DataFrame, root: str, trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    run = StreamRun(root)
+    q = _start(hourly_metrics_stream(events), run, "hourly_metrics", trigger, mode="update",
+               sink=KeyedUpdateSink(run.out("hourly_metrics")))
+    run_available(q)
+    return read_current(spark, run.out("hourly_metrics"), ["campaign_id", "platform", "hour"], HOURLY_SCHEMA)

@@ -93,3 +93,12 @@ def test_watermark_drop_replay_counts_late_rows(spark):
             dict(event_id="d", timestamp=t("2026-03-02 10:00:54"), processed_at=t("2026-03-02 10:01:03"))]
     out = watermark_drops(events(spark, rows), delay_seconds=5, batch_seconds=1).where("arrival_date is null").first()
     assert (out.events, out.dropped_events) == (4, 1)
+
+
+def test_hourly_stream_counts_late_rows(spark, odd):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    ev = read_table(spark, odd, "campaign_events")
+    split_into_files(ev, src, 3)
+    got = streams.hourly_metrics_stream_job(spark, stream_of(spark, src, CAMPAIGN_EVENTS), tempfile.mkdtemp())
+    expected = metrics.hourly_metrics(ev).select(*got.columns)
+    assert_same_rows(spark_rows(got), spark_rows(expected))
