@@ -82,17 +82,27 @@ def write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: str
                       file_bytes: int | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by ``partitions``.
 
-    Rows are first clustered by the partition columns so each task writes few
-    folders; ``rebalance`` lets adaptive execution split a hot partition
-    instead of sending it to one task.
+    Rows are first clustered by the partition columns (``rebalance``), so each
+    folder is written by one task and gets one file, while adaptive execution
+    still splits a hot folder's rows over several tasks.  A small minimum
+    partition size keeps all cores writing when the data is small but the
+    folders are many.
     """
+    spark = df.sparkSession
     writer_df = df.hint("rebalance", *partitions) if partitions else df
     writer = writer_df.write.mode(mode)
     if file_bytes:
         writer = writer.option("parquet.block.size", file_bytes).option("parquet.page.size", PAGE_BYTES)
     if partitions:
         writer = writer.partitionBy(*partitions)
-    writer.parquet(path)
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    prior = spark.conf.get(key)
+    if partitions and not file_bytes:
+        spark.conf.set(key, "64KB")
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set(key, prior)
 
 
 def register_table(spark: SparkSession, table: str, path: str, schema: StructType, partitions: list[str]) -> None:
