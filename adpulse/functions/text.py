@@ -96,6 +96,16 @@ def json_is_object(v) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def json_text_is_object(text, v) -> Column:
+    """True when ``text`` parsed (to ``v``) and is a JSON object.
+
+    Checks the first non-blank character instead of deriving the schema of the
+    whole document, which costs as much as the parse itself.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(v.isNotNull() & t.rlike(r"^\s*\{"), F.lit(False))
+
+
 def json_string_or_null(v) -> Column:
     """A field that must be a JSON string: its text when it is one, else NULL."""
     return F.when(json_kind(v) == "STRING", F.variant_get(v, "$", "string"))

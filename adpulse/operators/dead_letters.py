@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.text import error_category, json_get, json_is_object, json_kind, json_value
+from adpulse.functions.text import error_category, json_get, json_kind, json_text_is_object, json_value
 from adpulse.operators.parsing import lenient_parse
 
 UNKNOWN_ERROR_MESSAGE = "Unknown error"
@@ -71,13 +71,13 @@ def decode_dead_letters(dead_letters: DataFrame) -> DataFrame:
     Undecodable values (NULL, not JSON, not an object) give decoded=false and
     NULL derived columns.  The JSON is parsed once per row.
     """
-    staged = dead_letters.select("offset", json_value(F.col("value")).alias("_v"))
+    staged = dead_letters.select("offset", "value", json_value(F.col("value")).alias("_v"))
     v = F.col("_v")
     orig = json_get(v, "original_event")
     inner = json_get(orig, "value")
     inner_id = F.when(json_kind(inner) == "OBJECT", _text_of(json_get(inner, "event_id")))
     event_id = F.coalesce(inner_id, _text_of(json_get(orig, "event_id")), F.lit("unknown"))
-    staged = staged.select("offset", json_is_object(v).alias("decoded"), event_id.alias("_event_id"),
+    staged = staged.select("offset", json_text_is_object(F.col("value"), v).alias("decoded"), event_id.alias("_event_id"),
                            _error_message(v).alias("_msg"), _retry_count(v).alias("_retry"))
     return staged.select(
         "offset", "decoded",
@@ -120,7 +120,7 @@ def reprocess_dead_letters(dead_letters: DataFrame) -> DataFrame:
     cand = json_get(orig, "value")
     kind = json_kind(cand)
     staged = staged.withColumns({
-        "_decodable": json_is_object(v) & orig.isNotNull(),
+        "_decodable": json_text_is_object(F.col("value"), v) & orig.isNotNull(),
         "_text": F.when(kind == "OBJECT", F.to_json(cand)).when(kind == "STRING", F.variant_get(cand, "$", "string")),
         "_old": _retry_count(v),
     })
