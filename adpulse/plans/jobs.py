@@ -511,3 +511,34 @@ def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly KPIs kept current over the event stream; late rows always count."""
     root = new_work_dir(spark, "hourly_metrics_stream")
     return streams.hourly_metrics_stream_job(spark, stream_table(spark, data_dir, "campaign_events"), root)
+
+
+def _window_stream(spark: SparkSession, data_dir: str, report, keys: list[str], name: str) -> DataFrame:
+    root = new_work_dir(spark, name)
+    return streams.window_report_stream_job(spark, stream_table(spark, data_dir, "campaign_events"), root,
+                                            report, keys, name)
+
+
+def window_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-minute campaign window metrics over the event stream."""
+    from adpulse.operators.windows import window_metrics as report
+    return _window_stream(spark, data_dir, report, ["campaign_id", "window_start"], "window_metrics_stream")
+
+
+def conversion_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion windows per campaign-platform key over the event stream."""
+    from adpulse.operators.windows import conversion_windows as report
+    return _window_stream(spark, data_dir, report, ["campaign_platform", "window_start"], "conversion_windows_stream")
+
+
+def realtime_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-minute per campaign, platform and type metrics over the event stream."""
+    from adpulse.operators.windows import realtime_metrics as report
+    return _window_stream(spark, data_dir, report, ["campaign_id", "platform", "event_type", "window_start"],
+                          "realtime_metrics_stream")
+
+
+def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-minute windows sliding by 5 minutes over the event stream."""
+    from adpulse.operators.windows import sliding_metrics as report
+    return _window_stream(spark, data_dir, report, ["campaign_id", "window_start"], "sliding_metrics_stream")

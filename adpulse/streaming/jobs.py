@@ -13,12 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from adpulse.functions.rates import exact_revenue, rate_percents, revenue_sum, unit_revenue
 from adpulse.functions.scores import engagement_metrics
 from adpulse.operators import dead_letters as dl
-from adpulse.operators.metrics import UNKNOWN, or_unknown, type_counts
+from adpulse.operators.metrics import or_unknown, type_counts
 from adpulse.functions.text import json_value
 from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_json
 from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS
@@ -435,3 +434,19 @@ def hourly_metrics_stream_job(spark: SparkSession, events: DataFrame, root: str,
                sink=KeyedUpdateSink(run.out("hourly_metrics")))
     run_available(q)
     return read_current(spark, run.out("hourly_metrics"), ["campaign_id", "platform", "hour"], HOURLY_SCHEMA)
+
+
+# --- window reports over the event stream -----------------------------------------------------
+
+def window_report_stream_job(spark: SparkSession, events: DataFrame, root: str, report, keys: list[str],
+                             name: str, watermark: str = EVENT_WATERMARK, trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    """Run a window report (a function of the event stream) in update mode and return its current rows.
+
+    The watermark bounds the window state; windows behind it are final and
+    evicted, and rows arriving later than the watermark are dropped.
+    """
+    run = StreamRun(root)
+    result = report(events.withWatermark("timestamp", watermark))
+    q = _start(result, run, name, trigger, mode="update", sink=KeyedUpdateSink(run.out(name)))
+    run_available(q)
+    return read_current(spark, run.out(name), keys, result.schema)

@@ -112,3 +112,15 @@ def test_variant_parse_equals_text_map_parse(spark, odd):
     errors_map = streams.lenient_event_stream(msgs).select("offset", "topic", "partition", "error")
     errors_var = streams.lenient_variant_events(msgs).select("offset", "topic", "partition", "error")
     assert_same_rows(spark_rows(errors_var), spark_rows(errors_map))
+
+
+def test_window_reports_stream_equals_batch(spark, odd):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    ev = read_table(spark, odd, "campaign_events")
+    ev.coalesce(1).write.parquet(os.path.join(src, "b0"))
+    for report, keys in ((windows.conversion_windows, ["campaign_platform", "window_start"]),
+                         (windows.realtime_metrics, ["campaign_id", "platform", "event_type", "window_start"]),
+                         (windows.sliding_metrics, ["campaign_id", "window_start"])):
+        got = streams.window_report_stream_job(spark, stream_of(spark, src, CAMPAIGN_EVENTS), tempfile.mkdtemp(),
+                                               report, keys, report.__name__)
+        assert_same_rows(spark_rows(got), spark_rows(report(ev).select(*got.columns)))
