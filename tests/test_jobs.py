@@ -102,3 +102,27 @@ def test_profile_upsert_one_row_per_user(spark, sf001):
     assert got.groupBy("user_id").count().where("count > 1").count() == 0
     assert got.where("total_revenue is null or total_events is null").count() == 0
     assert got.where("platform not in ('ios', 'android', 'web') or user_id = ''").count() == 0
+
+
+def test_daily_metrics_decimals_match_exact_arithmetic(spark, sf01):
+    from adpulse.operators.metrics import daily_metrics
+    run = F.to_timestamp(F.lit("2026-03-30 00:00:00"))
+    got = daily_metrics(read_table(spark, sf01, "campaign_events"), run).drop("updated_at")
+    # Half-up rounding of the ratios done with integers: floor((20000 n + d) / (2 d)) / 10000.
+    exp = duckdb.sql(f"""
+        WITH t AS (
+          SELECT campaign_id, CAST(timezone('UTC', "timestamp") AS DATE) AS date, platform,
+                 count(*) FILTER (WHERE event_type = 'impression')::BIGINT AS impressions,
+                 count(*) FILTER (WHERE event_type = 'click')::BIGINT AS clicks,
+                 count(*) FILTER (WHERE event_type = 'conversion')::BIGINT AS conversions,
+                 coalesce(sum(CAST(revenue AS DECIMAL(38,12))), 0) AS rev
+          FROM read_parquet('{sf01}/campaign_events.parquet') WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3)
+        SELECT campaign_id, date, platform, impressions, clicks, conversions,
+               CAST(round(rev, 2) AS DECIMAL(18,2)) AS revenue,
+               CAST(CASE WHEN impressions > 0 THEN (20000 * clicks + impressions) // (2 * impressions) ELSE 0 END
+                    / 10000 AS DECIMAL(18,4)) AS ctr,
+               CAST(CASE WHEN clicks > 0 THEN (20000 * conversions + clicks) // (2 * clicks) ELSE 0 END
+                    / 10000 AS DECIMAL(18,4)) AS cvr
+        FROM t""").df()
+    from tests.frames import rows_of
+    assert_same_rows(spark_rows(got), rows_of(exp, got.columns), rel=0)
