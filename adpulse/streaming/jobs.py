@@ -18,7 +18,7 @@ from adpulse.functions.rates import exact_revenue, rate_percents, revenue_sum, u
 from adpulse.functions.scores import engagement_metrics
 from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import or_unknown, type_counts
-from adpulse.functions.text import json_value
+from adpulse.functions.text import json_text_is_object, json_value
 from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_json
 from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS
 from adpulse.operators.windows import finish_window_metrics
@@ -79,55 +79,6 @@ def typed_lenient_events(parsed: DataFrame) -> DataFrame:
     )
 
 
-LENIENT_TEXT_FIELDS = ["event_id", "user_id", "campaign_id", "event_type", "platform", "currency", "country",
-                       "device_type", "app_version", "creative_id", "placement_id"]
-
-
-def lenient_variant_events(messages: DataFrame) -> DataFrame:
-    """The lenient parse done on one VARIANT per message: envelope, ``error`` and typed event columns.
-
-    Same acceptance as :func:`adpulse.operators.parsing.lenient_parse` (a JSON
-    object, ``value`` objects unwrapped, the four keys present), but without
-    building the text map, so the stream parses each message exactly once.
-    """
-    from adpulse.functions.text import json_get, json_kind, json_text_is_object
-    from adpulse.operators.parsing import NOT_AN_OBJECT, REQUIRED_EVENT_KEYS
-
-    staged = messages.select("topic", "partition", "offset", "key", "value", "timestamp",
-                             json_value(F.col("value")).alias("_v"))
-    v = F.col("_v")
-    inner = json_get(v, "value")
-    staged = staged.withColumn("_ev", F.when(json_kind(inner) == "OBJECT", inner).otherwise(v)).withColumn(
-        "_obj", json_text_is_object(F.col("value"), v))
-    ev = F.col("_ev")
-    missing = F.lit(None).cast("string")
-    for k in reversed(REQUIRED_EVENT_KEYS):
-        missing = F.when(json_get(ev, k).isNull(), F.lit(f"Missing required field: {k}")).otherwise(missing)
-    error = F.when(~F.col("_obj"), F.lit(NOT_AN_OBJECT)).otherwise(missing)
-
-    def text(k):
-        f = json_get(ev, k)
-        return F.when(json_kind(f).isin("STRING", "NUMBER", "BOOLEAN"), F.variant_get(f, "$", "string"))
-
-    rev = json_get(ev, "revenue")
-    rev_kind = json_kind(rev)
-    meta = json_get(ev, "metadata")
-    cols = {k: text(k) for k in LENIENT_TEXT_FIELDS}
-    cols["timestamp"] = F.when(json_kind(json_get(ev, "timestamp")) == "STRING",
-                               F.variant_get(json_get(ev, "timestamp"), "$", "string")).try_cast("timestamp")
-    cols["revenue"] = F.when(rev_kind == "NUMBER", F.variant_get(rev, "$", "double")).when(
-        rev_kind == "STRING", F.variant_get(rev, "$", "string").try_cast("double"))
-    cols["metadata"] = F.when(json_kind(meta).isin("OBJECT", "ARRAY"), F.to_json(meta)).otherwise(text("metadata"))
-    return staged.select("topic", "partition", "offset", "key", "value", "timestamp", error.alias("error"),
-                         F.struct(*[c.alias(k) for k, c in cols.items()]).alias("event"))
-
-
-def typed_variant_events(parsed: DataFrame) -> DataFrame:
-    """Event-table rows of the messages that pass the lenient parse."""
-    return parsed.where(F.col("error").isNull()).select(
-        *[F.col(f"event.{k}").alias(k) for k in EVENT_FIELD_ORDER], F.current_timestamp().alias("processed_at"))
-
-
 WINDOW_METRIC_SCHEMA = columns(
     "campaign_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, first_event_at TIMESTAMP, "
     "last_event_at TIMESTAMP, impressions BIGINT, clicks BIGINT, conversions BIGINT, installs BIGINT, "
@@ -163,8 +114,8 @@ def campaign_stream_job(spark: SparkSession, messages: DataFrame, root: str, tri
     window_metrics table as it stands after the run.
     """
     run = StreamRun(root)
-    parsed = lenient_variant_events(messages.where(F.col("topic") == topic))
-    events = typed_variant_events(parsed)
+    parsed = lenient_event_stream(messages.where(F.col("topic") == topic))
+    events = typed_lenient_events(parsed)
     failures = parsed.where(F.col("error").isNotNull()).select(
         F.struct("topic", "partition", "offset", "key", "value", "timestamp").alias("original_event"),
         F.col("error").alias("error_message"), F.current_timestamp().alias("failed_at"),

@@ -104,16 +104,6 @@ def test_hourly_stream_counts_late_rows(spark, odd):
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
-def test_variant_parse_equals_text_map_parse(spark, odd):
-    msgs = read_table(spark, odd, "event_messages")
-    by_map = streams.typed_lenient_events(streams.lenient_event_stream(msgs)).drop("processed_at", "metadata")
-    by_variant = streams.typed_variant_events(streams.lenient_variant_events(msgs)).drop("processed_at", "metadata")
-    assert_same_rows(spark_rows(by_variant), spark_rows(by_map.select(*by_variant.columns)))
-    errors_map = streams.lenient_event_stream(msgs).select("offset", "topic", "partition", "error")
-    errors_var = streams.lenient_variant_events(msgs).select("offset", "topic", "partition", "error")
-    assert_same_rows(spark_rows(errors_var), spark_rows(errors_map))
-
-
 def test_window_reports_stream_equals_batch(spark, odd):
     src = tempfile.mkdtemp(prefix="stream-src-")
     ev = read_table(spark, odd, "campaign_events")
