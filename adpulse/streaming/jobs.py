@@ -19,7 +19,7 @@ from adpulse.functions.scores import engagement_metrics
 from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import or_unknown, type_counts
 from adpulse.functions.text import json_text_is_object, json_value
-from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_json
+from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_frame
 from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS
 from adpulse.operators.windows import finish_window_metrics
 from adpulse.sources.schemas import EVENT_TYPES, columns
@@ -147,10 +147,8 @@ def event_ingest_job(spark: SparkSession, messages: DataFrame, root: str, trigge
     staged = messages.where(F.col("topic") == topic).select(
         "topic", "partition", "offset", "value", json_value(F.col("value")).alias("_v"))
     staged = staged.withColumn("_obj", json_text_is_object(F.col("value"), F.col("_v")))
-    parts = validate_event_json(F.col("_v"), F.col("_obj"))
-    checked = staged.select(
-        "topic", "partition", "offset", "value", *[parts[k].alias(k) for k in EVENT_FIELD_ORDER],
-        parts["failed"].alias("failed"))
+    checked = validate_event_frame(staged, "_v", "_obj").select(
+        "topic", "partition", "offset", "value", *EVENT_FIELD_ORDER, "failed")
     valid = checked.where(F.size("failed") == 0).drop("failed", "value").withColumn("processed_at", F.current_timestamp())
     rejected = checked.where(F.size("failed") > 0).select("topic", "partition", "offset", "value", "failed")
     # One task per partition folder and micro-batch: each folder gets one new file, not one per task.
