@@ -30,7 +30,7 @@ def profiles(spark, rows: list[dict]):
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], USER_PROFILES)
 
 
-# Twelve events of one day: five users over three campaigns (conversions carry revenue).
+# Twelve made-up events of one day: five users over three campaigns (conversions carry revenue).
 SAMPLE_EVENTS = [
     dict(event_id="evt_001", user_id="user_001", campaign_id="camp_001", event_type="impression", platform="ios", timestamp=t("2024-01-01 10:00:00")),
     dict(event_id="evt_002", user_id="user_001", campaign_id="camp_001", event_type="click", platform="ios", timestamp=t("2024-01-01 10:01:00")),
