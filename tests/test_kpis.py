@@ -90,3 +90,18 @@ def test_null_keys_form_groups_and_unknown_campaign(spark):
     assert len(totals) == 1 and totals[0].total_events == 1 and totals[0].unique_users == 0
     life = {r.campaign_id for r in metrics.campaign_metrics(events(spark, rows)).collect()}
     assert "unknown" in life
+
+
+def test_approximate_users_stay_within_bounds(spark, sf01):
+    from adpulse.sources.tables import read_table
+    ev = read_table(spark, sf01, "campaign_events")
+    approx = metrics.approx_daily_unique_users(ev)
+    exact = ev.where("timestamp is not null").groupBy("campaign_id", F.to_date("timestamp").alias("event_date")).agg(
+        F.count_distinct("user_id").alias("exact"), F.count(F.lit(1)).alias("n"))
+    rows = approx.join(exact, [approx.campaign_id.eqNullSafe(exact.campaign_id),
+                               approx.event_date == exact.event_date]).collect()
+    assert len(rows) == exact.count()
+    assert all(r.events == r.n for r in rows)
+    within = [abs(r.approx_users - r.exact) <= max(2, 0.05 * r.exact) for r in rows]
+    assert sum(within) >= 0.95 * len(rows)
+    assert all(abs(r.approx_users - r.exact) <= max(0.15 * r.exact, 2) for r in rows)
