@@ -126,3 +126,11 @@ def test_daily_metrics_decimals_match_exact_arithmetic(spark, sf01):
         FROM t""").df()
     from tests.frames import rows_of
     assert_same_rows(spark_rows(got), rows_of(exp, got.columns), rel=0)
+
+
+def test_merge_statement_names_keys_and_measures():
+    from adpulse.sources.jdbc import merge_statement
+    sql = merge_statement("daily_metrics", "daily_metrics_staging")
+    assert "ON t.campaign_id = s.campaign_id AND t.date = s.date AND t.platform = s.platform" in sql
+    assert "UPDATE SET impressions = s.impressions" in sql and "updated_at = s.updated_at" in sql
+    assert "created_at = s.created_at" not in sql.split("WHEN NOT MATCHED")[0]
