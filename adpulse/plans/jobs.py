@@ -38,9 +38,23 @@ def _events(spark, data_dir):
 # --- table creation and loads --------------------------------------------------------------
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the partitioned lake tables (if absent) in a database of this run."""
+    """Create the partitioned lake tables (if absent) in a database of this run and load two of them.
+
+    Profiles and daily campaign summaries are appended through the catalog
+    (``insertInto`` writes the declared partitions); the result lists every
+    table with its location, partition columns and row count.
+    """
     root = new_work_dir(spark, "lake")
-    return tables.create_tables(spark, f"{DATABASE}_{_run_tag(root)}", root)
+    database = f"{DATABASE}_{_run_tag(root)}"
+    created = tables.create_tables(spark, database, root)
+    profiles = read_table(spark, data_dir, "user_profiles")
+    summaries = metrics.daily_summary(_events(spark, data_dir), profiles)
+    for name, rows in (("user_profiles", profiles), ("campaign_summaries", summaries)):
+        target = spark.table(f"`{database}`.`{name}`")
+        rows.select(*target.columns).write.insertInto(f"`{database}`.`{name}`")
+    counts = [(spec.name, spark.table(f"`{database}`.`{spec.name}`").count()) for spec in tables.LAKE_TABLES]
+    sizes = spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+    return created.join(sizes, "table_name")
 
 
 def load_event_table(spark: SparkSession, data_dir: str, root: str, partitions=tables.EVENT_TABLE_PARTITIONS) -> str:
