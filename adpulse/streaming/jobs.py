@@ -104,26 +104,47 @@ def _finish_windows(batch: DataFrame) -> DataFrame:
         *[f.name for f in WINDOW_METRIC_SCHEMA.fields])
 
 
+class ParsedFanOut:
+    """``foreachBatch`` target writing one parsed micro-batch to the event table and the dead-letter sink.
+
+    The batch is parsed once and cached; both outputs of batch ``n`` go to
+    ``_batch=n`` folders, so a replayed batch overwrites its own output.
+    """
+
+    def __init__(self, run: StreamRun, event_partitions: list[str]):
+        self.run, self.event_partitions = run, event_partitions
+
+    def __call__(self, parsed: DataFrame, batch_id: int) -> None:
+        parsed = parsed.persist()
+        try:
+            events = typed_lenient_events(parsed).withColumn("event_date", F.to_date("timestamp"))
+            (events.write.mode("overwrite").partitionBy(*self.event_partitions)
+             .parquet(f"{self.run.out('campaign_events')}/_batch={batch_id}"))
+            failures = parsed.where(F.col("error").isNotNull()).select(
+                F.struct("topic", "partition", "offset", "key", "value", "timestamp").alias("original_event"),
+                F.col("error").alias("error_message"), F.current_timestamp().alias("failed_at"),
+                F.lit(0).alias("retry_count"), F.current_timestamp().alias("dlq_timestamp"))
+            failures.write.mode("overwrite").json(f"{self.run.out('dead_letters')}/_batch={batch_id}")
+        finally:
+            parsed.unpersist()
+
+
 def campaign_stream_job(spark: SparkSession, messages: DataFrame, root: str, trigger: dict = AVAILABLE_NOW,
                         topic: str = "campaign_events", event_partitions=EVENT_TABLE_PARTITIONS) -> DataFrame:
     """Event topic -> lenient parse -> event table, window_metrics table and dead-letter sink.
 
-    The three sinks run as concurrent queries, each with its own checkpoint.
-    The event table is partitioned by UTC day: per-campaign/platform/type
-    folders would add one small file per folder and micro-batch.  Returns the
-    window_metrics table as it stands after the run.
+    Two concurrent queries, each with its own checkpoint: one parses each
+    micro-batch once and fans it out to the event table and the dead-letter
+    sink; the other keeps the 5-minute window state.  The event table is
+    partitioned by UTC day: per-campaign/platform/type folders would add one
+    small file per folder and micro-batch.  Returns the window_metrics table as
+    it stands after the run.
     """
     run = StreamRun(root)
     parsed = lenient_event_stream(messages.where(F.col("topic") == topic))
     events = typed_lenient_events(parsed)
-    failures = parsed.where(F.col("error").isNotNull()).select(
-        F.struct("topic", "partition", "offset", "key", "value", "timestamp").alias("original_event"),
-        F.col("error").alias("error_message"), F.current_timestamp().alias("failed_at"),
-        F.lit(0).alias("retry_count"), F.current_timestamp().alias("dlq_timestamp"))
     queries = [
-        _start(events.withColumn("event_date", F.to_date("timestamp")), run, "campaign_events", trigger,
-               partitions=event_partitions),
-        _start(failures, run, "dead_letters", trigger, fmt="json"),
+        _start(parsed, run, "events_and_dead_letters", trigger, sink=ParsedFanOut(run, event_partitions)),
         _start(streaming_window_metrics(events), run, "window_metrics", trigger, mode="update",
                sink=KeyedUpdateSink(run.out("window_metrics"), _finish_windows)),
     ]
