@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.text import iso_millis, json_get, json_kind, json_value
+from adpulse.functions.text import iso_millis, json_get, json_kind, json_text_is_object, json_value
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 REPLAY_ARRAYS = ["events", "behaviors", "user_profiles"]
@@ -63,13 +63,16 @@ def encode_event_messages(events: DataFrame, publish_time: Column | None = None,
 
 
 def replay_records(documents: DataFrame, kinds=REPLAY_ARRAYS) -> DataFrame:
-    """One row per element of each listed array of each JSON document that parses as an object."""
-    v = json_value(F.col("body"))
-    parts = []
-    for kind in kinds:
-        arr = F.when(json_kind(json_get(v, kind)) == "ARRAY", F.variant_get(json_get(v, kind), "$", "array<variant>"))
-        parts.append(documents.where(json_kind(v) == "OBJECT").select(
-            "doc_id", F.lit(kind).alias("kind"), F.posexplode(arr).alias("position", "element")))
+    """One row per element of each listed array of each JSON document that parses as an object.
+
+    Each body is parsed once; arrays are taken with a typed lookup (NULL when
+    the key is absent or not an array), so no document schema is derived.
+    """
+    docs = documents.select("doc_id", "body", json_value(F.col("body")).alias("_v"))
+    docs = docs.where(json_text_is_object(F.col("body"), F.col("_v"))).select(
+        "doc_id", *[F.try_variant_get(F.col("_v"), f"$.{k}", "array<variant>").alias(f"_a_{k}") for k in kinds])
+    parts = [docs.select("doc_id", F.lit(k).alias("kind"), F.posexplode(f"_a_{k}").alias("position", "element"))
+             for k in kinds]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -89,7 +92,7 @@ def replay_event_messages(documents: DataFrame, publish_time: Column | None = No
     eid = json_get(el, "event_id")
     key = F.when((json_kind(eid) == "STRING") & (F.variant_get(eid, "$", "string") != ""),
                  F.variant_get(eid, "$", "string")).otherwise(F.lit("unknown"))
-    is_obj = json_kind(el) == "OBJECT"
+    is_obj = F.col("record").startswith("{")
     has_stamp = json_get(el, "kafka_timestamp").isNotNull()
     value = F.when(is_obj, _add_publish_time(F.col("record"), has_stamp, iso_millis(publish_time))).otherwise(F.col("record"))
     return rec.select("doc_id", "position", key.alias("key"), value.alias("value"))
@@ -97,4 +100,4 @@ def replay_event_messages(documents: DataFrame, publish_time: Column | None = No
 
 def unparsed_documents(documents: DataFrame) -> DataFrame:
     """Documents whose body is not a JSON object."""
-    return documents.where(F.coalesce(json_kind(json_value(F.col("body"))) != "OBJECT", F.lit(True)))
+    return documents.where(~json_text_is_object(F.col("body"), json_value(F.col("body"))))
