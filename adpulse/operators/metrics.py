@@ -223,9 +223,9 @@ def daily_summary(events: DataFrame, profiles: DataFrame, run_time: Column | Non
         out = out.join(spend, [out[k].eqNullSafe(spend[k]) for k in keys], "left").select(
             out["*"], spend["spend"])
         out = out.withColumns({
-            "cpc": safe_ratio("spend", "clicks"),
-            "cpa": safe_ratio("spend", "conversions"),
-            "roas": safe_ratio("revenue", "spend"),
+            "cpc": F.coalesce(safe_ratio("spend", "clicks"), F.lit(0.0)),
+            "cpa": F.coalesce(safe_ratio("spend", "conversions"), F.lit(0.0)),
+            "roas": F.coalesce(safe_ratio("revenue", "spend"), F.lit(0.0)),
         })
     else:
         out = out.withColumns({"cpc": F.lit(0.0), "cpa": F.lit(0.0), "roas": F.lit(0.0)})

@@ -105,3 +105,20 @@ def test_approximate_users_stay_within_bounds(spark, sf01):
     within = [abs(r.approx_users - r.exact) <= max(2, 0.05 * r.exact) for r in rows]
     assert sum(within) >= 0.95 * len(rows)
     assert all(abs(r.approx_users - r.exact) <= max(0.15 * r.exact, 2) for r in rows)
+
+
+def test_daily_summary_with_spend_input(spark):
+    from tests.builders import profiles
+    ev = events(spark, SAMPLE_EVENTS)
+    prof = profiles(spark, [dict(user_id="user_001", registration_date=t("2024-01-01 08:00:00"),
+                                 updated_at=t("2024-01-01 08:00:00"))])
+    spend = spark.createDataFrame([("camp_001", "2024-01-01", "ios", 10.0)],
+                                  "campaign_id string, date string, platform string, spend double")
+    rows = {(r.campaign_id, r.platform): r for r in metrics.daily_summary(ev, prof, spend=spend).collect()}
+    r = rows[("camp_001", "ios")]
+    assert (r.date, r.unique_users, r.new_users) == ("2024-01-01", 1, 1)
+    assert (r.cpc, r.cpa, r.roas) == (10.0, 10.0, 2.5)
+    other = rows[("camp_002", "ios")]
+    assert (other.cpc, other.cpa, other.roas, other.new_users) == (0.0, 0.0, 0.0, 0)
+    plain = {(x.campaign_id, x.platform): x for x in metrics.daily_summary(ev, prof).collect()}
+    assert plain[("camp_001", "ios")].cpc == 0.0 and plain[("camp_001", "ios")].revenue == 25.0
