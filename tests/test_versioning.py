@@ -58,3 +58,35 @@ def test_rollback_is_a_new_version(spark):
     assert {r.user_id: r.age for r in table.snapshot(3).collect()} == before
     hist = versioning.table_history(table.history_rows(), "user_id").orderBy("version").collect()
     assert hist[-1].operation == "rollback"
+
+
+def _pandas_history(pdf):
+    pdf = pdf[pdf["user_id"].notna() & (pdf["user_id"] != "")]
+    commits = sorted(pdf["updated_at"].unique())
+    return pdf, {c: i + 1 for i, c in enumerate(commits)}
+
+
+def test_history_and_reads_match_pandas(spark, odd):
+    import pandas as pd
+    from adpulse.plans import messages as plans
+    from adpulse.sources.tables import read_table
+
+    raw = read_table(spark, odd, "user_profiles").toPandas()
+    pdf, version_of = _pandas_history(raw)
+    pdf = pdf.assign(v=pdf["updated_at"].map(version_of))
+    hist = {r.version: r for r in plans.table_history(spark, odd).collect()}
+    assert len(hist) == len(version_of)
+    first_seen = pdf.groupby("user_id")["v"].min()
+    for v, g in pdf.groupby("v"):
+        r = hist[v]
+        new = int((first_seen == v).sum())
+        assert (r.records, r.new_keys) == (len(g), new)
+        assert r.operation == ("append" if new == g["user_id"].nunique() else "upsert")
+    middle = (len(version_of) + 1) // 2
+    got = {r.user_id: r.updated_at for r in plans.read_version(spark, odd).collect()}
+    upto = pdf[pdf["v"] <= middle].groupby("user_id")["updated_at"].max()
+    assert set(got) == set(upto.index)
+    assert all(pd.Timestamp(got[u]) == pd.Timestamp(upto[u]) for u in got)
+    cut = pd.Timestamp("2026-03-15 00:00:00")
+    at = {r.user_id for r in plans.profiles_as_of_time(spark, odd).collect()}
+    assert at == set(pdf[pdf["updated_at"] <= cut]["user_id"])
