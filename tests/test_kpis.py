@@ -122,3 +122,27 @@ def test_daily_summary_with_spend_input(spark):
     assert (other.cpc, other.cpa, other.roas, other.new_users) == (0.0, 0.0, 0.0, 0)
     plain = {(x.campaign_id, x.platform): x for x in metrics.daily_summary(ev, prof).collect()}
     assert plain[("camp_001", "ios")].cpc == 0.0 and plain[("camp_001", "ios")].revenue == 25.0
+
+
+def test_enriched_metrics_wide_matches_pandas(spark, odd):
+    from adpulse.operators.enrich import enriched_metrics_wide
+    from adpulse.sources.tables import read_table
+    ev = read_table(spark, odd, "campaign_events")
+    got = enriched_metrics_wide(ev, read_table(spark, odd, "user_profiles"), read_table(spark, odd, "user_behaviors"))
+    rows = got.collect()
+    assert len(rows) == ev.count()
+    pdf = ev.toPandas()
+    tot = pdf[pdf["campaign_id"].notna()].groupby("campaign_id")["event_type"].agg(
+        imp=lambda s: (s == "impression").sum(), clk=lambda s: (s == "click").sum(), conv=lambda s: (s == "conversion").sum())
+    beh = read_table(spark, odd, "user_behaviors").toPandas()
+    beh = beh[beh["user_id"].notna()]
+    sessions = beh[beh["session_id"].notna()].groupby("user_id")["session_id"].nunique()
+    for r in rows:
+        if r.campaign_id is None:
+            assert (r.campaign_total_impressions, r.campaign_ctr) == (0, 0.0)
+        else:
+            t = tot.loc[r.campaign_id]
+            assert (r.campaign_total_impressions, r.campaign_total_clicks, r.campaign_total_conversions) == (t.imp, t.clk, t.conv)
+            assert r.campaign_ctr == (t.clk / t.imp if t.imp else 0.0)
+        assert r.user_session_count == int(sessions.get(r.user_id, 0)) if r.user_id is not None else r.user_session_count == 0
+        assert r.enrichment_version == "1.0"
