@@ -146,3 +146,22 @@ def test_enriched_metrics_wide_matches_pandas(spark, odd):
             assert r.campaign_ctr == (t.clk / t.imp if t.imp else 0.0)
         assert r.user_session_count == int(sessions.get(r.user_id, 0)) if r.user_id is not None else r.user_session_count == 0
         assert r.enrichment_version == "1.0"
+
+
+def test_daily_summary_new_users_match_pandas(spark, odd):
+    from adpulse.sources.tables import read_table
+    ev = read_table(spark, odd, "campaign_events")
+    prof = read_table(spark, odd, "user_profiles")
+    got = {(r.campaign_id, r.date, r.platform): r for r in metrics.daily_summary(ev, prof).collect()}
+    e = ev.toPandas()
+    e = e[e["timestamp"].notna()].assign(date=lambda d: d["timestamp"].dt.strftime("%Y-%m-%d"))
+    p = prof.toPandas()
+    reg = set(zip(p["user_id"], p["registration_date"].dt.strftime("%Y-%m-%d")))
+    assert len(got) == len(e.groupby(["campaign_id", "date", "platform"], dropna=False))
+    for (c, d, pl), g in e.groupby(["campaign_id", "date", "platform"], dropna=False):
+        key = (None if c != c else c, d, None if pl != pl else pl)
+        r = got[key]
+        users = set(g["user_id"].dropna())
+        assert r.unique_users == len(users)
+        assert r.new_users == sum(1 for u in users if (u, d) in reg)
+        assert r.impressions == (g["event_type"] == "impression").sum()
