@@ -1,0 +1,3 @@
+-- Profile keys and their newest commit time at or before 2026-03-15.
+SELECT user_id, max(updated_at) AS updated_at FROM user_profiles
+WHERE user_id <> '' AND updated_at <= TIMESTAMPTZ '2026-03-15 00:00:00+00' GROUP BY user_id
