@@ -278,14 +278,15 @@ def approx_window_users_job(spark: SparkSession, events: DataFrame, root: str, t
 VIEW_NAME = "campaign_events_stream"
 
 
-def event_view_columns(value: str = "value") -> dict:
-    """The 14 typed columns read by name from the message JSON, without unwrapping.
+def event_view_columns(parsed: str = "_v") -> dict:
+    """The 14 typed columns read by name from the parsed message JSON (VARIANT column ``parsed``).
 
-    Missing, null or wrongly typed fields read NULL; revenue accepts numbers only.
+    No unwrapping; missing, null or wrongly typed fields read NULL; revenue
+    accepts numbers only.
     """
-    from adpulse.functions.text import json_get, json_kind, json_value, parse_iso_timestamp
+    from adpulse.functions.text import json_get, json_kind, parse_iso_timestamp
 
-    v = json_value(F.col(value))
+    v = F.col(parsed)
 
     def text(k):
         f = json_get(v, k)
@@ -304,7 +305,8 @@ def event_view_columns(value: str = "value") -> dict:
 
 def event_stream_view(messages: DataFrame, topic: str = "campaign_events", name: str = VIEW_NAME) -> DataFrame:
     """Register the typed, 5-second-watermarked view of the event topic and return it."""
-    typed = messages.where(F.col("topic") == topic).select(*[c.alias(k) for k, c in event_view_columns().items()])
+    staged = messages.where(F.col("topic") == topic).select(json_value(F.col("value")).alias("_v"))
+    typed = staged.select(*[c.alias(k) for k, c in event_view_columns("_v").items()])
     view = typed.withWatermark("timestamp", EVENT_WATERMARK)
     view.createOrReplaceTempView(name)
     return view

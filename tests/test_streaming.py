@@ -114,3 +114,35 @@ def test_window_reports_stream_equals_batch(spark, odd):
         got = streams.window_report_stream_job(spark, stream_of(spark, src, CAMPAIGN_EVENTS), tempfile.mkdtemp(),
                                                report, keys, report.__name__)
         assert_same_rows(spark_rows(got), spark_rows(report(ev).select(*got.columns)))
+
+
+def test_event_view_reads_fields_by_type(spark, odd):
+    import datetime as dt
+    import json
+    msgs = read_table(spark, odd, "event_messages")
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    split_into_files(msgs, src, 1)
+    got = streams.event_stream_view_job(spark, stream_of(spark, src, EVENT_MESSAGES), tempfile.mkdtemp())
+    expected = []
+    for m in msgs.where(F.col("topic") == "campaign_events").collect():
+        try:
+            ev = json.loads(m.value) if m.value is not None else None
+        except ValueError:
+            ev = None
+        ev = ev if isinstance(ev, dict) else {}
+
+        def text(k):
+            return ev.get(k) if isinstance(ev.get(k), str) else None
+
+        ts = None
+        if text("timestamp"):
+            try:
+                ts = dt.datetime.fromisoformat(text("timestamp"))
+                ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+            except ValueError:
+                ts = None
+        rev = ev.get("revenue")
+        rev = float(rev) if isinstance(rev, (int, float)) and not isinstance(rev, bool) else None
+        expected.append((text("event_id"), text("user_id"), text("campaign_id"), text("event_type"),
+                         text("platform"), ts, rev, text("currency")))
+    assert_same_rows(spark_rows(got), expected)
