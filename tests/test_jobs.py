@@ -134,3 +134,25 @@ def test_merge_statement_names_keys_and_measures():
     assert "ON t.campaign_id = s.campaign_id AND t.date = s.date AND t.platform = s.platform" in sql
     assert "UPDATE SET impressions = s.impressions" in sql and "updated_at = s.updated_at" in sql
     assert "created_at = s.created_at" not in sql.split("WHEN NOT MATCHED")[0]
+
+
+def test_replay_records_fields_match_python(spark, odd):
+    got = {(r.doc_id, r.kind, r.position): r for r in message_plans.replay_document_records(spark, odd).collect()}
+    expected = {}
+    for d in read_table(spark, odd, "replay_documents").collect():
+        try:
+            body = json.loads(d.body)
+        except ValueError:
+            continue
+        if not isinstance(body, dict):
+            continue
+        for kind in ("events", "behaviors", "user_profiles"):
+            items = body.get(kind)
+            if isinstance(items, list):
+                for i, el in enumerate(items):
+                    uid = el.get("user_id") if isinstance(el, dict) else None
+                    expected[(d.doc_id, kind, i)] = (uid if isinstance(uid, str) else None, el)
+    assert set(got) == set(expected)
+    for k, (uid, el) in expected.items():
+        assert got[k].user_id == uid
+        assert json.loads(got[k].record) == el
