@@ -156,3 +156,18 @@ def test_replay_records_fields_match_python(spark, odd):
     for k, (uid, el) in expected.items():
         assert got[k].user_id == uid
         assert json.loads(got[k].record) == el
+
+
+def test_replay_messages_keep_elements_and_add_publish_time(spark, odd):
+    msgs = {(m.doc_id, m.position): m for m in jobs.document_replay_job(spark, odd).collect()}
+    recs = {(r.doc_id, r.position): json.loads(r.record)
+            for r in message_plans.replay_document_records(spark, odd).where("kind = 'events'").collect()}
+    assert set(msgs) == set(recs)
+    for k, el in recs.items():
+        value = json.loads(msgs[k].value)
+        if isinstance(el, dict):
+            stamp = value.pop("kafka_timestamp")
+            assert value == {kk: vv for kk, vv in el.items() if kk != "kafka_timestamp"}
+            assert stamp == el.get("kafka_timestamp", stamp)
+            eid = el.get("event_id")
+            assert msgs[k].key == (eid if isinstance(eid, str) and eid else "unknown")
