@@ -1,23 +1,13 @@
-"""Fast byte-level BPE encoding from a ``tokenizers`` JSON file, for use inside Spark tasks.
-
-Words repeat far more often than they are new, so every space-separated chunk is
-encoded once and its ids are remembered.  This gives the ids of the whole text:
-the split pattern never joins a character other than white space to a following
-space, so such a space always starts a new pre-token.
-"""
+"""Byte-level BPE encoding from a ``tokenizers`` JSON file, for use inside Spark tasks."""
 
 from __future__ import annotations
 
 import json
-import re
+from array import array
 
-import numpy as np
 import tiktoken
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_CHUNKS = 400_000      # remembered chunks per worker
-MAX_CHUNK_CHARS = 64      # longer chunks are encoded each time
-_UNEVEN_SPACES = re.compile(r"\s ")
 
 
 def byte_symbols() -> dict[str, int]:
@@ -37,31 +27,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-class ByteEncoder(dict):
+class ByteEncoder:
     """Text -> ids as packed little-endian unsigned 32-bit integers.
 
     ``literal_specials`` encodes the text of special tokens as ordinary text.
     """
 
     def __init__(self, path: str, literal_specials: bool = False):
-        super().__init__()
         self.encoding = load_encoding(path)
-        self.allowed = set() if literal_specials else "all"
-
-    def direct(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special=self.allowed, disallowed_special=())
-        return np.array(ids, "<u4").tobytes()
+        self.specials = [] if literal_specials else list(self.encoding.special_tokens_set)
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.direct(" " + chunk)
-        if len(chunk) <= MAX_CHUNK_CHARS:
-            if len(self) >= MAX_CHUNKS:
-                self.clear()
-            self[chunk] = ids
-        return ids
+    def ids(self, text: str) -> list[int]:
+        if any(s in text for s in self.specials):
+            return self.encoding.encode(text, allowed_special="all")
+        return self.encoding.encode_ordinary(text)
 
     def encode(self, text: str) -> bytes:
-        if _UNEVEN_SPACES.search(text):
-            return self.direct(text)
-        first, *rest = text.split(" ")
-        return self.direct(first) + b"".join(map(self.__getitem__, rest))
+        return array("I", self.ids(text)).tobytes()

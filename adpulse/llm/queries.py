@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.llm import exact_dedup, packing, personal_data, quality, secret_scan, simhash
+from adpulse.llm import exact_dedup, packing, pair_bpe, personal_data, quality, secret_scan, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(documents(spark, data_dir))
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    tokenizer = vocabulary("word_bpe_49k.json")
+    return pair_bpe.digests(pair_bpe.decode(pair_bpe.encode(documents(spark, data_dir), tokenizer), tokenizer))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data.personal_data_report(documents(spark, data_dir))
