@@ -26,6 +26,29 @@ from tokenizers import Tokenizer
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
 
+SLICE_CHARS = 8_000_000  # text encoded at once; more would share more words but take more memory
+
+
+def token_texts(path: str) -> list[str]:
+    """The text of every id of a ``tokenizers`` JSON file."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    by_id = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [by_id.get(i, "") for i in range(max(by_id) + 1)]
+
+
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``SLICE_CHARS``, as start and end."""
+    start, size = 0, 0
+    for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+        size += length
+        if size >= SLICE_CHARS:
+            yield start, i + 1
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield start, len(texts)
+
+
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges ``start .. start + size``, one after the other."""
     ends = np.cumsum(sizes)
@@ -51,11 +74,6 @@ class WordBpe:
         self.by_key = np.argsort(keys)
         self.keys = keys[self.by_key]
 
-    def tokens(self) -> list[str]:
-        """The text of every id."""
-        by_id = {i: t for t, i in (self.ids | self.special).items()}
-        return [by_id.get(i, "") for i in range(max(by_id) + 1)]
-
     def words(self, chunk: str) -> list[str]:
         """A chunk without spaces as words in the vocabulary's characters; special tokens stay whole."""
         if "<|" in chunk and self.special_pattern.search(chunk):
@@ -163,11 +181,11 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = None
         for b in batches:
-            if b.num_rows:
+            for start, end in slices(b.column("text")):
                 bpe = bpe or WordBpe(tokenizer_file)
-                ids, sizes = bpe.encode(b.column("text").to_pylist())
+                ids, sizes = bpe.encode(b.column("text")[start:end].to_pylist())
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([b.column("id"), lists], names=["id", "ids"])
+                yield pa.RecordBatch.from_arrays([b.column("id")[start:end], lists], names=["id", "ids"])
 
     return picked.mapInArrow(per_batch, schema).withColumnRenamed("id", id_col)
 
@@ -179,7 +197,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", to: st
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = None
         for b in batches:
-            tokens = tokens or pa.array(WordBpe(tokenizer_file).tokens(), pa.string())
+            tokens = tokens or pa.array(token_texts(tokenizer_file), pa.string())
             ids = b.column(ids_col)
             texts = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
             b = b.drop_columns([to]) if to in b.schema.names else b

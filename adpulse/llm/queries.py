@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup, packing, pair_bpe, personal_data, quality, secret_scan, simhash
+from adpulse.llm import exact_dedup, packing, pair_bpe, personal_data, quality, repeats, secret_scan, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data.personal_data_report(documents(spark, data_dir))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what stays."""
+    cleaned = repeats.remove_repeats(documents(spark, data_dir), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document."""
     return secret_scan.summary(secret_scan.secrets_report(documents(spark, data_dir)))
