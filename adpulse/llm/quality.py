@@ -24,6 +24,7 @@ FENCE = 3.0                  # distance from the middle half, in widths of that
 FEW_DOCUMENTS = 100          # smaller groups use their language's thresholds
 LENGTH_WORDS = 50            # mean word length says little about shorter texts
 SKETCH_SIZE = 1000
+SENT_GROUPS = 20_000         # up to this many groups (some MB) their limits are sent to every task
 #: Each signal's least width: differences below it are ordinary in any group.
 LEAST_WIDTH = {"symbol_share": 0.01, "repeat_share": 0.05, "line_share": 0.01, "word_length": 0.5}
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -88,7 +89,7 @@ def thresholds(rows: DataFrame) -> DataFrame:
     """``lower`` and ``upper`` limits of every signal per ``lang`` and ``source``, from all measured rows."""
     signals = _signals()
     sketches = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("documents"), *[
-        F.call_function("kll_sketch_agg_double", c.cast("double"), F.lit(SKETCH_SIZE)).alias(n) for n, c in signals.items()])
+        F.call_function("kll_sketch_agg_double", c.cast("double"), F.lit(SKETCH_SIZE)).alias(n) for n, c in signals.items()]).checkpoint()
     by_lang = sketches.groupBy("lang").agg(*[F.expr(f"kll_merge_agg_double({n}, {SKETCH_SIZE})").alias(f"lang_{n}") for n in signals])
     both = sketches.join(by_lang.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang")))
     few = F.col("documents") < FEW_DOCUMENTS
@@ -103,8 +104,13 @@ def thresholds(rows: DataFrame) -> DataFrame:
 
 
 def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
-    """Measured rows with ``kept``: false if ``base_failed`` or a signal lies outside its group's limits."""
+    """Measured rows with ``kept``: false if ``base_failed`` or a signal lies outside its group's limits.
+
+    With few groups the rows stay where they are; with many, both sides are joined by a shuffle.
+    """
     limits = limits.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "limits")
+    if limits.count() <= SENT_GROUPS:
+        limits = F.broadcast(limits)
     outside = F.lit(False)
     for name, signal in _signals().items():
         if name == "word_length":
