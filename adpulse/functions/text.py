@@ -55,21 +55,27 @@ def event_time_keys(ts="timestamp") -> dict[str, Column]:
 
 
 def parse_iso_timestamp(text) -> Column:
-    """ISO-8601 text (T or space, optional zone; no zone is UTC) to a timestamp, NULL when invalid."""
-    c = F.col(text) if isinstance(text, str) else text
-    return c.try_cast("timestamp")
-
+    """ISO-8601 text (T or space, optional zone; no zone is UTC) to a timestamp, NULL when invalid.
 
-def parse_timestamp_or(text, fallback) -> Column:
-    """ISO text to a timestamp; unparseable text becomes ``fallback`` (such as the run time)."""
-    return F.coalesce(parse_iso_timestamp(text), fallback)
+    The text must begin with a full date: Spark would read a time alone as a time today.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), c.try_cast("timestamp"))
 
 
 # --- JSON helpers over VARIANT ------------------------------------------------------------
 
 def json_value(text) -> Column:
-    """Parse JSON text to a VARIANT; NULL for invalid text."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse JSON text to a VARIANT; NULL for invalid text, which includes anything after the first value.
+
+    Spark's parser stops after one value.  Inside brackets the rest must parse too, and only
+    as that one element; text with a closing bracket of its own is also tried inside braces.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    braced = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    alone = F.variant_get(listed, "$[1]", "variant").isNull() & (~c.contains("]") | braced.isNotNull())
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
 
 
 def json_kind(v) -> Column:
@@ -104,8 +110,3 @@ def json_text_is_object(text, v) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     return F.coalesce(v.isNotNull() & t.rlike(r"^\s*\{"), F.lit(False))
-
-
-def json_string_or_null(v) -> Column:
-    """A field that must be a JSON string: its text when it is one, else NULL."""
-    return F.when(json_kind(v) == "STRING", F.variant_get(v, "$", "string"))

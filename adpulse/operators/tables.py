@@ -168,9 +168,9 @@ def overwrite_day(events: DataFrame, corrected: DataFrame, day: Column) -> DataF
 
 def newest_per_event(events: DataFrame, key: str = "event_id", order: str = "processed_at",
                      count_as: str | None = None) -> DataFrame:
-    """One row per key: the copy with the greatest ``order`` (ties: any one), optionally with a copy count."""
+    """One row per key: the copy with the greatest ``order`` (ties: the greatest values), optionally with a copy count."""
     cols = events.columns
-    aggs = [F.max_by(F.struct(*cols), F.col(order)).alias("_row")]
+    aggs = [F.max_by(F.struct(*cols), F.struct(order, *cols)).alias("_row")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = events.groupBy(key).agg(*aggs)

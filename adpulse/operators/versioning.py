@@ -10,6 +10,7 @@ drops deleted rows.  On a cluster with a table-format catalog, Spark's own
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ def latest_rows(history: DataFrame, key: str, version: int | None = None, until:
     cols = [c for c in history.columns if c not in VERSION_COLUMNS]
     newest = (
         rows.groupBy(key)
-        .agg(F.max_by(F.struct(*cols, "_deleted"), F.struct("_version", "_committed_at")).alias("_row"))
+        # Rows tied on version and time are told apart by their values, so every read picks the same one.
+        .agg(F.max_by(F.struct(*cols, "_deleted"), F.struct("_version", "_committed_at", *cols)).alias("_row"))
         .where(~F.col("_row._deleted"))
     )
     return newest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
@@ -112,9 +114,11 @@ class VersionedTable:
 
     def exists(self) -> bool:
         try:
-            self.spark.read.parquet(self.path).limit(0).collect()
+            self.spark.read.parquet(self.path)
             return True
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def history_rows(self) -> DataFrame:

@@ -18,7 +18,7 @@ from adpulse.plans.messages import middle_version, profile_history
 from adpulse.plans.params import CALENDAR, day, ts
 from adpulse.session import new_work_dir
 from adpulse.sources import messages, sinks
-from adpulse.sources.schemas import CAMPAIGN_EVENTS, EVENT_ATTRIBUTION_COLUMNS, SERVING_DAILY_METRICS
+from adpulse.sources.schemas import CAMPAIGN_EVENTS, ENRICHED_EVENTS, EVENT_ATTRIBUTION_COLUMNS, SERVING_DAILY_METRICS
 from adpulse.sources.tables import read_table, stream_table
 from adpulse.streaming import jobs as streams
 from adpulse.streaming.replay import watermark_drops as replay_drops
@@ -79,18 +79,24 @@ def daily_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/daily_metrics")
 
 
-def _publish_serving(spark: SparkSession, root: str, rows: DataFrame, log_status: bool = True) -> DataFrame:
-    """Write the new serving contents in one step to a new folder, then switch the table to it."""
+def _publish_serving(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Write the new serving contents in one step to a new folder, then switch the table to it.
+
+    The run log counts the rows this run inserted or updated, which carry its one
+    ``updated_at``; a failed run is logged with that status before its error is raised.
+    """
     started = time.time()
     obs = Observation("serving_sync")
     path = f"{root}/serving/{int(started * 1000)}"
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     table = f"{DATABASE}_{_run_tag(root)}.serving_daily_metrics"
-    tables.register_table(spark, table, path, SERVING_DAILY_METRICS, [])
-    if log_status:
+    synced, status = 0, "failed"
+    try:
+        rows.observe(obs, F.count_if(F.col("updated_at") == F.current_timestamp()).alias("rows")).write.parquet(path)
+        tables.register_table(spark, table, path, SERVING_DAILY_METRICS, [])
+        synced, status = int(obs.get["rows"]), "success"
+    finally:
         log = spark.createDataFrame(
-            [(time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime(started)), int(obs.get["rows"]),
-              float(time.time() - started), "success")],
+            [(time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime(started)), synced, float(time.time() - started), status)],
             "last_sync_time STRING, records_synced BIGINT, sync_duration DOUBLE, sync_status STRING",
         ).withColumn("last_sync_time", F.to_timestamp("last_sync_time"))
         log.write.mode("append").json(f"{root}/sync_log")
@@ -180,32 +186,34 @@ def event_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["event_id", "user_id", "campaign_id", "event_type", "platform", "timestamp", "revenue", "country",
             "user_age", "user_gender", "user_country", "user_device_type", "user_premium", "campaign_name",
             "campaign_type", "campaign_budget", "processed_at", "enriched_at"]
-    staged = out.select(*cols)
+    # Stored events carry no log time of their message.
+    stored = out.withColumn("kafka_timestamp", F.lit(None).cast("timestamp")).select(*ENRICHED_EVENTS.fieldNames())
     path = f"{root}/enriched_events"
-    tables.write_partitioned(staged, path, tables.EVENT_PARTITIONS)
-    return spark.read.schema(staged.schema).parquet(path).select(*cols)
+    tables.write_partitioned(stored, path, tables.EVENT_PARTITIONS)
+    return spark.read.schema(ENRICHED_EVENTS).parquet(path).select(*cols)
 
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event_id (latest processed copy) with its copy count, written as the new event table."""
     root = new_work_dir(spark, "dedup_events")
     cols = ["event_id", "user_id", "campaign_id", "event_type", "platform", "timestamp", "revenue", "processed_at"]
-    out = tables.newest_per_event(_events(spark, data_dir).select(*cols), count_as="copies")
-    out.write.parquet(f"{root}/campaign_events")
-    return spark.read.parquet(f"{root}/campaign_events")
+    tables.newest_per_event(_events(spark, data_dir), count_as="copies").write.parquet(f"{root}/campaign_events")
+    return spark.read.parquet(f"{root}/campaign_events").select(*cols, "copies")
 
 
-def event_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove events processed before as_of - retention_days by rewriting the table and switching to it."""
+def event_retention_job(spark: SparkSession, data_dir: str, as_of: str = CALENDAR.as_of,
+                        days: int = CALENDAR.retention_days) -> DataFrame:
+    """Remove events processed more than ``days`` before ``as_of``: rewrite the table, switch to it, report the rows removed."""
     root = new_work_dir(spark, "retention")
     name = load_event_table(spark, data_dir, root)
     current = spark.table(name)
-    removed = Observation("retention")
-    kept = tables.retention_keep(current, ts(CALENDAR.as_of), CALENDAR.retention_days)
+    before, after = Observation("retention_before"), Observation("retention_after")
+    kept = tables.retention_keep(current.observe(before, F.count(F.lit(1)).alias("rows")), ts(as_of), days)
     path = f"{root}/campaign_events/v2"
-    tables.write_partitioned(kept.observe(removed, F.count(F.lit(1)).alias("kept")), path, tables.EVENT_TABLE_PARTITIONS)
+    tables.write_partitioned(kept.observe(after, F.count(F.lit(1)).alias("rows")), path, tables.EVENT_TABLE_PARTITIONS)
     tables.switch_location(spark, name, path)
-    spark.createDataFrame([(int(removed.get["kept"]),)], "rows_kept BIGINT").write.json(f"{root}/report")
+    removed = int(before.get["rows"]) - int(after.get["rows"])
+    spark.createDataFrame([(removed, int(after.get["rows"]))], "rows_removed BIGINT, rows_kept BIGINT").write.json(f"{root}/report")
     return spark.table(name).select("event_id", "campaign_id", "event_type", "timestamp", "processed_at")
 
 
@@ -238,8 +246,8 @@ def compact_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select("event_id", "campaign_id", "event_type", "timestamp", "processed_at")
 
 
-def attribution_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add five attribution columns in place and set three of them for the busiest user's events.
+def attribution_backfill(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+    """Add five attribution columns in place and set three of them for one user's events (the busiest if none is given).
 
     Existing files are not rewritten: the added columns read as NULL there.
     The update is one new version holding only the changed rows; the table
@@ -251,31 +259,29 @@ def attribution_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     name = load_event_table(spark, data_dir, root)
     tables.add_columns(spark, name, {c: "STRING" for c in EVENT_ATTRIBUTION_COLUMNS})
     base = spark.table(name)
-    user = busiest(_events(spark, data_dir), "user_id")
+    user = busiest(_events(spark, data_dir), "user_id") if user is None else user
     hit = F.col("user_id") == F.lit(user)
     changed = tables.update_where(base.where(hit), F.lit(True), {
         "attribution_source": F.lit("organic"), "user_segment": F.lit("high_value"),
         "experiment_variant": F.lit("control")})
     version_path = f"{root}/campaign_events/v2_update"
     changed.withColumn("_version", F.lit(2)).write.parquet(version_path)
-    current = name + "_current"
-    cols = ", ".join(f"`{c}`" for c in base.columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {current} AS "
-              f"SELECT {cols} FROM {name} WHERE NOT coalesce(user_id = '{user}', false) "
-              f"UNION ALL SELECT {cols} FROM parquet.`{version_path}`")
+    current = name.replace(".", "_") + "_current"
+    updated = spark.read.parquet(version_path).select(*base.columns)
+    base.where(~F.coalesce(hit, F.lit(False))).unionByName(updated).createOrReplaceTempView(current)
     return spark.table(current).select("event_id", "user_id", *EVENT_ATTRIBUTION_COLUMNS)
 
 
-def correct_day_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def correct_day_overwrite(spark: SparkSession, data_dir: str, on: str = CALENDAR.report_day) -> DataFrame:
     """Overwrite one day with one row per event (latest processed copy) as a new version; keep version 1."""
     root = new_work_dir(spark, "day_overwrite")
     cols = ["event_id", "campaign_id", "event_type", "timestamp", "processed_at"]
-    events = _events(spark, data_dir).select(*cols)
-    d = day(CALENDAR.report_day)
+    events = _events(spark, data_dir)
+    d = day(on)
     path = f"{root}/campaign_events"
     tables.with_event_date(events).withColumn("_version", F.lit(1)).write.partitionBy("_version", "event_date").parquet(path)
     v1 = spark.read.parquet(path).where(F.col("_version") == 1)
-    corrected = tables.newest_per_event(v1.where(F.col("event_date") == d).select(*cols))
+    corrected = tables.newest_per_event(v1.where(F.col("event_date") == d).select(*events.columns))
     (tables.with_event_date(corrected).withColumn("_version", F.lit(2))
      .write.mode("append").partitionBy("_version", "event_date").parquet(path))
     return overwritten_version(spark, path, 2).select(*cols)
@@ -379,7 +385,7 @@ def dead_letter_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dead_letters.good_messages(msgs).write.parquet(f"{root}/good_messages")
     from adpulse.operators.parsing import parse_events_lenient
     dead_letters.processing_stats(parse_events_lenient(msgs)).write.json(f"{root}/stats")
-    dlq = spark.read.json(f"{root}/dead_letter_queue")
+    dlq = spark.read.schema(dead_letters.dead_letter_envelopes(routed).schema).json(f"{root}/dead_letter_queue")
     return dlq.select("original_event.topic", "original_event.partition", "original_event.offset",
                       "original_event.key", "original_event.value", "error_message",
                       F.col("failed_at").cast("timestamp").alias("failed_at"),
@@ -423,8 +429,7 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_behaviors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split behaviour rows into valid and rejected outputs; returns every row with its checks."""
     root = new_work_dir(spark, "validate_behaviors")
-    checked = validate_behaviors(read_table(spark, data_dir, "user_behaviors")).select(
-        "user_id", "session_id", "event_name", "timestamp", "platform", "valid", "failed")
+    checked = validate_behaviors(read_table(spark, data_dir, "user_behaviors"))
     checked.write.partitionBy("valid").parquet(f"{root}/behaviors")
     return spark.read.parquet(f"{root}/behaviors").select(
         "user_id", "session_id", "event_name", "timestamp", "platform", "valid", "failed")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.scores import performance_score
-from adpulse.functions.text import campaign_platform_key
+from adpulse.functions.text import campaign_platform_key, json_text_is_object, json_value
 from adpulse.functions.text import event_time_keys as time_keys
 from adpulse.operators import enrich, metrics, ranking, reports, running, windows
 from adpulse.operators.parsing import filter_event_types
@@ -183,9 +183,9 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- filters and per-row expressions ------------------------------------------------------
 
-def events_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events of one UTC day; the time range reaches the Parquet scan as a pushed filter."""
-    d = day(CALENDAR.report_day)
+def events_on_day(spark: SparkSession, data_dir: str, on: str = CALENDAR.report_day) -> DataFrame:
+    """Events of the UTC day ``on`` (yyyy-MM-dd); the time range reaches the Parquet scan as a pushed filter."""
+    d = day(on)
     e = _events(spark, data_dir)
     lo = F.to_timestamp(d)
     return e.where((F.col("timestamp") >= lo) & (F.col("timestamp") < lo + F.expr("INTERVAL 1 DAY"))).select(*EVENT_DETAIL)
@@ -198,15 +198,17 @@ def busiest(df: DataFrame, key: str) -> str | None:
     return row[0] if row else None
 
 
-def events_for_campaign_platform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events of the busiest campaign on ios."""
+def events_for_campaign_platform(spark: SparkSession, data_dir: str, campaign: str | None = None,
+                                 platform: str = "ios") -> DataFrame:
+    """Events of one campaign (the busiest if none is given) on one platform."""
     e = _events(spark, data_dir)
-    campaign = busiest(e, "campaign_id")
-    return e.where((F.col("campaign_id") == F.lit(campaign)) & (F.col("platform") == "ios")).select(*EVENT_DETAIL)
+    campaign = busiest(e, "campaign_id") if campaign is None else campaign
+    return e.where((F.col("campaign_id") == F.lit(campaign)) & (F.col("platform") == platform)).select(*EVENT_DETAIL)
 
 
-def conversions_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    lo = F.to_timestamp(day(CALENDAR.conversions_since))
+def conversions_since(spark: SparkSession, data_dir: str, since: str = CALENDAR.conversions_since) -> DataFrame:
+    """Number of conversions from the UTC day ``since`` (yyyy-MM-dd) on."""
+    lo = F.to_timestamp(day(since))
     return _events(spark, data_dir).where((F.col("event_type") == "conversion") & (F.col("timestamp") >= lo)).agg(
         F.count(F.lit(1)).alias("conversions"))
 
@@ -232,7 +234,7 @@ def event_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metadata_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per top-level metadata key; values as text (strings unquoted, JSON null as NULL)."""
-    m = F.from_json("metadata", "map<string,string>")
+    m = F.when(json_text_is_object("metadata", json_value("metadata")), F.from_json("metadata", "map<string,string>"))
     return _events(spark, data_dir).select("event_id", F.explode(m).alias("meta_key", "meta_value"))
 
 

@@ -13,17 +13,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adpulse.functions.rates import exact_revenue, rate_percents, revenue_sum, unit_revenue
 from adpulse.functions.scores import engagement_metrics
 from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import or_unknown, type_counts
-from adpulse.functions.text import json_text_is_object, json_value
+from adpulse.functions.text import json_text_is_object, json_value, parse_iso_timestamp
 from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_frame
 from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS
 from adpulse.operators.windows import finish_window_metrics
-from adpulse.sources.schemas import EVENT_TYPES, columns
-from adpulse.streaming.sinks import KeyedUpdateSink, read_current, run_available
+from adpulse.sources.schemas import CAMPAIGN_EVENTS, EVENT_TYPES, columns
+from adpulse.streaming.sinks import KeyedUpdateSink, read_batches, read_current, run_available
 
 AVAILABLE_NOW = {"availableNow": True}
 EVENT_WATERMARK = "5 seconds"
@@ -70,7 +71,7 @@ def typed_lenient_events(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull()).select(
         get("event_id").alias("event_id"), get("user_id").alias("user_id"), get("campaign_id").alias("campaign_id"),
         get("event_type").alias("event_type"), get("platform").alias("platform"),
-        get("timestamp").try_cast("timestamp").alias("timestamp"),
+        parse_iso_timestamp(get("timestamp")).alias("timestamp"),
         get("revenue").try_cast("double").alias("revenue"),
         get("currency").alias("currency"), get("country").alias("country"), get("device_type").alias("device_type"),
         get("app_version").alias("app_version"), get("creative_id").alias("creative_id"),
@@ -155,6 +156,31 @@ def campaign_stream_job(spark: SparkSession, messages: DataFrame, root: str, tri
 
 # --- strict ingest ---------------------------------------------------------------------------
 
+INGESTED_EVENTS = StructType(columns("topic STRING, partition INT, offset BIGINT").fields + CAMPAIGN_EVENTS.fields)
+
+
+class ValidatedFanOut:
+    """``foreachBatch`` target writing one validated micro-batch to the event table and the reject table.
+
+    The batch is validated once.  Rows are clustered by partition folder, so a folder gets few
+    files, while a folder too large for one task is split.  A replayed batch overwrites its own output.
+    """
+
+    def __init__(self, run: StreamRun):
+        self.run = run
+
+    def __call__(self, checked: DataFrame, batch_id: int) -> None:
+        checked = checked.persist()
+        try:
+            valid = checked.where(F.size("failed") == 0).drop("failed", "value").withColumn("processed_at", F.current_timestamp())
+            (valid.hint("rebalance", *[F.col(c) for c in EVENT_PARTITIONS]).write.mode("overwrite").partitionBy(*EVENT_PARTITIONS)
+             .parquet(f"{self.run.out('campaign_events')}/_batch={batch_id}"))
+            rejected = checked.where(F.size("failed") > 0).select("topic", "partition", "offset", "value", "failed")
+            rejected.write.mode("overwrite").parquet(f"{self.run.out('rejected_events')}/_batch={batch_id}")
+        finally:
+            checked.unpersist()
+
+
 INGESTED_COLUMNS = ["topic", "partition", "offset", *EVENT_FIELD_ORDER, "processed_at"]
 
 
@@ -170,14 +196,8 @@ def event_ingest_job(spark: SparkSession, messages: DataFrame, root: str, trigge
     staged = staged.withColumn("_obj", json_text_is_object(F.col("value"), F.col("_v")))
     checked = validate_event_frame(staged, "_v", "_obj").select(
         "topic", "partition", "offset", "value", *EVENT_FIELD_ORDER, "failed")
-    valid = checked.where(F.size("failed") == 0).drop("failed", "value").withColumn("processed_at", F.current_timestamp())
-    rejected = checked.where(F.size("failed") > 0).select("topic", "partition", "offset", "value", "failed")
-    # One task per partition folder and micro-batch: each folder gets one new file, not one per task.
-    valid = valid.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *EVENT_PARTITIONS)
-    for q in (_start(valid, run, "campaign_events", trigger, partitions=EVENT_PARTITIONS),
-              _start(rejected, run, "rejected_events", trigger)):
-        run_available(q)
-    return spark.read.parquet(run.out("campaign_events")).select(*INGESTED_COLUMNS)
+    run_available(_start(checked, run, "campaign_and_rejected_events", trigger, sink=ValidatedFanOut(run)))
+    return read_batches(spark, run.out("campaign_events"), INGESTED_EVENTS).select(*INGESTED_COLUMNS)
 
 
 # --- lifetime state ------------------------------------------------------------------------
@@ -284,7 +304,7 @@ def event_view_columns(parsed: str = "_v") -> dict:
     No unwrapping; missing, null or wrongly typed fields read NULL; revenue
     accepts numbers only.
     """
-    from adpulse.functions.text import json_get, json_kind, parse_iso_timestamp
+    from adpulse.functions.text import json_get, json_kind
 
     v = F.col(parsed)
 

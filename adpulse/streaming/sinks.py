@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,12 +25,20 @@ class KeyedUpdateSink:
         out.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
-    """Newest row per key across all written micro-batches (empty, with ``schema``, before the first)."""
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of the micro-batches written under ``path``, with their ``_batch``; none before the first."""
+    schema = StructType(schema.fields + [StructField("_batch", LongType())])
     try:
-        rows = spark.read.schema(StructType(schema.fields + [StructField("_batch", LongType())])).parquet(path)
-    except Exception:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Newest row per key across all written micro-batches (empty, with ``schema``, before the first)."""
+    rows = read_batches(spark, path, schema)
     cols = [f.name for f in schema.fields]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_row"))
     return newest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
