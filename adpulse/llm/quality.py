@@ -26,7 +26,7 @@ LENGTH_WORDS = 50            # mean word length says little about shorter texts
 SKETCH_SIZE = 1000
 SENT_GROUPS = 20_000         # up to this many groups (some MB) their limits are sent to every task
 #: Each signal's least width: differences below it are ordinary in any group.
-LEAST_WIDTH = {"symbol_share": 0.01, "repeat_share": 0.05, "line_share": 0.01, "word_length": 0.5}
+LEAST_WIDTH = {"symbol_share": 0.01, "line_share": 0.01, "word_length": 0.5}
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 SYMBOLS = b"#*$%&|<>"
@@ -81,7 +81,7 @@ def measured(docs: DataFrame, columns: list[str], text_col: str, lang_col: str,
 
 def _signals() -> dict:
     words = F.greatest("n_words", F.lit(1))
-    return {"symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), "repeat_share": F.col("n_repeat_words") / words,
+    return {"symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
             "line_share": F.col("n_dup_lines") / words, "word_length": F.col("word_chars") / words}
 
 
