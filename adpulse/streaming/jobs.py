@@ -21,7 +21,7 @@ from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import or_unknown, type_counts
 from adpulse.functions.text import json_text_is_object, json_value, parse_iso_timestamp
 from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_frame
-from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS
+from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS, write_partitioned
 from adpulse.operators.windows import finish_window_metrics
 from adpulse.sources.schemas import CAMPAIGN_EVENTS, EVENT_TYPES, columns
 from adpulse.streaming.sinks import KeyedUpdateSink, read_batches, read_current, run_available
@@ -173,8 +173,9 @@ class ValidatedFanOut:
         checked = checked.persist()
         try:
             valid = checked.where(F.size("failed") == 0).drop("failed", "value").withColumn("processed_at", F.current_timestamp())
-            (valid.hint("rebalance", *[F.col(c) for c in EVENT_PARTITIONS]).write.mode("overwrite").partitionBy(*EVENT_PARTITIONS)
-             .parquet(f"{self.run.out('campaign_events')}/_batch={batch_id}"))
+            # Thousands of folders: tasks move their own files, which is safe because a replay overwrites the batch.
+            write_partitioned(valid, f"{self.run.out('campaign_events')}/_batch={batch_id}", EVENT_PARTITIONS, mode="overwrite",
+                              **{"mapreduce.fileoutputcommitter.algorithm.version": "2"})
             rejected = checked.where(F.size("failed") > 0).select("topic", "partition", "offset", "value", "failed")
             rejected.write.mode("overwrite").parquet(f"{self.run.out('rejected_events')}/_batch={batch_id}")
         finally:
