@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adpulse.session import checkpointed
+
 VERSION_COLUMNS = ["_version", "_committed_at", "_operation", "_note", "_deleted"]
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -28,7 +30,7 @@ def dense_sequence(values: DataFrame, col: str, name: str = "seq") -> DataFrame:
     rows are checkpointed so every later read sees the same numbers.
     """
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
-    tagged = distinct.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    tagged = checkpointed(distinct.withColumn("_id", F.monotonically_increasing_id()))
     tagged = tagged.withColumns({
         "_part": F.shiftright("_id", _POS_BITS),
         "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),

@@ -6,7 +6,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -19,24 +19,26 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a private folder, so a cluster job never writes
-    to one machine's disk.
+    It is read from ``spark.checkpoint.dir`` or, without that setting, from the
+    folder given to ``setCheckpointDir``.  Only a local-mode session with neither
+    gets a private folder, so a cluster job never writes to one machine's disk.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    app = spark.sparkContext.applicationId
-    if app in _LOCAL_ROOTS:
-        return _LOCAL_ROOTS[app]
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="adpulse-")
-    spark.sparkContext.setCheckpointDir(root)
-    _LOCAL_ROOTS[app] = root
-    return root
+    context = spark.sparkContext
+    root = (context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or context.getCheckpointDir() or _LOCAL_ROOTS.get(context.applicationId))
+    if not root:
+        if not (context.master or "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        root = _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="adpulse-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` computed now and kept in the shared folder, so that lost executors don't repeat its work."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
