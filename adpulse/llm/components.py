@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.session import checkpointed
+
 
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(high, low))")).first())
@@ -20,7 +22,7 @@ def smallest_reachable(links: DataFrame, a: str = "a", b: str = "b") -> DataFram
     and splits for hubs.  Each round ends in a checkpoint, so lost executors do not
     restart the iteration.  NULL ends are ignored.
     """
-    links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct().checkpoint()
+    links = checkpointed(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct())
     before = None
     while (now := _state(links)) != before:
         before = now
@@ -30,5 +32,5 @@ def smallest_reachable(links: DataFrame, a: str = "a", b: str = "b") -> DataFram
                  .select(F.col("low").alias("high"), F.least("high", "least").alias("low")).distinct())
         least = stars.groupBy("high").agg(F.min("low").alias("least"))
         nearer = stars.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low")).where("high > low")
-        links = nearer.unionByName(least.withColumnRenamed("least", "low")).distinct().checkpoint()
+        links = checkpointed(nearer.unionByName(least.withColumnRenamed("least", "low")).distinct())
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

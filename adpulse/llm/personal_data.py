@@ -38,28 +38,60 @@ class Kind:
 KINDS = [
     Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "mail|contact|kontakt|correo", 0.7, True, "@"),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "ip|host|server|address|login", 0.6, True, "."),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "card|visa|mastercard|karte|carte|tarjeta", 0.7, True),
+    Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,}+", "card|visa|mastercard|karte|carte|tarjeta", 0.7, True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|tel|call|mobile|fax|whatsapp", 0.6, True, "+"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
          "iban|account|bank|konto|compte|cuenta", 0.7),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "ssn|social security|tax id", 0.4),
 ]
-_SPANS = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 256
+
+
+def _let(value: Column, body) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _before(values: Column, combine) -> Column:
+    """For each number all earlier ones combined, 0 for the first.
+
+    Spark copies an aggregate's state at every step, so no list is built up in one:
+    each place combines the totals of whole blocks and the rest of its own block.
+    """
+    def fold(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), combine)
+
+    def places(v: Column) -> Column:
+        blocks = F.sequence(F.lit(0), (F.size(v) / BLOCK).cast("int"))
+        totals = F.transform(blocks, lambda j: fold(F.slice(v, j * BLOCK + 1, F.lit(BLOCK))))
+        return _let(totals, lambda t: F.transform(v, lambda _, i: combine(
+            fold(F.slice(t, F.lit(1), (i / BLOCK).cast("int"))), fold(F.slice(v, i - i % BLOCK + 1, i % BLOCK)))))
+
+    return _let(values, places)
 
 
 def _located(text: Column, pattern: str) -> Column:
     """``start``, ``end`` (code points, end exclusive) and ``value`` of all matches, left to right."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        spans = F.when(part["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def span(part: Column, at: Column) -> Column:
+        start = at + F.length(part["gap"])
+        return F.struct(start.alias("start"), (start + F.length(part["value"])).alias("end"), part["value"].alias("value"))
+
+    def placed(found: Column) -> Column:
+        sizes = F.transform(found, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+        return F.zip_with(found, _before(sizes, lambda x, y: x + y), span)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+    # The text after the last match comes without a value.
+    return F.filter(_let(parts, placed), lambda s: s["value"].isNotNull())
+
+
+def _cut(start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` of the text, from its column ``wide``.
+
+    With four bytes a character, no part needs counting from the start of the text.
+    """
+    return F.decode(F.substring("wide", start * 4 + 1, (end - start) * 4), "UTF-32")
 
 
 def _digits(value: Column) -> Column:
@@ -108,9 +140,8 @@ def _found(text: Column, kind: Kind, order: int) -> Column:
     spans = F.filter(_located(text, kind.pattern), lambda s: _confirmed(kind.name, s["value"]))
 
     def scored(span: Column) -> Column:
-        near = F.concat_ws(" ", F.substr(text, F.greatest(span["start"] - CONTEXT_CHARS + 1, F.lit(1)),
-                                         F.least(span["start"], F.lit(CONTEXT_CHARS))),
-                           F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
+        near = F.concat_ws(" ", _cut(F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"]),
+                           _cut(span["end"], span["end"] + CONTEXT_CHARS))
         score = F.lit(kind.score) + F.when(near.rlike(rf"(?i)\b(?:{kind.words})"), 0.3).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(order).alias("order"), span["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), score.alias("score"))
@@ -125,12 +156,12 @@ def _found(text: Column, kind: Kind, order: int) -> Column:
 
 
 def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``row`` (the input row), ``text`` (NULL as empty) and ``spans`` sorted by start, then by kind as listed.
+    """``row`` (the input row), ``text`` (NULL as empty), ``wide`` (the text in UTF-32) and ``spans``.
 
-    A span has ``start``, ``end``, ``kind`` and ``score``.  Spans of different kinds may overlap.
+    Spans are sorted by start, then by kind as listed.  A span has ``start``, ``end``, ``kind`` and ``score``.  Spans of different kinds may overlap.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("wide", F.encode("text", "UTF-32"))
     per_kind = [_found(F.col("text"), kind, i) for i, kind in enumerate(KINDS)]
     return rows.withColumn("spans", F.array_sort(F.concat(*per_kind)))
 
@@ -162,27 +193,10 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Overlapping spans are replaced together, named after the first.  NULL texts stay NULL.
     """
     found = find(docs, text_col)
-
-    def join(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        wider = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["kind"].alias("kind"))
-        own = F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
-        joined = F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(wider))
-        return F.when((F.size(merged) > 0) & (span["start"] < F.try_element_at(merged, F.lit(-1))["end"]), joined).otherwise(F.concat(merged, F.array(own)))
-
-    merged = F.aggregate("spans", F.array().cast("array<struct<start:int,end:int,kind:string>>"), join)
-    # Four bytes a character: any part is cut out without counting characters from the start again.
-    wide = F.encode("text", "UTF-32")
-
-    def cut(start: Column, end: Column) -> Column:
-        return F.decode(F.substring(wide, start * 4 + 1, (end - start) * 4), "UTF-32")
-
-    def replaced(span: Column, i: Column) -> Column:
-        before = F.when(i == 0, 0).otherwise(F.get("merged", i - 1)["end"])
-        return F.concat(cut(before, span["start"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-
-    tail = cut(F.element_at("merged", -1)["end"], F.length("text"))
-    clean = F.when(F.size("merged") == 0, F.col(f"row.`{text_col}`")).otherwise(
-        F.concat(F.array_join(F.transform("merged", replaced), ""), tail))
-    return found.withColumn("merged", merged).select(
-        *[clean.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    before = _before(F.transform("spans", lambda s: s["end"]), lambda x, y: F.greatest(x, y))
+    first = F.filter(F.zip_with("spans", before, lambda s, end: F.struct(end.alias("after"), s["start"].alias("start"), s["kind"].alias("kind"))),
+                     lambda s: s["start"] >= s["after"])
+    parts = F.transform(first, lambda s: F.concat(_cut(s["after"], s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+    tail = _cut(F.array_max(F.transform("spans", lambda s: s["end"])), F.length("text"))
+    clean = F.when(F.size("spans") == 0, F.col(f"row.`{text_col}`")).otherwise(F.concat(F.array_join(parts, ""), tail))
+    return found.select(*[clean.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

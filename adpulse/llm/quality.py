@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.session import checkpointed
+
 MIN_WORDS = 10               # shorter texts fail
 MAX_REPEATED_PERCENT = 20    # as do texts with a larger share of repeated words
 FENCE = 3.0                  # distance from the middle half, in widths of that half
@@ -88,8 +90,8 @@ def _signals() -> dict:
 def thresholds(rows: DataFrame) -> DataFrame:
     """``lower`` and ``upper`` limits of every signal per ``lang`` and ``source``, from all measured rows."""
     signals = _signals()
-    sketches = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("documents"), *[
-        F.call_function("kll_sketch_agg_double", c.cast("double"), F.lit(SKETCH_SIZE)).alias(n) for n, c in signals.items()]).checkpoint()
+    sketches = checkpointed(rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("documents"), *[
+        F.call_function("kll_sketch_agg_double", c.cast("double"), F.lit(SKETCH_SIZE)).alias(n) for n, c in signals.items()]))
     by_lang = sketches.groupBy("lang").agg(*[F.expr(f"kll_merge_agg_double({n}, {SKETCH_SIZE})").alias(f"lang_{n}") for n in signals])
     both = sketches.join(by_lang.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang")))
     few = F.col("documents") < FEW_DOCUMENTS
@@ -129,8 +131,8 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A NULL text has no words and fails.  NULL languages and sources form groups of
     their own.  Repeated rows are judged alike; an empty table gives no rows.
     """
-    rows = measured(docs, [id_col], text_col, lang_col, source_col).checkpoint()
-    return judged(rows, thresholds(rows).checkpoint()).select(f"row.`{id_col}`", *MEASURES, "base_failed", "kept")
+    rows = checkpointed(measured(docs, [id_col], text_col, lang_col, source_col))
+    return judged(rows, checkpointed(thresholds(rows))).select(f"row.`{id_col}`", *MEASURES, "base_failed", "kept")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -139,5 +141,5 @@ def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     The texts are measured once for the thresholds and once for the verdict, which
     costs less than storing them in between.
     """
-    limits = thresholds(measured(docs, [lang_col], text_col, lang_col, source_col)).checkpoint()
+    limits = checkpointed(thresholds(measured(docs, [lang_col], text_col, lang_col, source_col)))
     return judged(measured(docs, docs.columns, text_col, lang_col, source_col), limits).where("kept").select("row.*")

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.session import checkpointed
+
 ANCHOR_WORDS = 10
 SLICE_BYTES = 4_000_000     # text processed at once
 _BASE = 0x9E3779B97F4A7C13  # odd, so it has an inverse modulo 2**64
@@ -116,8 +118,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     seeds = texts.mapInArrow(find_runs, T.StructType([id_field, print_field, *longs]))
     shared = (seeds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
               .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("equal")))
-    found = seeds.drop("whole").join(shared, "anchor").select(
-        "id", "print", F.col("start").cast("int"), F.col("windows").cast("int"), "equal").checkpoint()
+    found = checkpointed(seeds.drop("whole").join(shared, "anchor").select(
+        "id", "print", F.col("start").cast("int"), F.col("windows").cast("int"), "equal"))
 
     def with_places(places: DataFrame, how: str) -> DataFrame:
         """Texts joined with ``places``, the starts and numbers of windows found in each."""

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.session import checkpointed
+
 ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
@@ -129,7 +131,7 @@ def secrets_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             others = [[dict(zip(("start", "end", "chance"), s)) for s in o] for _, o in found]
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(known, span), pa.array(others, other)], names=["id", "known", "others"])
 
-    scanned = picked.mapInArrow(per_batch, schema).checkpoint()
+    scanned = checkpointed(picked.mapInArrow(per_batch, schema))
     strings = scanned.select(F.explode("others").alias("s")).select(_length_class(F.col("s.end") - F.col("s.start")).alias("class"), "s.chance")
     allowed = limits(strings)
 

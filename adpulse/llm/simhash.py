@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.llm.components import smallest_reachable
+from adpulse.session import checkpointed
 
 HASH_SEED = 42
 BLOCK_ROWS = 4096     # larger buckets are cut into blocks that are compared pair by pair
@@ -193,7 +194,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
     make no links; their ``component_id`` is NULL if no document with an id shares it.
     Rows that repeat an id count as one document.
     """
-    marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
+    marked = checkpointed(fingerprints(docs, shingle_words, id_col, text_col))
     distinct = marked.groupBy("print").agg(F.min("id").alias("id")).where(F.col("id").isNotNull())
     reached = smallest_reachable(links(distinct, radius))
     by_print = distinct.join(reached, distinct["id"] == reached["node"], "left").select(

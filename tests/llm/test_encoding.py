@@ -5,6 +5,7 @@ import hashlib
 from tokenizers import Tokenizer
 
 from adpulse.llm import pair_bpe
+from adpulse.llm.byte_bpe import ByteEncoder
 from tests.llm import texts
 
 # Made-up strings that stress case, accents, marks, repeats and control strings.
@@ -35,3 +36,11 @@ def test_ids_and_text_equal_the_library(spark, docs, rows, vocabulary):
 def test_empty_table(spark, vocabulary):
     path = vocabulary("word_bpe_49k.json")
     assert pair_bpe.decode(pair_bpe.encode(texts.empty(spark), path), path).count() == 0
+
+
+def test_very_long_white_space_is_encoded_whole(vocabulary):
+    path = vocabulary("byte_bpe_50k.json")
+    encoder, library = ByteEncoder(path), Tokenizer.from_file(path)
+    run = " " * 600_000
+    for text in (run, f"a{run}word\n{run}\nx", f"x{run}<|endoftext|>{run}\x1c b"):  # made up
+        assert encoder.ids(text) == library.encode(text, add_special_tokens=False).ids
