@@ -14,6 +14,7 @@ bucket of one key.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -110,89 +111,45 @@ def running_user_metrics(behaviors: DataFrame, bucket_seconds: int = 60) -> Data
         "start_time", "end_time")
 
 
-def idle_reset_campaign_totals(events: DataFrame, idle: str = "1 hour", bucket_seconds: int = 60) -> DataFrame:
-    """Running campaign totals that restart when a campaign is idle for more than ``idle``.
+def activity_runs(buckets: DataFrame, keys: list[str], gap: str, bucket_seconds: int) -> DataFrame:
+    """Add ``run_start`` to per-bucket totals: the first time of the activity run the bucket belongs to.
 
-    Rows are ordered by timestamp then event_id per campaign; rows without a
-    time or campaign are left out.  A run's totals are the running totals since
-    the campaign's start minus those before the run's first row, all computed
-    with the two-level scan, so a hot campaign never lands in one task.
+    ``buckets`` has one row per key and ``_bucket`` with its ``first_time`` and
+    ``last_time``.  A run ends when the next row is more than ``gap`` later (a
+    gap of exactly ``gap`` stays in the run).  Buckets are no longer than the
+    gap, so a run never starts in the middle of one, and only these small rows
+    are put in order.
     """
-    idle_us = F.expr(f"INTERVAL {idle}")
-    df = events.where(F.col("timestamp").isNotNull() & F.col("campaign_id").isNotNull()).select(
-        "campaign_id", "event_id", "timestamp", "revenue", time_bucket("timestamp", bucket_seconds).alias("_bucket"))
-    keys = ["campaign_id"]
-    order = [F.col("timestamp").asc(), F.col("event_id").asc_nulls_first()]
-    rev = F.coalesce(exact_revenue(), F.lit(0).cast("decimal(38,12)"))
-
-    # Previous row's time: inside the bucket by lag, else the last time of an earlier bucket.
-    w_row = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    bucket_last = df.groupBy(*keys, "_bucket").agg(F.max("timestamp").alias("_blast"))
-    prev_last = bucket_last.select(
-        *keys, "_bucket", F.lag("_blast").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_prev_bucket_last"))
-    staged = (
-        df.withColumn("_prev_in_bucket", F.lag("timestamp").over(w_row))
-        .join(prev_last, [*keys, "_bucket"], "left")
-        .withColumn("_prev", F.coalesce("_prev_in_bucket", "_prev_bucket_last"))
-        .withColumn("_start", F.col("_prev").isNull() | (F.col("timestamp") > F.col("_prev") + idle_us))
-        .withColumn("_rev", rev)
-    )
-    # Running row count and revenue since the campaign's first row (ties included).
-    totals = two_level_running(staged, keys, order, sums={"_cum_n": F.lit(1).cast("bigint"), "_cum_rev": F.col("_rev")})
-    # Totals before a run's first row = its running totals minus its own tie group.
-    tie = Window.partitionBy(*keys, "_bucket", "timestamp", "event_id")
-    totals = totals.withColumns({
-        "_base_n": F.when(F.col("_start"), F.col("_cum_n") - F.count(F.lit(1)).over(tie)),
-        "_base_rev": F.when(F.col("_start"), F.col("_cum_rev") - F.sum("_rev").over(tie)),
-    })
-    base = F.when(F.col("_start"), F.struct(F.col("timestamp").alias("ts"), F.col("_base_n").alias("n"),
-                                            F.col("_base_rev").alias("rev")))
-    w_row2 = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    totals = totals.withColumn("_run_in_bucket", F.last(base, ignorenulls=True).over(w_row2))
-    per_bucket = totals.groupBy(*keys, "_bucket").agg(
-        F.max_by(base, F.when(F.col("_start"), F.col("timestamp"))).alias("_bucket_run"))
-    carry = per_bucket.select(
-        *keys, "_bucket",
-        F.last("_bucket_run", ignorenulls=True).over(
-            Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    out = totals.join(carry, [*keys, "_bucket"], "left").withColumn("_run", F.coalesce("_run_in_bucket", "_carry"))
-    return out.select(
-        "campaign_id", "event_id", "timestamp",
-        F.col("_run.ts").alias("run_start"),
-        (F.col("_cum_n") - F.col("_run.n")).alias("run_events"),
-        (F.col("_cum_rev") - F.col("_run.rev")).cast("double").alias("run_revenue"),
-    )
+    if pd.Timedelta(gap).total_seconds() < bucket_seconds:
+        raise ValueError(f"buckets of {bucket_seconds} seconds are longer than the gap of {gap}")
+    ordered = Window.partitionBy(*keys).orderBy("_bucket")
+    previous = F.lag("last_time").over(ordered)
+    starts = previous.isNull() | (F.col("first_time") > previous + F.expr(f"INTERVAL {gap}"))
+    return buckets.withColumn("_start", F.when(starts, F.col("first_time"))).withColumn(
+        "run_start", F.max("_start").over(ordered)).drop("_start")
 
 
-def with_run_start(df: DataFrame, keys: list[str], gap: str, ts: str = "timestamp", tie: str | None = None,
-                   bucket_seconds: int = 60) -> DataFrame:
-    """Add ``run_start``: the first time of the activity run each row belongs to.
+def idle_reset_campaign_totals(events: DataFrame, idle: str = "1 hour", bucket_seconds: int = 60) -> DataFrame:
+    """Running campaign totals that restart when a campaign is idle for more than ``idle``.
 
-    A run of a key ends when the next row is more than ``gap`` later (a gap of
-    exactly ``gap`` stays in the run).  Rows need a non-null key and time.  The
-    previous time comes from the row's own (key, bucket) scan or from the last
-    time of an earlier bucket, and the latest run start is carried across
-    buckets the same way, so a hot key is never scanned in one task.
+    Rows are ordered by timestamp then event_id per campaign; rows without a
+    time or campaign are left out.  Each row adds the totals of its run's earlier
+    buckets to those inside its own bucket, so a hot campaign never lands in one task.
     """
-    gap_expr = F.expr(f"INTERVAL {gap}")
-    order = [F.col(ts).asc()] + ([F.col(tie).asc_nulls_first()] if tie else [])
-    rows = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
-    w_row = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    bucket_last = rows.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_blast"))
-    prev_last = bucket_last.select(
-        *keys, "_bucket", F.lag("_blast").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_prev_bucket_last"))
-    flagged = (
-        rows.withColumn("_prev_in_bucket", F.lag(ts).over(w_row))
-        .join(prev_last, [*keys, "_bucket"], "left")
-        .withColumn("_prev", F.coalesce("_prev_in_bucket", "_prev_bucket_last"))
-        .withColumn("_start_ts", F.when(F.col("_prev").isNull() | (F.col(ts) > F.col("_prev") + gap_expr), F.col(ts)))
-        .withColumn("_in_bucket_start", F.max("_start_ts").over(w_row))
-    )
-    starts = flagged.groupBy(*keys, "_bucket").agg(F.max("_start_ts").alias("_bucket_start"))
-    carry = starts.select(
-        *keys, "_bucket",
-        F.max("_bucket_start").over(
-            Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    out = flagged.join(carry, [*keys, "_bucket"], "left").withColumn(
-        "run_start", F.coalesce("_in_bucket_start", "_carry"))
-    return out.drop("_bucket", "_prev_in_bucket", "_prev_bucket_last", "_prev", "_start_ts", "_in_bucket_start", "_carry")
+    df = events.where(F.col("timestamp").isNotNull() & F.col("campaign_id").isNotNull()).select(
+        "campaign_id", "event_id", "timestamp", F.coalesce(exact_revenue(), F.lit(0).cast("decimal(38,12)")).alias("_revenue"),
+        time_bucket("timestamp", bucket_seconds).alias("_bucket"))
+    keys = ["campaign_id", "_bucket"]
+    buckets = df.groupBy(*keys).agg(
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
+        F.count(F.lit(1)).alias("_n"), F.sum("_revenue").alias("_sum"))
+    earlier = Window.partitionBy("campaign_id", "run_start").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = activity_runs(buckets, ["campaign_id"], idle, bucket_seconds).select(
+        *keys, "run_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"))
+    so_far = Window.partitionBy(*keys).orderBy(F.col("timestamp"), F.col("event_id").asc_nulls_first())
+    within = df.withColumns({"_n": F.count(F.lit(1)).over(so_far), "_sum": F.sum("_revenue").over(so_far)})
+    return within.join(before, keys).select(
+        "campaign_id", "event_id", "timestamp", "run_start",
+        (F.col("_n") + F.col("_n_before")).alias("run_events"),
+        (F.col("_sum") + F.col("_sum_before")).cast("double").alias("run_revenue"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.rates import exact_revenue, rate_percents, revenue_mean, revenue_sum, round2, unit_revenue
 from adpulse.functions.text import campaign_platform_key
-from adpulse.operators.metrics import UNKNOWN, or_unknown, type_counts
+from adpulse.operators.metrics import COUNT_COLUMNS, UNKNOWN, or_unknown, type_counts
+from adpulse.operators.running import activity_runs, time_bucket
 from adpulse.sources.schemas import EVENT_TYPES
 
 
@@ -145,9 +146,9 @@ def session_metrics(events: DataFrame, gap: str = "30 minutes", key: str = "user
 
     A session spans its first event to its last event plus the gap; events
     exactly one gap apart share a session.  On a stream this is Spark's
-    ``session_window``; in batch the sessions come from a bucketed scan
-    (:func:`adpulse.operators.running.with_run_start`), so a key holding a
-    large share of all rows is not sorted in a single task.
+    ``session_window``; in batch the rows are first summed up per key and minute,
+    and only those totals are put in order, so a key holding a large share of all
+    rows is not sorted in a single task.  The gap is at least a minute.
     """
     base = events.where(F.col(key).isNotNull() & F.col("timestamp").isNotNull())
     measures = [F.count(F.lit(1)).alias("event_count"), *type_counts(EVENT_TYPES),
@@ -157,12 +158,11 @@ def session_metrics(events: DataFrame, gap: str = "30 minutes", key: str = "user
             key, *_window_bounds(), "event_count", "impressions", "clicks", "conversions", "installs", "purchases",
             "revenue_raw")
     else:
-        from adpulse.operators.running import with_run_start
-
-        runs = with_run_start(base.select(key, "timestamp", "event_type", "revenue"), [key], gap)
-        out = runs.groupBy(key, F.col("run_start").alias("window_start")).agg(
-            F.max("timestamp").alias("_last"), *measures,
-        ).withColumn("window_end", F.col("_last") + F.expr(f"INTERVAL {gap}"))
+        minutes = base.groupBy(key, time_bucket("timestamp", 60).alias("_bucket")).agg(
+            F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"), *measures)
+        out = activity_runs(minutes, [key], gap, 60).groupBy(key, F.col("run_start").alias("window_start")).agg(
+            (F.max("last_time") + F.expr(f"INTERVAL {gap}")).alias("window_end"),
+            *[F.sum(c).alias(c) for c in ("event_count", *COUNT_COLUMNS.values(), "revenue_raw")])
     out = finish_window_metrics(out)
     return out.select(key, "window_start", "window_end", "event_count", "impressions", "clicks",
                       "conversions", "installs", "purchases", "revenue", "ctr_percent", "cvr_percent", "cpm")

@@ -44,3 +44,11 @@ def test_day_layout_prunes_partitions(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert df.count() == read_table(spark, sf001, "campaign_events").where(
         F.to_date("timestamp") == F.lit("2026-03-10").cast("date")).count()
+
+
+@pytest.mark.parametrize("name, scans, exchanges", [
+    ("idle_reset_campaign_totals", 2, 7), ("session_metrics", 1, 2), ("segment_kpis", 2, 4), ("campaign_type_kpis", 2, 4)])
+def test_events_are_summed_up_before_they_move(spark, sf001, name, scans, exchanges):
+    plan = plan_of(getattr(reports, name)(spark, sf001))
+    assert plan.count("FileScan") <= scans
+    assert plan.count("Exchange ") <= exchanges
