@@ -90,10 +90,6 @@ def revenue_sum(x="revenue") -> Column:
     return F.sum(exact_revenue(x)).cast("double")
 
 
-def revenue_mean(x="revenue") -> Column:
-    return F.avg(exact_revenue(x)).cast("double")
-
-
 def decimal_ratio(numerator, denominator, places: int = 4) -> Column:
     """Exact count ratio rounded half-up to ``places`` decimals, 0 on a zero denominator."""
     n = _c(numerator).cast("decimal(20,0)")

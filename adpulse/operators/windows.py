@@ -1,8 +1,8 @@
 """Event-time window metrics.
 
-Every function here works on a batch DataFrame and on a streaming one: they
-only use ``window``/``session_window`` grouping and aggregates that Structured
-Streaming supports (distinct users use ``size(collect_set)`` on streams).
+Plain window metrics work on a batch DataFrame and on a streaming one.  Reports that
+count distinct users come in two steps, totals and report: a batch runs both at once, a
+streaming job stores the totals of each micro-batch and reports over all of them.
 """
 
 from __future__ import annotations
@@ -10,18 +10,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.rates import exact_revenue, rate_percents, revenue_mean, revenue_sum, round2, unit_revenue
-from adpulse.functions.text import campaign_platform_key
-from adpulse.operators.metrics import COUNT_COLUMNS, UNKNOWN, or_unknown, type_counts
+from adpulse.functions.rates import exact_revenue, rate_fractions, rate_percents, round2, unit_revenue
+from adpulse.functions.text import campaign_platform_key, hour_label
+from adpulse.operators.metrics import COUNT_COLUMNS, or_unknown, type_counts
 from adpulse.operators.running import activity_runs, time_bucket
 from adpulse.sources.schemas import EVENT_TYPES
 
+SKETCH_BITS = 13  # 2^13 registers: about 1.2 % standard error
 
-def distinct_users(streaming: bool, col: str = "user_id") -> Column:
-    """Exact distinct count; on a stream as the size of the collected set (streams reject count_distinct)."""
-    if streaming:
-        return F.size(F.collect_set(col))
-    return F.count_distinct(col)
+
+def user_totals(events: DataFrame, **keys: Column) -> DataFrame:
+    """Totals per group and user, from which :func:`merge_user_totals` counts distinct users.
+
+    A streaming job stores these rows for each micro-batch, so late rows always count
+    and no group's users are gathered in one place.
+    """
+    return events.groupBy(*[c.alias(k) for k, c in keys.items()], "user_id").agg(
+        F.count(F.lit(1)).alias("event_count"), *type_counts(),
+        F.sum(exact_revenue()).alias("revenue_raw"), F.count(exact_revenue()).alias("revenue_rows"))
+
+
+def merge_user_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """One row per group: summed totals, ``total_revenue`` (NULL without revenue) and ``unique_users``."""
+    return totals.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("event_count", "impressions", "clicks", "conversions", "revenue_rows")],
+        F.sum("revenue_raw").cast("double").alias("total_revenue"), F.count_distinct("user_id").alias("unique_users"))
 
 
 def _window_bounds(w: str = "window") -> list[Column]:
@@ -83,62 +96,78 @@ def sliding_metrics(events: DataFrame, window: str = "10 minutes", slide: str =
     return window_metrics(events, window, slide, with_event_count=True)
 
 
-def conversion_windows(events: DataFrame, window: str = "5 minutes",
-                       types=("conversion", "purchase")) -> DataFrame:
-    """Conversions and purchases per campaign-platform key and window."""
-    streaming = events.isStreaming
-    return (
-        events.where(F.col("event_type").isin(*types) & F.col("timestamp").isNotNull())
-        .groupBy(campaign_platform_key().alias("campaign_platform"), F.window("timestamp", window).alias("window"))
-        .agg(
-            F.count(F.lit(1)).alias("conversion_count"),
-            F.coalesce(revenue_sum(), F.lit(0.0)).alias("total_revenue"),
-            distinct_users(streaming).alias("unique_users"),
-        )
-        .select("campaign_platform", *_window_bounds(), "conversion_count", "total_revenue",
-                F.col("unique_users").cast("bigint").alias("unique_users"))
-    )
+def conversion_totals(events: DataFrame, window: str = "5 minutes", types=("conversion", "purchase")) -> DataFrame:
+    return user_totals(events.where(F.col("event_type").isin(*types) & F.col("timestamp").isNotNull()),
+                       campaign_platform=campaign_platform_key(), window=F.window("timestamp", window))
 
 
-def realtime_metrics(events: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Per campaign, platform, event type and window: rows, distinct users, revenue sum and mean."""
-    streaming = events.isStreaming
-    return (
-        events.where(F.col("timestamp").isNotNull())
-        .groupBy("campaign_id", "platform", "event_type", F.window("timestamp", window).alias("window"))
-        .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            distinct_users(streaming).alias("unique_users"),
-            revenue_sum().alias("total_revenue"),
-            revenue_mean().alias("avg_revenue"),
-        )
-        .select("campaign_id", "platform", "event_type", *_window_bounds(), "event_count",
-                F.col("unique_users").cast("bigint").alias("unique_users"), "total_revenue", "avg_revenue")
-    )
+def conversion_report(totals: DataFrame) -> DataFrame:
+    return merge_user_totals(totals, "campaign_platform", "window").select(
+        "campaign_platform", *_window_bounds(), F.col("event_count").alias("conversion_count"),
+        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"), "unique_users")
 
 
-def late_tolerant_windows(events: DataFrame, as_of: Column, window: str = "1 hour") -> DataFrame:
-    """Hourly campaign totals; is_late marks windows whose last millisecond is before as_of.
+def conversion_windows(events: DataFrame) -> DataFrame:
+    """Conversions and purchases per campaign-platform key and 5-minute window."""
+    return conversion_report(conversion_totals(events))
 
-    On a stream, apply ``withWatermark("timestamp", "310 seconds")`` first: a
-    10-second bound plus 5 minutes of allowed lateness.
-    """
-    streaming = events.isStreaming
-    return (
-        events.where(F.col("timestamp").isNotNull())
-        .groupBy("campaign_id", F.window("timestamp", window).alias("window"))
-        .agg(
-            F.count(F.lit(1)).alias("total_events"),
-            *type_counts(),
-            F.coalesce(revenue_sum(), F.lit(0.0)).alias("total_revenue"),
-            distinct_users(streaming).alias("unique_users"),
-        )
-        .select(
-            "campaign_id", *_window_bounds(), "total_events", "impressions", "clicks", "conversions",
-            "total_revenue", F.col("unique_users").cast("bigint").alias("unique_users"),
-            ((F.col("window.end") - F.expr("INTERVAL 1 MILLISECOND")) < as_of).alias("is_late"),
-        )
-    )
+
+def realtime_totals(events: DataFrame, window: str = "1 minute") -> DataFrame:
+    return user_totals(events.where(F.col("timestamp").isNotNull()), campaign_id=F.col("campaign_id"),
+                       platform=F.col("platform"), event_type=F.col("event_type"), window=F.window("timestamp", window))
+
+
+def realtime_report(totals: DataFrame) -> DataFrame:
+    return merge_user_totals(totals, "campaign_id", "platform", "event_type", "window").select(
+        "campaign_id", "platform", "event_type", *_window_bounds(), "event_count", "unique_users", "total_revenue",
+        F.when(F.col("revenue_rows") > 0, F.col("total_revenue") / F.col("revenue_rows")).alias("avg_revenue"))
+
+
+def realtime_metrics(events: DataFrame) -> DataFrame:
+    """Per campaign, platform, event type and minute: rows, distinct users, revenue sum and mean."""
+    return realtime_report(realtime_totals(events))
+
+
+def hourly_kpi_totals(events: DataFrame) -> DataFrame:
+    return user_totals(events, campaign_id=F.col("campaign_id"), platform=F.col("platform"), hour=hour_label())
+
+
+def hourly_kpi_report(totals: DataFrame) -> DataFrame:
+    """KPI totals and fraction rates per campaign, platform and UTC hour label."""
+    return merge_user_totals(totals, "campaign_id", "platform", "hour").select(
+        "campaign_id", "platform", "hour", F.col("event_count").alias("total_events"), "unique_users", "impressions", "clicks",
+        "conversions", "total_revenue").withColumns(rate_fractions())
+
+
+def hourly_window_totals(events: DataFrame, window: str = "1 hour") -> DataFrame:
+    return user_totals(events.where(F.col("timestamp").isNotNull()),
+                       campaign_id=F.col("campaign_id"), window=F.window("timestamp", window))
+
+
+def late_tolerant_report(totals: DataFrame, as_of: Column) -> DataFrame:
+    return merge_user_totals(totals, "campaign_id", "window").select(
+        "campaign_id", *_window_bounds(), F.col("event_count").alias("total_events"), "impressions", "clicks", "conversions",
+        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"), "unique_users",
+        ((F.col("window.end") - F.expr("INTERVAL 1 MILLISECOND")) < as_of).alias("is_late"))
+
+
+def late_tolerant_windows(events: DataFrame, as_of: Column) -> DataFrame:
+    """Hourly campaign totals; is_late marks windows whose last millisecond is before as_of."""
+    return late_tolerant_report(hourly_window_totals(events), as_of)
+
+
+def approximate_user_totals(events: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Rows and a fixed-size sketch of the users per campaign and window (ids are hashed, as sketches skip empty text)."""
+    users = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return events.where(F.col("timestamp").isNotNull()).groupBy("campaign_id", F.window("timestamp", window).alias("window")).agg(
+        F.count(F.lit(1)).alias("events"), F.hll_sketch_agg(users, F.lit(SKETCH_BITS)).alias("users"))
+
+
+def approximate_user_report(totals: DataFrame) -> DataFrame:
+    """Rows and about how many distinct users per campaign and window."""
+    return totals.groupBy("campaign_id", "window").agg(
+        F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
+    ).select("campaign_id", *_window_bounds(), "events", "approx_users")
 
 
 def session_metrics(events: DataFrame, gap: str = "30 minutes", key: str = "user_id") -> DataFrame:
@@ -218,10 +247,3 @@ def events_near_range(events: DataFrame, as_of: Column, days: int = 7, slack: st
     """
     lo = as_of - F.expr(f"INTERVAL {int(days)} DAYS")
     return events.where((F.col("timestamp") >= lo) & (F.col("timestamp") < as_of + F.expr(f"INTERVAL {slack}")))
-
-
-__all__ = [
-    "UNKNOWN", "window_metrics", "sliding_metrics", "conversion_windows", "realtime_metrics",
-    "late_tolerant_windows", "session_metrics", "partial_window_metrics", "merge_partial_metrics",
-    "window_start_filter", "events_near_range",
-]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from adpulse.operators import dead_letters, enrich, metrics, reports, sync, tables, versioning
+from adpulse.operators import dead_letters, enrich, metrics, reports, sync, tables, versioning, windows
 from adpulse.operators.parsing import validate_behaviors, validate_profiles
 from adpulse.plans.messages import middle_version, profile_history
 from adpulse.plans.params import CALENDAR, day, ts
@@ -475,9 +475,14 @@ def dead_letter_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
                                        CALENDAR.monitor_seconds)
 
 
+def _totals_stream(spark: SparkSession, data_dir: str, totals, report, name: str) -> DataFrame:
+    return streams.totals_stream_job(spark, stream_table(spark, data_dir, "campaign_events"), new_work_dir(spark, name),
+                                     totals, report, name)
+
+
 def approx_window_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "approx_window_users")
-    return streams.approx_window_users_job(spark, stream_table(spark, data_dir, "campaign_events"), root)
+    """About how many distinct users each campaign reached per hour, from fixed-size sketches; late rows count."""
+    return _totals_stream(spark, data_dir, windows.approximate_user_totals, windows.approximate_user_report, "approx_window_users")
 
 
 def event_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,15 +491,14 @@ def event_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows a 5-second watermark would drop when the event table is replayed in arrival order."""
-    return replay_drops(_events(spark, data_dir), delay_seconds=5, batch_seconds=1)
+    """Events that 5-minute windows with a 5-second watermark miss when the event table is replayed day by day."""
+    return replay_drops(spark, _events(spark, data_dir), new_work_dir(spark, "watermark_drops"))
 
 
 def late_tolerant_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly campaign totals over the event stream with a 310-second watermark."""
-    root = new_work_dir(spark, "late_tolerant_windows")
-    return streams.late_tolerant_windows_job(spark, stream_table(spark, data_dir, "campaign_events"), root,
-                                             ts(CALENDAR.as_of))
+    """Hourly campaign totals over the event stream; rows count however late they are."""
+    return _totals_stream(spark, data_dir, windows.hourly_window_totals,
+                          lambda totals: windows.late_tolerant_report(totals, ts(CALENDAR.as_of)), "late_tolerant_windows")
 
 
 def stream_profile_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,8 +532,7 @@ def daily_revenue_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly KPIs kept current over the event stream; late rows always count."""
-    root = new_work_dir(spark, "hourly_metrics_stream")
-    return streams.hourly_metrics_stream_job(spark, stream_table(spark, data_dir, "campaign_events"), root)
+    return _totals_stream(spark, data_dir, windows.hourly_kpi_totals, windows.hourly_kpi_report, "hourly_metrics_stream")
 
 
 def _window_stream(spark: SparkSession, data_dir: str, report, keys: list[str], name: str) -> DataFrame:
@@ -540,24 +543,19 @@ def _window_stream(spark: SparkSession, data_dir: str, report, keys: list[str],
 
 def window_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-minute campaign window metrics over the event stream."""
-    from adpulse.operators.windows import window_metrics as report
-    return _window_stream(spark, data_dir, report, ["campaign_id", "window_start"], "window_metrics_stream")
+    return _window_stream(spark, data_dir, windows.window_metrics, ["campaign_id", "window_start"], "window_metrics_stream")
 
 
 def conversion_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion windows per campaign-platform key over the event stream."""
-    from adpulse.operators.windows import conversion_windows as report
-    return _window_stream(spark, data_dir, report, ["campaign_platform", "window_start"], "conversion_windows_stream")
+    return _totals_stream(spark, data_dir, windows.conversion_totals, windows.conversion_report, "conversion_windows_stream")
 
 
 def realtime_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-minute per campaign, platform and type metrics over the event stream."""
-    from adpulse.operators.windows import realtime_metrics as report
-    return _window_stream(spark, data_dir, report, ["campaign_id", "platform", "event_type", "window_start"],
-                          "realtime_metrics_stream")
+    return _totals_stream(spark, data_dir, windows.realtime_totals, windows.realtime_report, "realtime_metrics_stream")
 
 
 def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-minute windows sliding by 5 minutes over the event stream."""
-    from adpulse.operators.windows import sliding_metrics as report
-    return _window_stream(spark, data_dir, report, ["campaign_id", "window_start"], "sliding_metrics_stream")
+    return _window_stream(spark, data_dir, windows.sliding_metrics, ["campaign_id", "window_start"], "sliding_metrics_stream")

@@ -109,10 +109,6 @@ def realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.realtime_metrics(_events(spark, data_dir))
 
 
-def late_tolerant_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.late_tolerant_windows(_events(spark, data_dir), ts(CALENDAR.as_of))
-
-
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.session_metrics(_events(spark, data_dir))
 

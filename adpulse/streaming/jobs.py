@@ -268,30 +268,19 @@ def dead_letter_monitor(spark: SparkSession, dead_letters: DataFrame, root: str,
     return read_current(spark, run.out("dead_letter_categories"), ["category"], CATEGORY_SCHEMA)
 
 
-# --- approximate distinct users ------------------------------------------------------------
+# --- reports over stored totals --------------------------------------------------------------
 
-APPROX_USERS_SCHEMA = columns(
-    "campaign_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, events BIGINT, approx_users BIGINT")
+def totals_stream_job(spark: SparkSession, events: DataFrame, root: str, totals, report, name: str,
+                      trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    """Store ``totals(micro-batch)`` of an event stream and return ``report`` over all that is stored.
 
-
-def approx_window_users_stream(events: DataFrame, window: str = "1 hour", rsd: float = 0.02,
-                               watermark: str | None = "1 hour") -> DataFrame:
-    """HyperLogLog++ distinct users per campaign and window; state per window is a fixed-size sketch."""
-    src = events.where(F.col("timestamp").isNotNull())
-    if watermark:
-        src = src.withWatermark("timestamp", watermark)
-    return src.groupBy("campaign_id", F.window("timestamp", window).alias("window")).agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("approx_users")
-    ).select("campaign_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-             "events", "approx_users")
-
-
-def approx_window_users_job(spark: SparkSession, events: DataFrame, root: str, trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    For reports that must count every late row or distinct users exactly: nothing is
+    kept in streaming state, so no watermark is needed and no group's users are gathered
+    in one state row.
+    """
     run = StreamRun(root)
-    q = _start(approx_window_users_stream(events), run, "approx_window_users", trigger, mode="update",
-               sink=KeyedUpdateSink(run.out("approx_window_users")))
-    run_available(q)
-    return read_current(spark, run.out("approx_window_users"), ["campaign_id", "window_start"], APPROX_USERS_SCHEMA)
+    run_available(_start(events, run, name, trigger, sink=KeyedUpdateSink(run.out(name), totals)))
+    return report(read_batches(spark, run.out(name), totals(events).schema))
 
 
 # --- typed view over the topic -------------------------------------------------------------
@@ -343,28 +332,6 @@ def event_stream_view_job(spark: SparkSession, messages: DataFrame, root: str, t
     return spark.read.parquet(run.out("event_view"))
 
 
-# --- late-tolerant hourly windows --------------------------------------------------------------
-
-LATE_WINDOW_SCHEMA = columns(
-    "campaign_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, total_events BIGINT, impressions BIGINT, "
-    "clicks BIGINT, conversions BIGINT, total_revenue DOUBLE, unique_users BIGINT, is_late BOOLEAN")
-
-# A 10-second out-of-order bound plus 5 minutes of allowed lateness.
-LATE_TOLERANT_WATERMARK = "310 seconds"
-
-
-def late_tolerant_windows_job(spark: SparkSession, events: DataFrame, root: str, as_of, trigger: dict = AVAILABLE_NOW) -> DataFrame:
-    """Hourly campaign totals revised per micro-batch; rows later than 310 s behind the stream may be lost."""
-    from adpulse.operators.windows import late_tolerant_windows
-
-    run = StreamRun(root)
-    agg = late_tolerant_windows(events.withWatermark("timestamp", LATE_TOLERANT_WATERMARK), as_of)
-    q = _start(agg, run, "late_tolerant_windows", trigger, mode="update",
-               sink=KeyedUpdateSink(run.out("late_tolerant_windows")))
-    run_available(q)
-    return read_current(spark, run.out("late_tolerant_windows"), ["campaign_id", "window_start"], LATE_WINDOW_SCHEMA)
-
-
 # --- stream-static join and previews -------------------------------------------------------------
 
 def profiled_event_stream(events: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -399,36 +366,6 @@ def preview_stream(spark: SparkSession, result: DataFrame, label: str, mode: str
     return spark.table(label)
 
 
-# --- continuously updated hourly KPIs ----------------------------------------------------------
-
-HOURLY_SCHEMA = columns(
-    "campaign_id STRING, platform STRING, hour STRING, total_events BIGINT, unique_users BIGINT, impressions BIGINT, "
-    "clicks BIGINT, conversions BIGINT, total_revenue DOUBLE, ctr DOUBLE, cvr DOUBLE")
-
-
-def hourly_metrics_stream(events: DataFrame) -> DataFrame:
-    """Hourly KPI grouping as an unwatermarked streaming aggregate: no late row is ever dropped.
-
-    Without a watermark the state keeps every (campaign, platform, hour) group;
-    distinct users are a per-group set, the price of exact counts on a stream.
-    """
-    from adpulse.functions.rates import rate_fractions
-    from adpulse.functions.text import hour_label
-
-    agg = events.groupBy("campaign_id", "platform", hour_label().alias("hour")).agg(
-        F.count(F.lit(1)).alias("total_events"), F.size(F.collect_set("user_id")).cast("bigint").alias("unique_users"),
-        *type_counts(), revenue_sum().alias("total_revenue"))
-    return agg.withColumns(rate_fractions()).select(*[f.name for f in HOURLY_SCHEMA.fields])
-
-
-def hourly_metrics_stream_job(spark: SparkSession, events: DataFrame, root: str, trigger: dict = AVAILABLE_NOW) -> DataFrame:
-    run = StreamRun(root)
-    q = _start(hourly_metrics_stream(events), run, "hourly_metrics", trigger, mode="update",
-               sink=KeyedUpdateSink(run.out("hourly_metrics")))
-    run_available(q)
-    return read_current(spark, run.out("hourly_metrics"), ["campaign_id", "platform", "hour"], HOURLY_SCHEMA)
-
-
 # --- window reports over the event stream -----------------------------------------------------
 
 def window_report_stream_job(spark: SparkSession, events: DataFrame, root: str, report, keys: list[str],

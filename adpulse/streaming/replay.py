@@ -1,40 +1,50 @@
-"""Late-data analysis of a replay in arrival order.
-
-Structured Streaming advances the watermark between micro-batches: batch
-``k`` runs with ``max(event time of batches < k) - delay`` and its stateful
-operators drop rows at or below it.  Replaying the event table in arrival
-order (``processed_at``), this computes how many rows a watermarked
-aggregation would drop, without running a stream per row.  The only ordered
-step is a prefix maximum over one row per micro-batch.
-"""
+"""How many events a watermark costs: the event table replayed as a stream in arrival order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.streaming.sinks import KeyedUpdateSink, read_current
+
+
+def watermark_drops(spark: SparkSession, events: DataFrame, root: str, delay: str = "5 seconds",
+                    window: str = "5 minutes") -> DataFrame:
+    """Events replayed, and those missing from the windows, per UTC arrival day and in total (NULL day).
+
+    Each day of arrivals is one micro-batch of a running query that counts events per
+    window behind a watermark.  What the windows hold in the end is compared with what
+    was replayed, so the figure is Spark's own behaviour.  Events without a time or an
+    arrival time are left out.
+    """
+    dated = events.where(F.col("timestamp").isNotNull() & F.col("processed_at").isNotNull()).select(
+        "timestamp", F.to_date("processed_at").alias("arrival_date"))
+    dated.repartition("arrival_date").write.partitionBy("arrival_date").parquet(f"{root}/arrivals")
+    arrivals = spark.read.schema(dated.schema).parquet(f"{root}/arrivals")
+    days = [r.arrival_date for r in arrivals.select("arrival_date").distinct().orderBy("arrival_date").collect()]
+
+    inbox, counts = f"{root}/inbox", f"{root}/window_counts"
+    arrivals.limit(0).write.parquet(inbox)
+    # A day has few windows however many events, so few state partitions do; a session of its own keeps that setting.
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    counted = (
+        session.readStream.schema(dated.schema).parquet(inbox).withWatermark("timestamp", delay)
+        .groupBy("arrival_date", F.window("timestamp", window).alias("window")).agg(F.count(F.lit(1)).alias("kept")))
+    query = counted.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(
+        KeyedUpdateSink(counts)).start()
+    try:
+        for day in days:
+            arrivals.where(F.col("arrival_date") == F.lit(day)).write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+    finally:
+        query.stop()
 
-def watermark_drops(events: DataFrame, delay_seconds: int = 5, batch_seconds: int = 1,
-                    arrival: str = "processed_at") -> DataFrame:
-    """Rows replayed, rows dropped as too late, and the dropped share, per UTC arrival day and in total."""
-    rows = events.where(F.col("timestamp").isNotNull() & F.col(arrival).isNotNull()).select(
-        "timestamp", F.to_date(arrival).alias("arrival_date"),
-        F.floor(F.unix_micros(F.col(arrival)) / F.lit(batch_seconds * 1_000_000)).cast("bigint").alias("_batch"))
-    per_batch = rows.groupBy("_batch").agg(F.max("timestamp").alias("_batch_max"))
-    # One row per micro-batch: the prefix maximum runs over a table bounded by the replay's duration.
-    prior = per_batch.select(
-        "_batch",
-        F.max("_batch_max").over(Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)).alias("_seen"))
-    marked = rows.join(prior, "_batch").withColumn(
-        "_dropped", F.coalesce(F.col("timestamp") <= F.col("_seen") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"),
-                               F.lit(False)))
-    daily = marked.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if("_dropped").alias("dropped_events"))
-    total = marked.agg(F.count(F.lit(1)).alias("events"), F.count_if("_dropped").alias("dropped_events")).select(
-        F.lit(None).cast("date").alias("arrival_date"), "events", "dropped_events")
-    out = daily.unionByName(total)
-    return out.select(
-        "arrival_date", "events", "dropped_events",
-        F.when(F.col("events") > 0, F.col("dropped_events") / F.col("events") * 100.0).otherwise(0.0).alias("dropped_percent"),
-        F.lit(int(delay_seconds)).alias("watermark_delay_seconds"), F.lit(int(batch_seconds)).alias("batch_seconds"))
+    kept = read_current(spark, counts, ["arrival_date", "window"], counted.schema).groupBy("arrival_date").agg(
+        F.sum("kept").alias("kept"))
+    daily = arrivals.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("events")).join(kept, "arrival_date", "left")
+    missing = F.col("events") - F.col("kept")
+    return daily.withColumn("kept", F.coalesce("kept", F.lit(0))).rollup("arrival_date").agg(
+        F.sum("events").alias("events"), F.sum("kept").alias("kept")).select(
+        "arrival_date", "events", missing.alias("dropped_events"), (missing / F.col("events") * 100.0).alias("dropped_percent"))

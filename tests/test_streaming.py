@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import metrics, windows
@@ -86,34 +87,53 @@ def test_late_row_is_dropped_by_the_watermark(spark):
     assert out.agg(F.sum("impressions")).first()[0] == 3
 
 
-def test_watermark_drop_replay_counts_late_rows(spark):
+def test_replay_counts_events_missing_from_closed_windows(spark, tmp_path):
     rows = [dict(event_id="a", timestamp=t("2026-03-02 10:00:00"), processed_at=t("2026-03-02 10:00:01")),
-            dict(event_id="b", timestamp=t("2026-03-02 10:01:00"), processed_at=t("2026-03-02 10:01:01")),
-            dict(event_id="c", timestamp=t("2026-03-02 10:00:56"), processed_at=t("2026-03-02 10:01:02")),
-            dict(event_id="d", timestamp=t("2026-03-02 10:00:54"), processed_at=t("2026-03-02 10:01:03"))]
-    out = watermark_drops(events(spark, rows), delay_seconds=5, batch_seconds=1).where("arrival_date is null").first()
-    assert (out.events, out.dropped_events) == (4, 1)
+            dict(event_id="b", timestamp=t("2026-03-02 10:20:00"), processed_at=t("2026-03-02 10:20:01")),
+            dict(event_id="c", timestamp=t("2026-03-02 10:01:00"), processed_at=t("2026-03-03 09:00:00")),
+            dict(event_id="d", timestamp=t("2026-03-02 10:19:58"), processed_at=t("2026-03-03 09:00:00")),
+            dict(event_id="e", timestamp=None, processed_at=t("2026-03-03 09:00:00"))]
+    out = watermark_drops(spark, events(spark, rows), str(tmp_path / "replay"))
+    assert {(str(r.arrival_date), r.events, r.dropped_events) for r in out.collect()} == {
+        ("2026-03-02", 2, 0), ("2026-03-03", 2, 1), ("None", 4, 1)}
 
 
-def test_hourly_stream_counts_late_rows(spark, odd):
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    ev = read_table(spark, odd, "campaign_events")
-    split_into_files(ev, src, 3)
-    got = streams.hourly_metrics_stream_job(spark, stream_of(spark, src, CAMPAIGN_EVENTS), tempfile.mkdtemp())
-    expected = metrics.hourly_metrics(ev).select(*got.columns)
-    assert_same_rows(spark_rows(got), spark_rows(expected))
+AS_OF = "2026-03-30 00:00:00"
 
 
-def test_window_reports_stream_equals_batch(spark, odd):
-    src = tempfile.mkdtemp(prefix="stream-src-")
+@pytest.mark.parametrize("totals, report, expected", [
+    (windows.conversion_totals, windows.conversion_report, windows.conversion_windows),
+    (windows.realtime_totals, windows.realtime_report, windows.realtime_metrics),
+    (windows.hourly_kpi_totals, windows.hourly_kpi_report, metrics.hourly_metrics),
+    (windows.hourly_window_totals, lambda x: windows.late_tolerant_report(x, F.lit(AS_OF).cast("timestamp")),
+     lambda x: windows.late_tolerant_windows(x, F.lit(AS_OF).cast("timestamp")))])
+def test_stored_totals_count_late_rows_and_users_once(spark, odd, tmp_path, totals, report, expected):
+    ev = read_table(spark, odd, "campaign_events")
+    split_into_files(ev, str(tmp_path / "source"), 3)
+    got = streams.totals_stream_job(spark, stream_of(spark, str(tmp_path / "source"), CAMPAIGN_EVENTS), str(tmp_path / "run"),
+                                    totals, report, "totals")
+    assert_same_rows(spark_rows(got), spark_rows(expected(ev).select(*got.columns)))
+
+
+def test_approximate_users_over_several_batches(spark, sf001, tmp_path):
+    ev = read_table(spark, sf001, "campaign_events")
+    split_into_files(ev, str(tmp_path / "source"), 3)
+    got = streams.totals_stream_job(spark, stream_of(spark, str(tmp_path / "source"), CAMPAIGN_EVENTS), str(tmp_path / "run"),
+                                    windows.approximate_user_totals, windows.approximate_user_report, "users")
+    exact = {(r.campaign_id, r.window_start): r for r in windows.late_tolerant_windows(ev, F.current_timestamp()).collect()}
+    found = got.collect()
+    assert len(found) == len(exact)
+    for r in found:
+        want = exact[r.campaign_id, r.window_start]
+        assert r.events == want.total_events and abs(r.approx_users - want.unique_users) <= max(2, 0.05 * want.unique_users)
+
+
+def test_window_reports_stream_equals_batch(spark, odd, tmp_path):
     ev = read_table(spark, odd, "campaign_events")
-    ev.coalesce(1).write.parquet(os.path.join(src, "b0"))
-    for report, keys in ((windows.conversion_windows, ["campaign_platform", "window_start"]),
-                         (windows.realtime_metrics, ["campaign_id", "platform", "event_type", "window_start"]),
-                         (windows.sliding_metrics, ["campaign_id", "window_start"])):
-        got = streams.window_report_stream_job(spark, stream_of(spark, src, CAMPAIGN_EVENTS), tempfile.mkdtemp(),
-                                               report, keys, report.__name__)
-        assert_same_rows(spark_rows(got), spark_rows(report(ev).select(*got.columns)))
+    ev.coalesce(1).write.parquet(str(tmp_path / "source"))
+    got = streams.window_report_stream_job(spark, stream_of(spark, str(tmp_path / "source"), CAMPAIGN_EVENTS), str(tmp_path / "run"),
+                                           windows.sliding_metrics, ["campaign_id", "window_start"], "sliding")
+    assert_same_rows(spark_rows(got), spark_rows(windows.sliding_metrics(ev).select(*got.columns)))
 
 
 def test_event_view_reads_fields_by_type(spark, odd):
