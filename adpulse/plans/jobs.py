@@ -103,6 +103,11 @@ def _publish_serving(spark: SparkSession, root: str, rows: DataFrame) -> DataFra
     return spark.table(table)
 
 
+def _sync_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("last_sync_time TIMESTAMP, records_synced BIGINT, sync_duration DOUBLE, "
+                             "sync_status STRING").json(f"{root}/sync_log")
+
+
 def serving_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert freshly computed daily metrics into the serving table."""
     root = new_work_dir(spark, "serving_sync")
@@ -129,8 +134,7 @@ def sync_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "sync_run_log")
     source = metrics.daily_metrics(_events(spark, data_dir))
     _publish_serving(spark, root, sync.sync_upsert(source, read_table(spark, data_dir, "serving_daily_metrics")))
-    return spark.read.schema("last_sync_time TIMESTAMP, records_synced BIGINT, sync_duration DOUBLE, "
-                             "sync_status STRING").json(f"{root}/sync_log")
+    return _sync_log(spark, root)
 
 
 def _event_table_notices(events: DataFrame) -> DataFrame:
@@ -141,39 +145,34 @@ def _event_table_notices(events: DataFrame) -> DataFrame:
 
 
 def sync_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream change notices; each micro-batch naming the event table runs the serving upsert once.
+    """Stream change notices; each load of the event table runs one serving upsert of the days it touched.
 
     Notices come from the event table's daily loads and the profile table's
-    commits; only the former trigger a sync.  Returns one log row per batch.
+    commits; only the former trigger a sync.  A sync recomputes whole days from the
+    events, so notices may arrive in any order or twice.  Returns the run log, one row
+    per sync.
     """
     root = new_work_dir(spark, "sync_on_change")
     events = _events(spark, data_dir)
     notices = _event_table_notices(events).unionByName(
         sync.change_notices(versioning.table_history(profile_history(spark, data_dir), "user_id"), "user_profiles"))
-    notices.select("message").repartition(4).write.text(f"{root}/notices")
+    notices.select("message").write.text(f"{root}/notices")
     serving = read_table(spark, data_dir, "serving_daily_metrics")
-    source = metrics.daily_metrics(events)
-    watched = "campaign_events"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        hits = batch.where(F.col("table") == watched).count()
-        synced = 0
-        if hits:
-            out = f"{root}/serving/batch={batch_id}"
-            obs = Observation(f"sync_{batch_id}")
-            sync.sync_upsert(source, serving).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(out)
-            synced = int(obs.get["n"])
-        spark.createDataFrame([(batch_id, batch.count(), hits, synced)],
-                              "batch_id BIGINT, notices BIGINT, watched_notices BIGINT, rows_synced BIGINT") \
-            .write.mode("overwrite").parquet(f"{root}/log/batch={batch_id}")
-
-    stream = (spark.readStream.option("maxFilesPerTrigger", 1).text(f"{root}/notices")
-              .select(F.from_json("value", "table STRING, operation STRING, timestamp STRING").alias("n"))
-              .select("n.*"))
+        nonlocal serving
+        loads = batch.where(F.col("table") == "campaign_events").select(F.to_date("timestamp").alias("day")).orderBy("day")
+        for load in loads.collect():
+            touched = events.where(F.to_date("processed_at") == F.lit(load.day)).select(F.to_date("timestamp").alias("day")).distinct()
+            source = metrics.daily_metrics(events.join(touched, F.to_date("timestamp") == F.col("day"), "left_semi"))
+            serving = _publish_serving(spark, root, sync.sync_upsert(source, serving))
+
+    stream = spark.readStream.text(f"{root}/notices").select(
+        F.from_json("value", "table STRING, operation STRING, timestamp STRING").alias("n")).select("n.*")
     q = (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/notices")
          .trigger(availableNow=True).foreachBatch(on_batch).start())
     streams.run_available(q)
-    return spark.read.parquet(f"{root}/log").drop("batch")
+    return _sync_log(spark, root)
 
 
 # --- event table upkeep --------------------------------------------------------------------

@@ -60,6 +60,17 @@ def test_full_refresh_equals_daily_metrics(spark, sf001):
     assert rows(jobs.sync_full_refresh(spark, sf001).select(*cols)) == rows(jobs.daily_metrics_job(spark, sf001).dropna(subset=keys).select(*cols))
 
 
+def test_every_load_notice_runs_one_sync(spark, sf001):
+    loads = {}
+    for r in read_table(spark, sf001, "campaign_events").collect():
+        if r.processed_at is not None:
+            loads.setdefault(r.processed_at.date(), set()).add(r.timestamp and r.timestamp.date())
+    per_day = Counter(r.date for r in jobs.daily_metrics_job(spark, sf001).dropna(subset=["campaign_id", "date", "platform"]).collect())
+    log = jobs.sync_on_change(spark, sf001).collect()
+    assert all(r.sync_status == "success" for r in log)
+    assert Counter(r.records_synced for r in log) == Counter(sum(per_day[d] for d in days) for days in loads.values())
+
+
 def test_streamed_reports_equal_their_batch_forms(spark, sf001):
     assert rows(jobs.stream_profile_inner_join(spark, sf001)) == rows(reports.profiled_events(spark, sf001))
     assert rows(jobs.stream_preview(spark, sf001)) == rows(reports.event_type_breakdown(spark, sf001))
