@@ -57,6 +57,16 @@ def test_checksums_and_context_confirm_further_kinds(spark):
     assert "iban:5:32" in got[1] and "iban" not in got[2] and got[3] == "ssn:4:15" and got[4] == ""
 
 
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    # Published example numbers with made-up words around them.
+    spanish, belgian, german = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"
+    rows = [(1, f"{spanish} BIC CAIXESBB"), (2, f"{belgian} CODE 2024 AB"), (3, f"{spanish} {belgian} {german} BIC"),
+            (4, f"{spanish.replace(' ', '')} BIC"), (5, f"{spanish}, BIC"), (6, f"{spanish}7 BIC")]
+    got = {r.doc_id: r.text for r in personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == "<IBAN> BIC CAIXESBB" and got[2] == "<IBAN> CODE 2024 AB" and got[3] == "<IBAN> <IBAN> <IBAN> BIC"
+    assert got[4] == "<IBAN> BIC" and got[5] == "<IBAN>, BIC" and "IBAN" not in got[6]
+
+
 def test_redaction_replaces_exactly_the_spans(docs, rows):
     clean = personal_data.redact(docs)
     assert clean.columns == docs.columns
