@@ -490,7 +490,7 @@ def event_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that 5-minute windows with a 5-second watermark miss when the event table is replayed day by day."""
+    """Events that 5-minute windows with a 5-second watermark miss when the event table is replayed hour by hour."""
     return replay_drops(spark, _events(spark, data_dir), new_work_dir(spark, "watermark_drops"))
 
 

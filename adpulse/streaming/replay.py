@@ -5,45 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.streaming.sinks import KeyedUpdateSink, read_current
+from adpulse.streaming.sinks import KeyedUpdateSink, read_current, run_available
 
 
 def watermark_drops(spark: SparkSession, events: DataFrame, root: str, delay: str = "5 seconds",
-                    window: str = "5 minutes") -> DataFrame:
+                    window: str = "5 minutes", batch: str = "1 hour") -> DataFrame:
     """Events replayed, and those missing from the windows, per UTC arrival day and in total (NULL day).
 
-    Each day of arrivals is one micro-batch of a running query that counts events per
-    window behind a watermark.  What the windows hold in the end is compared with what
-    was replayed, so the figure is Spark's own behaviour.  Events without a time or an
-    arrival time are left out.
+    The arrivals of each ``batch`` of time are one micro-batch of a query that counts
+    events per window behind a watermark.  What the windows hold in the end is compared
+    with what was replayed, so the figure is Spark's own behaviour.  The watermark moves
+    between micro-batches only: an event that is late within its own one still counts,
+    and a shorter ``batch`` finds more late events but takes longer.  Events without a
+    time or an arrival time are left out.
     """
     dated = events.where(F.col("timestamp").isNotNull() & F.col("processed_at").isNotNull()).select(
-        "timestamp", F.to_date("processed_at").alias("arrival_date"))
-    dated.repartition("arrival_date").write.partitionBy("arrival_date").parquet(f"{root}/arrivals")
-    arrivals = spark.read.schema(dated.schema).parquet(f"{root}/arrivals")
-    days = [r.arrival_date for r in arrivals.select("arrival_date").distinct().orderBy("arrival_date").collect()]
-
-    inbox, counts = f"{root}/inbox", f"{root}/window_counts"
-    arrivals.limit(0).write.parquet(inbox)
-    # A day has few windows however many events, so few state partitions do; a session of its own keeps that setting.
+        "timestamp", F.to_date("processed_at").alias("arrival_date"),
+        F.window("processed_at", batch)["start"].cast("long").alias("arrival_batch"))
+    # Events of one micro-batch and window are kept or dropped together, so their number and latest time stand for them.
+    summed = dated.groupBy("arrival_batch", "arrival_date", F.window("timestamp", window).alias("window")).agg(
+        F.max("timestamp").alias("timestamp"), F.count(F.lit(1)).alias("events")).drop("window")
+    # The stream reads files by age: one task writes these few rows, one file after the other in order of arrival.
+    summed.repartition(1).sortWithinPartitions("arrival_batch").write.partitionBy("arrival_batch").parquet(f"{root}/arrivals")
+    arrivals = spark.read.schema(summed.schema).parquet(f"{root}/arrivals")
+
+    counts = f"{root}/window_counts"
+    # A micro-batch has few windows however many events, so one state partition does; a session of its own keeps that setting.
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "UTC")
-    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    # With a single aggregate, late events can be held against the newest watermark, not the one before it.
+    session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     counted = (
-        session.readStream.schema(dated.schema).parquet(inbox).withWatermark("timestamp", delay)
-        .groupBy("arrival_date", F.window("timestamp", window).alias("window")).agg(F.count(F.lit(1)).alias("kept")))
-    query = counted.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(
-        KeyedUpdateSink(counts)).start()
-    try:
-        for day in days:
-            arrivals.where(F.col("arrival_date") == F.lit(day)).write.mode("append").parquet(inbox)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+        session.readStream.schema(summed.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/arrivals")
+        .withWatermark("timestamp", delay)
+        .groupBy("arrival_date", F.window("timestamp", window).alias("window")).agg(F.sum("events").alias("kept")))
+    run_available(counted.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint").trigger(
+        availableNow=True).foreachBatch(KeyedUpdateSink(counts)).start())
 
     kept = read_current(spark, counts, ["arrival_date", "window"], counted.schema).groupBy("arrival_date").agg(
         F.sum("kept").alias("kept"))
-    daily = arrivals.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("events")).join(kept, "arrival_date", "left")
+    daily = arrivals.groupBy("arrival_date").agg(F.sum("events").alias("events")).join(kept, "arrival_date", "left")
     missing = F.col("events") - F.col("kept")
     return daily.withColumn("kept", F.coalesce("kept", F.lit(0))).rollup("arrival_date").agg(
         F.sum("events").alias("events"), F.sum("kept").alias("kept")).select(

@@ -98,6 +98,17 @@ def test_replay_counts_events_missing_from_closed_windows(spark, tmp_path):
         ("2026-03-02", 2, 0), ("2026-03-03", 2, 1), ("None", 4, 1)}
 
 
+def test_replay_drops_events_that_are_late_on_the_same_day(spark, tmp_path):
+    arrivals = [("10:00:00", "10:00:01"), ("10:20:00", "10:20:01"), ("10:01:00", "10:40:00"), ("10:02:00", "13:00:00"),
+                ("13:00:00", "13:00:01"), ("12:59:58", "14:00:00"), ("10:03:00", "23:00:00")]
+    rows = [dict(event_id=str(i), timestamp=t(f"2026-03-02 {at}"), processed_at=t(f"2026-03-02 {arrived}"))
+            for i, (at, arrived) in enumerate(arrivals)]
+    for batch, dropped in (("1 hour", 2), ("1 minute", 3)):
+        out = watermark_drops(spark, events(spark, rows), str(tmp_path / batch.replace(" ", "_")), batch=batch)
+        assert {(str(r.arrival_date), r.events, r.dropped_events) for r in out.collect()} == {
+            ("2026-03-02", 7, dropped), ("None", 7, dropped)}
+
+
 AS_OF = "2026-03-30 00:00:00"
 
 
