@@ -96,6 +96,26 @@ def sliding_metrics(events: DataFrame, window: str = "10 minutes", slide: str =
     return window_metrics(events, window, slide, with_event_count=True)
 
 
+def window_totals(events: DataFrame, window: str = "5 minutes", slide: str | None = None) -> DataFrame:
+    """Unrounded window measures of one part of the events, for :func:`window_report`."""
+    w = F.window("timestamp", window, slide) if slide else F.window("timestamp", window)
+    return events.where(F.col("timestamp").isNotNull()).groupBy(or_unknown("campaign_id"), w.alias("window")).agg(
+        *window_metric_aggs(), F.count(F.lit(1)).alias("event_count"))
+
+
+def window_report(totals: DataFrame) -> DataFrame:
+    """:func:`window_metrics` from the totals of all parts."""
+    merged = totals.groupBy("campaign_id", "window").agg(
+        *[F.sum(c).alias(c) for c in (*COUNT_COLUMNS.values(), "revenue_raw")],
+        F.min("first_event_at").alias("first_event_at"), F.max("last_event_at").alias("last_event_at"),
+        F.sum("event_count").alias("event_count"))
+    return finish_window_metrics(merged.select("*", *_window_bounds())).select(*WINDOW_METRIC_COLUMNS, "event_count")
+
+
+def sliding_totals(events: DataFrame, window: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    return window_totals(events, window, slide)
+
+
 def conversion_totals(events: DataFrame, window: str = "5 minutes", types=("conversion", "purchase")) -> DataFrame:
     return user_totals(events.where(F.col("event_type").isin(*types) & F.col("timestamp").isNotNull()),
                        campaign_platform=campaign_platform_key(), window=F.window("timestamp", window))

@@ -534,15 +534,10 @@ def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals_stream(spark, data_dir, windows.hourly_kpi_totals, windows.hourly_kpi_report, "hourly_metrics_stream")
 
 
-def _window_stream(spark: SparkSession, data_dir: str, report, keys: list[str], name: str) -> DataFrame:
-    root = new_work_dir(spark, name)
-    return streams.window_report_stream_job(spark, stream_table(spark, data_dir, "campaign_events"), root,
-                                            report, keys, name)
-
-
 def window_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5-minute campaign window metrics over the event stream."""
-    return _window_stream(spark, data_dir, windows.window_metrics, ["campaign_id", "window_start"], "window_metrics_stream")
+    """5-minute campaign window metrics over the event stream, late rows included."""
+    return _totals_stream(spark, data_dir, windows.window_totals, lambda totals: windows.window_report(totals).drop("event_count"),
+                          "window_metrics_stream")
 
 
 def conversion_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,5 +551,5 @@ def realtime_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10-minute windows sliding by 5 minutes over the event stream."""
-    return _window_stream(spark, data_dir, windows.sliding_metrics, ["campaign_id", "window_start"], "sliding_metrics_stream")
+    """10-minute windows sliding by 5 minutes over the event stream, late rows included."""
+    return _totals_stream(spark, data_dir, windows.sliding_totals, windows.window_report, "sliding_metrics_stream")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import metrics, windows
 from adpulse.operators.parsing import parse_events_lenient
+from adpulse.plans import jobs
 from adpulse.sources.schemas import CAMPAIGN_EVENTS, EVENT_MESSAGES, USER_BEHAVIORS
 from adpulse.sources.tables import read_table
 from adpulse.streaming import jobs as streams
@@ -115,6 +116,8 @@ AS_OF = "2026-03-30 00:00:00"
 @pytest.mark.parametrize("totals, report, expected", [
     (windows.conversion_totals, windows.conversion_report, windows.conversion_windows),
     (windows.realtime_totals, windows.realtime_report, windows.realtime_metrics),
+    (windows.window_totals, windows.window_report, lambda x: windows.window_metrics(x, with_event_count=True)),
+    (windows.sliding_totals, windows.window_report, windows.sliding_metrics),
     (windows.hourly_kpi_totals, windows.hourly_kpi_report, metrics.hourly_metrics),
     (windows.hourly_window_totals, lambda x: windows.late_tolerant_report(x, F.lit(AS_OF).cast("timestamp")),
      lambda x: windows.late_tolerant_windows(x, F.lit(AS_OF).cast("timestamp")))])
@@ -126,6 +129,16 @@ def test_stored_totals_count_late_rows_and_users_once(spark, odd, tmp_path, tota
     assert_same_rows(spark_rows(got), spark_rows(expected(ev).select(*got.columns)))
 
 
+@pytest.mark.parametrize("job, expected", [(jobs.window_metrics_stream, windows.window_metrics),
+                                           (jobs.sliding_metrics_stream, windows.sliding_metrics)])
+def test_window_streams_count_late_rows_of_later_batches(spark, odd, tmp_path, monkeypatch, job, expected):
+    ev = read_table(spark, odd, "campaign_events")
+    split_into_files(ev, str(tmp_path / "source"), 3)
+    monkeypatch.setattr(jobs, "stream_table", lambda *_: stream_of(spark, str(tmp_path / "source"), CAMPAIGN_EVENTS))
+    got = job(spark, odd)
+    assert_same_rows(spark_rows(got), spark_rows(expected(ev).select(*got.columns)))
+
+
 def test_approximate_users_over_several_batches(spark, sf001, tmp_path):
     ev = read_table(spark, sf001, "campaign_events")
     split_into_files(ev, str(tmp_path / "source"), 3)
