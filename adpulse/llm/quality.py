@@ -3,8 +3,9 @@
 Every text is measured, then each measure's distribution is kept as a mergeable
 quantile sketch per (language, source).  A document is rejected when one of its shares
 lies far outside the middle half of its own group, so a source that writes with many
-symbols is not held to the limits of another.  Groups of few documents use the
-merged sketches of their language.  A few fixed floor rules apply everywhere.
+symbols is not held to the limits of another.  The limits of groups with few documents
+lie between their own and their language's: the more documents, the nearer to their own.
+A few fixed floor rules apply everywhere.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from adpulse.session import checkpointed
 MIN_WORDS = 10               # shorter texts fail
 MAX_REPEATED_PERCENT = 20    # as do texts with a larger share of repeated words
 FENCE = 3.0                  # distance from the middle half, in widths of that half
-FEW_DOCUMENTS = 100          # smaller groups use their language's thresholds
+FEW_DOCUMENTS = 100          # smaller groups share their language's thresholds in part
 LENGTH_WORDS = 50            # mean word length says little about shorter texts
 SKETCH_SIZE = 1000
 SENT_GROUPS = 20_000         # up to this many groups (some MB) their limits are sent to every task
@@ -94,13 +95,17 @@ def thresholds(rows: DataFrame) -> DataFrame:
         F.call_function("kll_sketch_agg_double", c.cast("double"), F.lit(SKETCH_SIZE)).alias(n) for n, c in signals.items()]))
     by_lang = sketches.groupBy("lang").agg(*[F.expr(f"kll_merge_agg_double({n}, {SKETCH_SIZE})").alias(f"lang_{n}") for n in signals])
     both = sketches.join(by_lang.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang")))
-    few = F.col("documents") < FEW_DOCUMENTS
+    own = F.least(F.col("documents") / FEW_DOCUMENTS, F.lit(1.0))
+
+    def fences(sketch: str, least_width: float):
+        low, high = (F.call_function("kll_sketch_get_quantile_double", F.col(sketch), F.lit(q)) for q in (0.25, 0.75))
+        width = FENCE * F.greatest(high - low, F.lit(least_width))
+        return low - width, high + width
 
     def limits(name: str):
-        sketch = F.when(few, F.col(f"lang_{name}")).otherwise(F.col(name))
-        low, high = (F.call_function("kll_sketch_get_quantile_double", sketch, F.lit(q)) for q in (0.25, 0.75))
-        width = FENCE * F.greatest(high - low, F.lit(LEAST_WIDTH[name]))
-        return F.struct((low - width).alias("lower"), (high + width).alias("upper")).alias(name)
+        pairs = zip(fences(name, LEAST_WIDTH[name]), fences(f"lang_{name}", LEAST_WIDTH[name]))
+        lower, upper = (own * of_group + (1 - own) * of_lang for of_group, of_lang in pairs)
+        return F.struct(lower.alias("lower"), upper.alias("upper")).alias(name)
 
     return both.select("lang", "source", F.struct(*[limits(n) for n in signals]).alias("limits"))
 

@@ -51,6 +51,15 @@ def test_thresholds_follow_the_source(spark):
     assert [r.doc_id for r in report.where("not kept").collect()] == [0]
 
 
+def test_small_sources_move_gradually_to_their_own_limits(spark):
+    # Made-up texts: a small source writes with symbols throughout, a single document elsewhere does so by exception.
+    words, marks = "these are twelve quite plain words that make up one short text", " ## $$ &&"
+    rows = [(i, f"{words} {i}", "en", "plain") for i in range(400)] + [(400, words + marks, "en", "single")]
+    rows += [(i, f"{words} {i}{marks}", "en", "marked") for i in range(500, 590)]
+    report = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in report.where("not kept").collect()] == [400]
+
+
 def test_empty_table(spark):
     assert quality.quality_report(texts.empty(spark)).count() == 0
     assert quality.keep_good(texts.empty(spark)).count() == 0
