@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup, packing, pair_bpe, personal_data, quality, repeats, secret_scan, simhash
+from adpulse.llm import byte_transducer, exact_dedup, packing, pair_bpe, personal_data, quality, repeats, secret_scan, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in 1024-id training sequences."""
     return packing.with_checksums(packing.pack(documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), length=1024))
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token ids of every document and the text they decode to, as digests."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    return byte_transducer.digests(byte_transducer.decode(byte_transducer.encode(documents(spark, data_dir), ranks), ranks))
