@@ -10,7 +10,8 @@ query climbs from its leaf along these links.  It appends the siblings on the wa
 folds the received row's hash with them; the row is as it was if that gives the root.
 
 A link spans ``stride`` levels and holds the siblings of all of them.  A billion rows
-then take four rounds of the recursive query and not thirty.
+then take four rounds of the recursive query and not thirty.  One level to a link gives
+the same result.
 """
 
 from __future__ import annotations
@@ -23,24 +24,26 @@ from pyspark.sql import functions as F
 
 from adpulse.session import checkpointed, new_work_dir
 
-STRIDE = 8
+STRIDE = 12  # levels to a link; 2 ** STRIDE nodes are hashed together
 
 _STEPS = "array<struct<before:string,after:string>>"
 
 # ``steps`` has the sibling before and after each node on the way to the parent, '' where there is none.
+# Digests are carried as bytes and hashed as hex text: Spark deals out all rows anew after each round.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT id, leaf, CAST(NULL AS STRING) AS subroot, CAST(NULL AS STRING) AS root, parent,
-         aggregate(steps, coalesce(received, leaf), (hash, s) -> sha2(concat(s.before, hash, s.after), 256)) AS folded,
-         array_join(transform(steps, s -> concat(s.before, s.after)), '') AS siblings
+  SELECT id, unhex(leaf) AS leaf, CAST(NULL AS BINARY) AS subroot, CAST(NULL AS BINARY) AS root, parent,
+         unhex(aggregate(steps, coalesce(received, leaf), (hash, s) -> sha2(concat(s.before, hash, s.after), 256))) AS folded,
+         unhex(array_join(transform(steps, s -> concat(s.before, s.after)), '')) AS siblings
   FROM leaves
   UNION ALL
-  SELECT c.id, c.leaf, if(n.is_subroot, n.hash, c.subroot), if(n.parent IS NULL, n.hash, NULL), n.parent,
-         aggregate(n.steps, c.folded, (hash, s) -> sha2(concat(s.before, hash, s.after), 256)),
-         concat(c.siblings, array_join(transform(n.steps, s -> concat(s.before, s.after)), ''))
+  SELECT c.id, c.leaf, if(n.is_subroot, unhex(n.hash), c.subroot), if(n.parent IS NULL, unhex(n.hash), NULL), n.parent,
+         unhex(aggregate(n.steps, lower(hex(c.folded)), (hash, s) -> sha2(concat(s.before, hash, s.after), 256))),
+         concat(c.siblings, unhex(array_join(transform(n.steps, s -> concat(s.before, s.after)), '')))
   FROM climb c JOIN nodes n ON c.parent = n.node
 )
-SELECT id, leaf, subroot, root, sha2(siblings, 256) AS proof_sha256, folded AS folded_root, folded = root AS verified
+SELECT id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, lower(hex(root)) AS root,
+       sha2(lower(hex(siblings)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root, folded = root AS verified
 FROM climb WHERE parent IS NULL
 """
 
