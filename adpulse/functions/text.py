@@ -54,13 +54,28 @@ def event_time_keys(ts="timestamp") -> dict[str, Column]:
     }
 
 
+ISO_TIME = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?)?\s*$"
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_iso_timestamp(text) -> Column:
     """ISO-8601 text (T or space, optional zone; no zone is UTC) to a timestamp, NULL when invalid.
 
-    The text must begin with a full date: Spark would read a time alone as a time today.
+    The whole text must have that form: Spark would also take a time alone, or the name of a region as zone.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    plain = F.translate(F.regexp_replace(c, r"([+-]\d{2})(\d{2})\s*$", "$1:$2"), ",z", ".Z")
+    return F.when(c.rlike(ISO_TIME), plain.try_cast("timestamp"))
+
+
+def parse_number(text) -> Column:
+    """Decimal text such as ``12.50`` or ``1e3`` to a double, NULL for anything else.
+
+    Spark's cast would also take ``12d``, hexadecimal numbers, ``NaN`` and ``Infinity``.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), c.try_cast("timestamp"))
+    number = F.when(c.rlike(NUMBER), c.try_cast("double"))
+    return F.when(F.abs(number) != float("inf"), number)
 
 
 # --- JSON helpers over VARIANT ------------------------------------------------------------

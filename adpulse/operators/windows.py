@@ -37,6 +37,18 @@ def merge_user_totals(totals: DataFrame, *keys: str) -> DataFrame:
         F.sum("revenue_raw").cast("double").alias("total_revenue"), F.count_distinct("user_id").alias("unique_users"))
 
 
+# How stored totals add up; every other column is a key.
+MERGED_BY = {c: F.sum for c in ("event_count", "events", "revenue_raw", "revenue_rows", *COUNT_COLUMNS.values())} | {
+    "first_event_at": F.min, "last_event_at": F.max, "processed_at": F.max, "users": F.hll_union_agg}
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """One row per key from the totals of several parts of the events, with the same columns."""
+    measures = [c for c in totals.columns if c in MERGED_BY]
+    merged = totals.groupBy(*[c for c in totals.columns if c not in MERGED_BY]).agg(*[MERGED_BY[c](c).alias(c) for c in measures])
+    return merged.select(*totals.columns)
+
+
 def _window_bounds(w: str = "window") -> list[Column]:
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]
 

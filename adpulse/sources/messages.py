@@ -56,7 +56,7 @@ def encode_event_messages(events: DataFrame, publish_time: Column | None = None,
     """Keyed JSON messages: key event_id (else 'unknown'), value the non-null columns plus kafka_timestamp."""
     publish_time = F.current_timestamp() if publish_time is None else publish_time
     cols = [c for c in events.columns if c not in exclude]
-    body = F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"})
+    body = F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
     value = _add_publish_time(body, F.lit(False), iso_millis(publish_time))
     key = F.coalesce(F.nullif(F.col("event_id"), F.lit("")), F.lit("unknown")) if "event_id" in cols else F.lit("unknown")
     return events.select(key.alias("key"), value.alias("value"))

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adpulse.functions.rates import exact_revenue, rate_percents, revenue_sum, unit_revenue
+from adpulse.functions.rates import rate_percents, revenue_sum, unit_revenue
 from adpulse.functions.scores import engagement_metrics
 from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import or_unknown, type_counts
-from adpulse.functions.text import json_text_is_object, json_value, parse_iso_timestamp
+from adpulse.functions.text import json_text_is_object, json_value, parse_iso_timestamp, parse_number
 from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_frame
 from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS, write_partitioned
-from adpulse.operators.windows import finish_window_metrics
+from adpulse.operators.windows import merge_totals, window_report, window_totals
 from adpulse.sources.schemas import CAMPAIGN_EVENTS, EVENT_TYPES, columns
-from adpulse.streaming.sinks import KeyedUpdateSink, read_batches, read_current, run_available
+from adpulse.streaming.sinks import KeyedUpdateSink, newest_per_key, read_batches, read_current, run_available, summed
 
 AVAILABLE_NOW = {"availableNow": True}
 EVENT_WATERMARK = "5 seconds"
@@ -71,8 +71,7 @@ def typed_lenient_events(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull()).select(
         get("event_id").alias("event_id"), get("user_id").alias("user_id"), get("campaign_id").alias("campaign_id"),
         get("event_type").alias("event_type"), get("platform").alias("platform"),
-        parse_iso_timestamp(get("timestamp")).alias("timestamp"),
-        get("revenue").try_cast("double").alias("revenue"),
+        parse_iso_timestamp(get("timestamp")).alias("timestamp"), parse_number(get("revenue")).alias("revenue"),
         get("currency").alias("currency"), get("country").alias("country"), get("device_type").alias("device_type"),
         get("app_version").alias("app_version"), get("creative_id").alias("creative_id"),
         get("placement_id").alias("placement_id"), get("metadata").alias("metadata"),
@@ -86,72 +85,62 @@ WINDOW_METRIC_SCHEMA = columns(
     "purchases BIGINT, revenue DOUBLE, ctr_percent DOUBLE, cvr_percent DOUBLE, cpm DOUBLE, processed_at TIMESTAMP")
 
 
-def streaming_window_metrics(events: DataFrame, window: str = "5 minutes") -> DataFrame:
-    """Window metrics as a streaming aggregate; revenue that is not a number counts as 0."""
-    return (
-        events.where(F.col("timestamp").isNotNull())
-        .withWatermark("timestamp", EVENT_WATERMARK)
-        .groupBy(or_unknown("campaign_id"), F.window("timestamp", window).alias("window"))
-        .agg(*type_counts(EVENT_TYPES), F.sum(F.coalesce(exact_revenue(), F.lit(0).cast("decimal(38,12)"))).alias("revenue_raw"),
-             F.min("timestamp").alias("first_event_at"), F.max("timestamp").alias("last_event_at"))
-        .select("campaign_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "first_event_at", "last_event_at", "impressions", "clicks", "conversions", "installs", "purchases",
-                "revenue_raw")
-    )
-
-
-def _finish_windows(batch: DataFrame) -> DataFrame:
-    return finish_window_metrics(batch).withColumn("processed_at", F.current_timestamp()).select(
-        *[f.name for f in WINDOW_METRIC_SCHEMA.fields])
+def window_metrics_table(totals: DataFrame) -> DataFrame:
+    """The window_metrics table from the totals stored per micro-batch; ``processed_at`` is that of the last one."""
+    written = totals.groupBy("campaign_id", "window").agg(F.max("processed_at").alias("processed_at")).select(
+        "campaign_id", F.col("window.start").alias("window_start"), "processed_at")
+    return window_report(totals).join(written, ["campaign_id", "window_start"]).select(*WINDOW_METRIC_SCHEMA.fieldNames())
 
 
 class ParsedFanOut:
-    """``foreachBatch`` target writing one parsed micro-batch to the event table and the dead-letter sink.
+    """``foreachBatch`` target writing one parsed micro-batch to the event table, the dead-letter sink and the window totals.
 
-    The batch is parsed once and cached; both outputs of batch ``n`` go to
+    The batch is parsed once and cached; all outputs of batch ``n`` go to
     ``_batch=n`` folders, so a replayed batch overwrites its own output.
     """
 
     def __init__(self, run: StreamRun, event_partitions: list[str]):
         self.run, self.event_partitions = run, event_partitions
+        self.totals = KeyedUpdateSink(run.out("window_metrics"), stamped_window_totals, summed(merge_totals))
 
     def __call__(self, parsed: DataFrame, batch_id: int) -> None:
         parsed = parsed.persist()
         try:
-            events = typed_lenient_events(parsed).withColumn("event_date", F.to_date("timestamp"))
-            (events.write.mode("overwrite").partitionBy(*self.event_partitions)
+            events = typed_lenient_events(parsed)
+            (events.withColumn("event_date", F.to_date("timestamp")).write.mode("overwrite").partitionBy(*self.event_partitions)
              .parquet(f"{self.run.out('campaign_events')}/_batch={batch_id}"))
             failures = parsed.where(F.col("error").isNotNull()).select(
                 F.struct("topic", "partition", "offset", "key", "value", "timestamp").alias("original_event"),
                 F.col("error").alias("error_message"), F.current_timestamp().alias("failed_at"),
                 F.lit(0).alias("retry_count"), F.current_timestamp().alias("dlq_timestamp"))
             failures.write.mode("overwrite").json(f"{self.run.out('dead_letters')}/_batch={batch_id}")
+            self.totals(events, batch_id)
         finally:
             parsed.unpersist()
 
 
+def stamped_window_totals(events: DataFrame) -> DataFrame:
+    return window_totals(events).withColumn("processed_at", F.current_timestamp())
+
+
 def campaign_stream_job(spark: SparkSession, messages: DataFrame, root: str, trigger: dict = AVAILABLE_NOW,
                         topic: str = "campaign_events", event_partitions=EVENT_TABLE_PARTITIONS) -> DataFrame:
     """Event topic -> lenient parse -> event table, window_metrics table and dead-letter sink.
 
-    Two concurrent queries, each with its own checkpoint: one parses each
-    micro-batch once and fans it out to the event table and the dead-letter
-    sink; the other keeps the 5-minute window state.  The event table is
-    partitioned by UTC day: per-campaign/platform/type folders would add one
-    small file per folder and micro-batch.  Returns the window_metrics table as
-    it stands after the run.
+    One query parses each micro-batch once and writes all three.  Of the 5-minute
+    windows it stores what each micro-batch adds, so events count however late they
+    come and no window is held in memory; the watermark only tells how far event time has
+    come.  The event table is partitioned by UTC day: per-campaign/platform/type folders
+    would add one small file per folder and micro-batch.  Returns the window_metrics
+    table as it stands after the run.
     """
     run = StreamRun(root)
     parsed = lenient_event_stream(messages.where(F.col("topic") == topic))
-    events = typed_lenient_events(parsed)
-    queries = [
-        _start(parsed, run, "events_and_dead_letters", trigger, sink=ParsedFanOut(run, event_partitions)),
-        _start(streaming_window_metrics(events), run, "window_metrics", trigger, mode="update",
-               sink=KeyedUpdateSink(run.out("window_metrics"), _finish_windows)),
-    ]
-    for q in queries:
-        run_available(q)
-    return read_current(spark, run.out("window_metrics"), ["campaign_id", "window_start"], WINDOW_METRIC_SCHEMA)
+    timed = parsed.withColumn("event_time", parse_iso_timestamp(F.try_element_at("fields", F.lit("timestamp"))))
+    run_available(_start(timed.withWatermark("event_time", EVENT_WATERMARK), run, "events_dead_letters_and_windows", trigger,
+                         sink=ParsedFanOut(run, event_partitions)))
+    stored = stamped_window_totals(typed_lenient_events(parsed)).schema
+    return window_metrics_table(read_batches(spark, run.out("window_metrics"), stored))
 
 
 # --- strict ingest ---------------------------------------------------------------------------
@@ -222,7 +211,7 @@ def campaign_state_stream_job(spark: SparkSession, events: DataFrame, root: str,
     """Lifetime campaign metrics kept current per micro-batch; a new ``root`` starts from empty state."""
     run = StreamRun(root)
     q = _start(campaign_state(events), run, "campaign_state", trigger, mode="update",
-               sink=KeyedUpdateSink(run.out("campaign_state")))
+               sink=KeyedUpdateSink(run.out("campaign_state"), merge=newest_per_key(["campaign_id"])))
     run_available(q)
     return read_current(spark, run.out("campaign_state"), ["campaign_id"], CAMPAIGN_STATE_SCHEMA)
 
@@ -247,7 +236,7 @@ def user_state_stream_job(spark: SparkSession, behaviors: DataFrame, root: str,
                           trigger: dict = AVAILABLE_NOW) -> DataFrame:
     run = StreamRun(root)
     q = _start(user_state(behaviors), run, "user_state", trigger, mode="update",
-               sink=KeyedUpdateSink(run.out("user_state")))
+               sink=KeyedUpdateSink(run.out("user_state"), merge=newest_per_key(["user_id"])))
     run_available(q)
     return read_current(spark, run.out("user_state"), ["user_id"], USER_STATE_SCHEMA)
 
@@ -263,7 +252,7 @@ def dead_letter_monitor(spark: SparkSession, dead_letters: DataFrame, root: str,
     run = StreamRun(root)
     counts = dl.category_counts(dl.decode_dead_letters(dead_letters))
     q = _start(counts, run, "dead_letter_categories", trigger, mode="update",
-               sink=KeyedUpdateSink(run.out("dead_letter_categories")))
+               sink=KeyedUpdateSink(run.out("dead_letter_categories"), merge=newest_per_key(["category"])))
     run_available(q, duration_seconds)
     return read_current(spark, run.out("dead_letter_categories"), ["category"], CATEGORY_SCHEMA)
 
@@ -279,7 +268,7 @@ def totals_stream_job(spark: SparkSession, events: DataFrame, root: str, totals,
     in one state row.
     """
     run = StreamRun(root)
-    run_available(_start(events, run, name, trigger, sink=KeyedUpdateSink(run.out(name), totals)))
+    run_available(_start(events, run, name, trigger, sink=KeyedUpdateSink(run.out(name), totals, summed(merge_totals))))
     return report(read_batches(spark, run.out(name), totals(events).schema))
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs: the stream result equals the batch result, also across a restart."""
 
+import json
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from adpulse.plans import jobs
 from adpulse.sources.schemas import CAMPAIGN_EVENTS, EVENT_MESSAGES, USER_BEHAVIORS
 from adpulse.sources.tables import read_table
 from adpulse.streaming import jobs as streams
+from adpulse.streaming import sinks
 from adpulse.streaming.replay import watermark_drops
 from tests.builders import events, t
 from tests.frames import assert_same_rows, spark_rows
@@ -68,24 +70,37 @@ def test_campaign_stream_job_matches_batch_windows(spark, odd):
     assert spark.read.json(os.path.join(root, "dead_letters")).count() == failed
 
 
-def test_late_row_is_dropped_by_the_watermark(spark):
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    batches = [
-        [dict(event_id="a", campaign_id="c", event_type="impression", timestamp=t("2026-03-02 10:10:00"))],
-        [dict(event_id="b", campaign_id="c", event_type="impression", timestamp=t("2026-03-02 11:04:00"))],
-        [dict(event_id="c", campaign_id="c", event_type="impression", timestamp=t("2026-03-02 11:04:30"))],
-        [dict(event_id="d", campaign_id="c", event_type="impression", timestamp=t("2026-03-02 10:20:00"))],
-    ]
-    for i, rows in enumerate(batches):
-        events(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
-    root = tempfile.mkdtemp()
-    run = streams.StreamRun(root)
-    agg = streams.streaming_window_metrics(stream_of(spark, src, CAMPAIGN_EVENTS), "5 minutes")
-    q = streams._start(agg, run, "wm", streams.AVAILABLE_NOW, mode="update",
-                       sink=streams.KeyedUpdateSink(run.out("wm"), streams._finish_windows))
-    streams.run_available(q)
-    out = streams.read_current(spark, run.out("wm"), ["campaign_id", "window_start"], streams.WINDOW_METRIC_SCHEMA)
-    assert out.agg(F.sum("impressions")).first()[0] == 3
+def test_late_events_of_later_runs_count(spark, tmp_path):
+    """Three runs on one checkpoint, the later ones with older events; made-up messages."""
+    def message(offset, at, **more):
+        event = dict(event_id=str(offset), user_id="u", campaign_id="c", event_type="click", timestamp=f"2026-03-02T{at}:00", **more)
+        return ("campaign_events", 0, offset, None, json.dumps(event), t("2026-03-02 12:00:00"), None)
+
+    runs = [[message(1, "12:00"), message(2, "12:04", revenue="2.50")], [message(3, "10:00", revenue="12d")],
+            [message(4, "11:00", revenue=1.25), message(5, "12:01"), message(6, "10:02")]]
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, EVENT_MESSAGES).coalesce(1).write.parquet(str(tmp_path / f"source/b{i}"))
+        got = streams.campaign_stream_job(spark, stream_of(spark, str(tmp_path / "source"), EVENT_MESSAGES), str(tmp_path / "run"))
+    assert {(str(r.window_start)[11:16], r.clicks, r.revenue) for r in got.collect()} == {("10:00", 2, 0.0), ("11:00", 1, 1.25), ("12:00", 3, 2.5)}
+    events_written = spark.read.parquet(str(tmp_path / "run/campaign_events"))
+    assert events_written.count() == 6
+
+
+def test_compacted_batches_are_read_instead_of_the_old_ones(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks.KeyedUpdateSink.__init__, "__defaults__", (None, None, 3))
+    ev = read_table(spark, odd, "campaign_events")
+    split_into_files(ev, str(tmp_path / "source"), 8)
+    source = stream_of(spark, str(tmp_path / "source"), CAMPAIGN_EVENTS)
+    for name, totals, report, expected in [
+            ("windows", windows.window_totals, windows.window_report, lambda x: windows.window_metrics(x, with_event_count=True)),
+            ("realtime", windows.realtime_totals, windows.realtime_report, windows.realtime_metrics)]:
+        got = streams.totals_stream_job(spark, source, str(tmp_path / "run"), totals, report, name)
+        stored = sinks.read_batches(spark, str(tmp_path / "run" / name), totals(ev).schema)
+        files = stored.select(F.input_file_name().alias("file")).distinct().collect()
+        assert {r.file.split(name)[1].split("/part")[0] for r in files} == {"_compacted/upto=5", "/_batch=6", "/_batch=7"}
+        assert_same_rows(spark_rows(got), spark_rows(expected(ev).select(*got.columns)))
+    state = streams.campaign_state_stream_job(spark, source, str(tmp_path / "run"))
+    assert_same_rows(spark_rows(state), spark_rows(metrics.campaign_metrics(ev).select(*state.columns)))
 
 
 def test_replay_counts_events_missing_from_closed_windows(spark, tmp_path):
@@ -162,7 +177,6 @@ def test_window_reports_stream_equals_batch(spark, odd, tmp_path):
 
 def test_event_view_reads_fields_by_type(spark, odd):
     import datetime as dt
-    import json
     msgs = read_table(spark, odd, "event_messages")
     src = tempfile.mkdtemp(prefix="stream-src-")
     split_into_files(msgs, src, 1)
