@@ -20,7 +20,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,11 +205,21 @@ def near_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay: the smallest id of each group of near copies.
+    """The rows of ``docs`` that stay: one of each group of near copies, that with the smallest id.
 
-    Rows without an id stay only if no document with an id shares their fingerprint.
+    Rows are told apart by id and text, so different texts under one id are judged each by
+    itself.  A row without an id stays only if all of its group have none.  Of rows equal in
+    id and text one stays.
     """
-    kept = near_groups(docs, shingle_words, radius, id_col, text_col).where(
-        F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.join(kept, F.col(f"row.`{id_col}`").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
+    content = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    key = F.md5(F.concat_ws(":", F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("-")), content))
+    tagged = docs.select(F.struct(key.alias("key"), F.col(f"`{id_col}`").alias("id")).alias("row"), F.col(f"`{text_col}`").alias("text"))
+    marked = checkpointed(fingerprints(tagged, shingle_words, "row", "text"))
+    distinct = marked.select("print", F.col("print").alias("id")).distinct()
+    reached = smallest_reachable(links(distinct, radius))
+    group = F.coalesce("component", "print").alias("group")
+    kept = marked.join(reached, marked["print"] == reached["node"], "left").groupBy(group).agg(
+        F.min_by("id.key", F.struct(F.col("id.id").isNull(), "id.id", "id.key")).alias("kept"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.join(kept, rows["key"] == kept["kept"], "left_semi").withColumn("copy", first).where("copy = 1").select("row.*")

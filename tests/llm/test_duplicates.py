@@ -126,3 +126,16 @@ def test_empty_tables(spark):
     none = texts.empty(spark)
     for result in (exact_dedup.copy_groups(none), exact_dedup.deduplicate(none), simhash.near_groups(none), simhash.one_of_each_group(none)):
         assert result.count() == 0
+
+
+def test_near_copies_are_judged_row_by_row(spark):
+    """Texts made up for the test: near copies under repeated and missing ids, beside texts of their own."""
+    words = [f"word{i}" for i in range(400)]
+    a, near = " ".join(words), " ".join([*words[:-1], "other"])
+    others = [" ".join(f"{name}{i}" for i in range(300)) for name in ("b", "c", "d")]
+    rows = [(1, a), (5, near), (5, others[0]), (None, near), (None, a), (None, others[1]), (None, others[1]), (7, others[2]), (7, others[2])]
+    frame = spark.createDataFrame([(i, text, n, "x") for n, (i, text) in enumerate(rows)], "doc_id long, text string, row int, key string")
+    kept = simhash.one_of_each_group(frame.repartition(4))
+    assert kept.columns == frame.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, a), (5, others[0]), (None, others[1]), (7, others[2])], key=str)
