@@ -125,3 +125,9 @@ def json_text_is_object(text, v) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     return F.coalesce(v.isNotNull() & t.rlike(r"^\s*\{"), F.lit(False))
+
+
+def json_text_field(text, key: str) -> Column:
+    """The string under ``key`` of the JSON object in ``text``; NULL if it is absent or no string."""
+    field = json_get(json_value(text), key)
+    return F.when(json_kind(field) == "STRING", F.variant_get(field, "$", "string"))

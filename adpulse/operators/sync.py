@@ -54,3 +54,26 @@ def change_notices(history: DataFrame, table_name: str) -> DataFrame:
         F.to_json(F.struct(F.lit(table_name).alias("table"), F.col("operation").alias("operation"),
                            iso.alias("timestamp"))).alias("message"),
     )
+
+
+RECONCILED = ["impressions", "clicks", "conversions", "revenue"]
+
+
+def reconcile(expected: DataFrame, serving: DataFrame) -> DataFrame:
+    """One row per key of either table: ``status`` and how far the serving values are off.
+
+    ``expected`` are recomputed daily metrics; its rows with a NULL key are left out.
+    'missing' keys are only expected, 'extra' ones only served.  A NULL measure is
+    'different' from every number; in the differences it counts as 0.
+    """
+    e = expected.where(" AND ".join(f"{k} IS NOT NULL" for k in SYNC_KEYS)).select(
+        *SYNC_KEYS, F.struct(*RECONCILED).alias("_expected"))
+    s = serving.select(*SYNC_KEYS, F.struct(*RECONCILED).alias("_served"))
+    equal = F.lit(True)
+    for m in RECONCILED:
+        equal = equal & F.col(f"_expected.{m}").eqNullSafe(F.col(f"_served.{m}"))
+    status = F.when(F.col("_served").isNull(), "missing").when(F.col("_expected").isNull(), "extra").when(equal, "equal").otherwise("different")
+    zero = F.lit(0)
+    return e.join(s, SYNC_KEYS, "full_outer").select(*SYNC_KEYS, status.alias("status"), *[
+        (F.coalesce(f"_served.{m}", zero) - F.coalesce(f"_expected.{m}", zero)).cast(
+            "decimal(18,2)" if m == "revenue" else "bigint").alias(f"{m}_diff") for m in RECONCILED])

@@ -7,19 +7,22 @@ exactly what downstream readers see.
 from __future__ import annotations
 
 import time
+import zlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from adpulse.operators import dead_letters, enrich, metrics, reports, sync, tables, versioning, windows
+from adpulse.functions.rates import revenue_sum
+from adpulse.operators import asof, dead_letters, enrich, incremental, lake, metrics, reports, sync, tables, versioning, windows
 from adpulse.operators.parsing import validate_behaviors, validate_profiles
 from adpulse.plans.messages import middle_version, profile_history
 from adpulse.plans.params import CALENDAR, day, ts
 from adpulse.session import new_work_dir
 from adpulse.sources import messages, sinks
-from adpulse.sources.schemas import CAMPAIGN_EVENTS, ENRICHED_EVENTS, EVENT_ATTRIBUTION_COLUMNS, SERVING_DAILY_METRICS
+from adpulse.sources.schemas import CAMPAIGN_EVENTS, ENRICHED_EVENTS, EVENT_ATTRIBUTION_COLUMNS, SERVING_DAILY_METRICS, columns
 from adpulse.sources.tables import read_table, stream_table
+from adpulse.streaming import enriched
 from adpulse.streaming import jobs as streams
 from adpulse.streaming.replay import watermark_drops as replay_drops
 
@@ -446,6 +449,54 @@ def apply_event_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/handled")
 
 
+# --- lasting tables -----------------------------------------------------------------------------
+
+def lasting_name(data_dir: str, table: str) -> str:
+    """The name under which ``table`` is kept for this data folder, the same in every run."""
+    return f"{DATABASE}.{table}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+def incremental_metrics_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Apply all loads of the stored events to the lasting daily metrics table; returns the table after the last one."""
+    kept = incremental.metrics_table(spark, table or lasting_name(data_dir, "daily_metrics"))
+    incremental.apply_loads(kept, _events(spark, data_dir))
+    return incremental.current_metrics(kept)
+
+
+ATTRIBUTED_EVENTS = StructType(EVENTS_WITH_DATE.fields + columns(
+    "touch_event_id STRING, touch_type STRING, touch_time TIMESTAMP, attribution_campaign STRING, attribution_source STRING").fields)
+
+
+def conversion_attribution_job(spark: SparkSession, data_dir: str, lookback: str = "7 days", table: str | None = None) -> DataFrame:
+    """Store the events with the touch that each conversion is credited to; returns the conversions and purchases.
+
+    Conversions and revenue per credited campaign are written as a report.
+    """
+    kept = lake.DatedTable(spark, table or lasting_name(data_dir, "attributed_events"), ATTRIBUTED_EVENTS, "event_date")
+    kept.replace(tables.with_event_date(asof.attribute_conversions(_events(spark, data_dir), lookback)), whole=True)
+    conversions = kept.read().where(F.col("event_type").isin(*asof.CONVERSION_TYPES))
+    conversions.groupBy("attribution_campaign").agg(F.count(F.lit(1)).alias("conversions"), revenue_sum().alias("revenue")).write.json(
+        f"{new_work_dir(spark, 'conversion_attribution')}/report")
+    return conversions.select("event_id", "user_id", "campaign_id", "event_type", "timestamp", "revenue", "touch_event_id", "touch_type",
+                              "touch_time", "attribution_campaign", "attribution_source")
+
+
+def point_in_time_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the events with the profile and campaign versions that were current when they happened."""
+    path = f"{new_work_dir(spark, 'point_in_time_events')}/events"
+    asof.enrich_as_of(_events(spark, data_dir), read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "campaigns")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def serving_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the serving table with metrics recomputed from the events; the number of keys per status is written as a report."""
+    root = new_work_dir(spark, "serving_reconciliation")
+    sync.reconcile(metrics.daily_metrics(_events(spark, data_dir)), read_table(spark, data_dir, "serving_daily_metrics")).write.parquet(f"{root}/keys")
+    keys = spark.read.parquet(f"{root}/keys")
+    keys.groupBy("status").count().write.json(f"{root}/report")
+    return keys
+
+
 # --- streaming jobs ----------------------------------------------------------------------------
 
 def campaign_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -553,3 +604,10 @@ def realtime_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-minute windows sliding by 5 minutes over the event stream, late rows included."""
     return _totals_stream(spark, data_dir, windows.sliding_totals, windows.window_report, "sliding_metrics_stream")
+
+
+def enriched_event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the topic with profile, device and behaviour data, published to the enriched topic's file stand-in."""
+    return enriched.enriched_event_publish_job(
+        spark, stream_table(spark, data_dir, "event_messages"), read_table(spark, data_dir, "user_profiles"),
+        read_table(spark, data_dir, "user_behaviors"), new_work_dir(spark, "enriched_event_publish"))

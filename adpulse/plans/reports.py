@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.scores import performance_score
 from adpulse.functions.text import campaign_platform_key, json_text_is_object, json_value
 from adpulse.functions.text import event_time_keys as time_keys
-from adpulse.operators import enrich, metrics, ranking, reports, running, windows
+from adpulse.operators import enrich, funnels, metrics, ranking, reports, running, windows
 from adpulse.operators.parsing import filter_event_types
 from adpulse.operators.tables import recent_event_detail as keep_recent
 from adpulse.plans.params import CALENDAR, day, ts
@@ -308,3 +308,23 @@ def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = metrics.campaign_platform_totals(_events(spark, data_dir))
     return ranking.ordered_report(totals, ["campaign_id", "platform"], CALENDAR.report_row_limit)
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per campaign who saw it, then clicked, then converted within a day."""
+    return funnels.conversion_funnel(read_table(spark, data_dir, "campaign_events"))
+
+
+def install_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each campaign's installed users who are active again so many days later."""
+    return funnels.install_retention(read_table(spark, data_dir, "campaign_events"), read_table(spark, data_dir, "user_behaviors"))
+
+
+def campaign_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign totals at four levels, down to day, platform and country."""
+    return funnels.campaign_drilldown(read_table(spark, data_dir, "campaign_events"))
+
+
+def ab_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test bucket of a campaign against its other buckets."""
+    return funnels.ab_test_report(read_table(spark, data_dir, "campaign_events"))

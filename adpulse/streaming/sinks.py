@@ -33,6 +33,27 @@ class KeyedUpdateSink:
             self.merge(stored).write.mode("overwrite").parquet(f"{_compacted(self.path)}/upto={batch_id}")
 
 
+class MessageSink(KeyedUpdateSink):
+    """``foreachBatch`` target for keyed messages: each batch is stored, then sent to the broker at ``servers``, if any.
+
+    The stored messages are the file stand-in of the topic and hold each message once, also
+    after a restart.  To the broker a batch that was cut short is sent again from what was
+    stored, so no message is lost; consumers tell repeats by the header ``batch`` and the key.
+    """
+
+    def __init__(self, path: str, encode, servers: str | None = None, topic: str | None = None):
+        super().__init__(path, encode)
+        self.servers, self.topic = servers, topic
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        if self.servers:
+            stored = batch.sparkSession.read.parquet(f"{self.path}/_batch={batch_id}")
+            header = F.array(F.struct(F.lit("batch").alias("key"), F.lit(str(batch_id)).cast("binary").alias("value")))
+            (stored.select("key", "value", header.alias("headers")).write.format("kafka")
+             .option("kafka.bootstrap.servers", self.servers).option("includeHeaders", "true").option("topic", self.topic).save())
+
+
 def newest_per_key(keys: list[str]):
     """The ``merge`` of rows that replace earlier ones of the same key."""
     def merge(rows: DataFrame) -> DataFrame:
