@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 from adpulse.llm.byte_bpe import SPLIT_PATTERN
 from adpulse.llm.pair_bpe import slices
 
-MAX_STATES = 300_000    # kept per task process; beyond it the transducer starts anew
-MAX_WORDS = 500_000     # pre-tokens whose ids are remembered, of at most _SHORT characters
+# Kept per task process; later ones are worked out again each time.  Frequent ones come early.
+MAX_STATES = 120_000
+MAX_WORDS = 200_000     # pre-tokens whose ids are remembered, of at most _SHORT characters
 _SHORT = 40
 
 
@@ -39,10 +40,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _State:
-    __slots__ = ("last", "pending", "open", "steps", "rest")
+    __slots__ = ("before", "pending", "open", "steps", "rest")
 
-    def __init__(self, last, pending, open_, rest):
-        self.last = last          # the token written last, or None
+    def __init__(self, before, pending, open_, rest):
+        self.before = before      # what still matters of the token written last: see ``context``
         self.pending = pending    # bytes read but not yet written as tokens
         self.open = open_         # tokenisations in progress: tokens so far, and where the unfinished one starts
         self.rest = rest          # ids to write if the input ends here
@@ -57,11 +58,8 @@ class ByteTransducer:
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        self.start = _State(None, b"", [((), 0)], ())
-        self.states = {(None, b""): self.start}
+        self.start = _State((), b"", [((), 0)], ())
+        self.states = {((), b""): self.start}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens that merging joins last to make ``token``; None if merging its bytes doesn't give it."""
@@ -88,12 +86,18 @@ class ByteTransducer:
             self._edges[token, side] = found
         return self._edges[token, side]
 
-    def are_neighbours(self, left: bytes | None, right: bytes) -> bool:
-        """Whether ``right`` may follow ``left``: at no time does a merge reach over their border."""
-        if left is None:
-            return True
+    def context(self, edge: list[tuple[bytes, int]], pending: bytes) -> tuple[tuple[bytes, int], ...]:
+        """Those parts of a token's end that could still merge with what begins with ``pending``.
+
+        Mostly there are none: states after different tokens are then one and the same.
+        """
+        return tuple([(part, until) for part, until in edge if part + pending in self.beginnings
+                      or any(part + pending[:k] in self.ranks for k in range(1, len(pending) + 1))])
+
+    def are_neighbours(self, left: list[tuple[bytes, int]], right: bytes) -> bool:
+        """Whether ``right`` may follow a token with the end ``left``: at no time does a merge reach over their border."""
         get = self.ranks.get
-        for a, a_until in self.edge(left, 1):
+        for a, a_until in left:
             for b, b_until in self.edge(right, 0):
                 rank = get(a + b)
                 if rank is not None and rank < a_until and rank <= b_until:
@@ -101,13 +105,13 @@ class ByteTransducer:
         return True
 
     def _step(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
-        """The transition of ``state`` on ``byte``, worked out once."""
+        """The transition of ``state`` on ``byte``: ids to write and the next state."""
         pending = state.pending + bytes((byte,))
         going, complete = [], None
         for tokens, begin in state.open:
             part = pending[begin:]
             if complete is None and part in self.ranks and self.halves(part) and self.are_neighbours(
-                    tokens[-1] if tokens else state.last, part):
+                    self.edge(tokens[-1], 1) if tokens else state.before, part):
                 complete = (*tokens, part)
             if part in self.beginnings:
                 going.append((tokens, begin))
@@ -122,19 +126,19 @@ class ByteTransducer:
         going.append((complete, len(pending)))
         written = complete[:agreed]
         cut = sum(map(len, written))
-        key = (written[-1] if written else state.last, pending[cut:])
-        if key not in self.states:
-            self.states[key] = _State(*key, [(tokens[agreed:], begin - cut) for tokens, begin in going],
-                                      tuple([self.ranks[t] for t in complete[agreed:]]))
-        found = state.steps[byte] = (tuple([self.ranks[t] for t in written]), self.states[key])
-        return found
+        key = (self.context(self.edge(written[-1], 1) if written else state.before, pending[cut:]), pending[cut:])
+        following = self.states.get(key) or _State(*key, [(tokens[agreed:], begin - cut) for tokens, begin in going],
+                                                   tuple([self.ranks[t] for t in complete[agreed:]]))
+        step = (tuple([self.ranks[t] for t in written]), following)
+        if key in self.states or len(self.states) < MAX_STATES:
+            self.states[key] = following
+            state.steps[byte] = step
+        return step
 
     def encode(self, piece: bytes) -> list[int]:
         """Ids of one pre-token; a pre-token that is itself a token is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > MAX_STATES:
-            self._reset()
         ids, state = [], self.start
         for byte in piece:
             written, state = state.steps.get(byte) or self._step(state, byte)
@@ -184,9 +188,7 @@ class TextEncoder:
             ids = known.get(piece)
             if ids is None:
                 ids = self.transducer.encode(piece.encode())
-                if len(piece) <= _SHORT:
-                    if len(known) >= MAX_WORDS:
-                        known.clear()
+                if len(piece) <= _SHORT and len(known) < MAX_WORDS:
                     known[piece] = ids
             out += ids
         return out

@@ -113,17 +113,26 @@ def _scores(anchors: np.ndarray, rows: np.ndarray, a: np.ndarray, r: np.ndarray)
     return np.concatenate(parts) if parts else np.zeros(0, "int64")
 
 
-def best(anchors: np.ndarray, rows: Block, bounds: tuple[np.ndarray, np.ndarray], allowed: np.ndarray, count: int,
-         least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor its ``count`` highest allowed rows scoring from ``least`` to ``most``: anchor, row and score."""
+def candidates(anchors: np.ndarray, rows: Block, bounds: tuple[np.ndarray, np.ndarray], allowed: np.ndarray, count: int,
+               least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of all pairs that can be among an anchor's ``count`` best in one of its ranges: anchor, row and score.
+
+    ``least`` and ``most`` hold the ranges of scores, a column each.
+    """
     below, above = bounds
-    possible = allowed & (above >= least[:, None]) & (below <= most[:, None])
+    possible = allowed & (above >= least.min(axis=1, keepdims=True)) & (below <= most.max(axis=1, keepdims=True))
     if len(rows.id) > count:
-        # Rows surely in range: others must be able to reach the last of the best among them.
-        sure = np.where(possible & (below >= least[:, None]) & (above <= most[:, None]), below, -np.inf)
-        possible &= above >= np.partition(sure, -count, axis=1)[:, -count, None]
+        # Rows surely in every range: others must be able to reach the last of the best among them.
+        sure = possible & (below >= least.max(axis=1, keepdims=True)) & (above <= most.min(axis=1, keepdims=True))
+        for a in np.flatnonzero(np.count_nonzero(sure, axis=1) >= count):
+            possible[a] &= above[a] >= np.partition(below[a, sure[a]], -count)[-count]
     a, r = np.nonzero(possible)
-    score = _scores(anchors, rows.vector, a, r)
+    return a, r, _scores(anchors, rows.vector, a, r)
+
+
+def best(rows: Block, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, least: np.ndarray, most: np.ndarray) -> tuple:
+    """Each anchor's ``count`` highest of the scored pairs from ``least`` to ``most``."""
+    a, r, score = pairs
     fits = (score >= least[a]) & (score <= most[a])
     a, r, score = a[fits], r[fits], score[fits]
     order = np.lexsort((rows.id[r], -score, a))
@@ -190,7 +199,8 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3
     def same_label(tile, block, others, bounds):
         allowed = (block.label[:, None] == others.label) & (block.id[:, None] != others.id)
         everything = np.full(len(block.id), np.inf)
-        a, r, score = best(block.vector, others, bounds, allowed, positives, -everything, everything)
+        pairs = candidates(block.vector, others, bounds, allowed, positives, -everything[:, None], everything[:, None])
+        a, r, score = best(others, pairs, positives, -everything, everything)
         return block.id[a], others.id[r], others.id[r], score
 
     near = checkpointed(_first(_search(_meetings(data, anchors, n_rows, n_anchors), size, same_label), ["anchor_id"], positives))
@@ -200,14 +210,16 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3
     def other_label(tile, block, others, bounds):
         allowed = block.label[:, None] != others.label
         wanted = tile.field("positives").to_pylist()
+        width = max(map(len, wanted))
+        # An anchor with fewer positives repeats its first, whose finds are then left out.
+        ids, scores = (np.array([[w[k if k < len(w) else 0][c] for k in range(width)] for w in wanted], "int64") for c in ("id", "score"))
+        low, high = -(-least * scores // 100), most * scores // 100  # whole scores between the percentages
+        pairs = candidates(block.vector, others, bounds, allowed, negatives, low, high)
         out = []
-        for k in range(max(map(len, wanted))):
-            has = np.array([len(w) > k for w in wanted])
-            ids, scores = (np.array([w[k][c] if len(w) > k else 0 for w in wanted], "int64") for c in ("id", "score"))
-            # Whole scores between the percentages.
-            low, high = -(-least * scores // 100), most * scores // 100
-            a, r, score = best(block.vector, others, bounds, allowed & has[:, None], negatives, low, high)
-            out.append((block.id[a], ids[a], others.id[r], score))
+        for k in range(width):
+            a, r, score = best(others, pairs, negatives, low[:, k], high[:, k])
+            real = np.array([len(w) > k for w in wanted])[a]
+            out.append((block.id[a][real], ids[a, k][real], others.id[r][real], score[real]))
         return [np.concatenate(c) for c in zip(*out)]
 
     hard = _first(_search(_meetings(data, anchors.join(targets, "id"), n_rows, n_anchors), size, other_label), ["anchor_id", "positive_id"], negatives)

@@ -44,7 +44,7 @@ def test_random_strings(path, library):
     assert encoder.ids(long) == library.encode_ordinary(long)
 
 
-def test_states_are_built_anew_beyond_their_limit(path, library, monkeypatch):
+def test_states_beyond_the_limit_are_worked_out_again(path, library, monkeypatch):
     monkeypatch.setattr(byte_transducer, "MAX_STATES", 20)
     encoder = byte_transducer.TextEncoder(path)
     text = "unverhofft kommt manchmal oftmals, antidisestablishmentarianism"
