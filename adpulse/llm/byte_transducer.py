@@ -260,13 +260,16 @@ def _decoder(rank_file: str) -> Utf8Stream:
     return Utf8Stream({i: token for token, i in read_ranks(rank_file).items()})
 
 
-def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", decoded: str | None = None) -> DataFrame:
     """``id_col`` and ``ids``, the token ids of the whole text, one row per row of ``docs``.
 
     NULL and empty texts have no ids.  Strings that look like special tokens are ordinary text.
+    With ``decoded``, a column of that name has what the ids decode to: the same as
+    :func:`decode` adds, without a second Python process for each task.
     """
     picked = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    schema = T.StructType([picked.schema["id"], T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
+    schema = T.StructType([picked.schema["id"], T.StructField("ids", T.ArrayType(T.IntegerType(), False))]
+                          + ([T.StructField("decoded", T.StringType())] if decoded else []))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -275,9 +278,11 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
                 ids = [np.array(encoder.ids(text.as_py()), "int32") for text in b.column("text")[start:end]]
                 offsets = np.cumsum([0, *map(len, ids)])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([b.column("id")[start:end], lists], names=["id", "ids"])
+                texts = [pa.array([_decoder(rank_file).decode(i.tolist()) for i in ids], pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([b.column("id")[start:end], lists, *texts], names=schema.names)
 
-    return picked.mapInArrow(per_batch, schema).withColumnRenamed("id", id_col)
+    coded = picked.mapInArrow(per_batch, schema)
+    return coded.select(F.col("id").alias(id_col), "ids", *([F.col("decoded").alias(decoded)] if decoded else []))
 
 
 def decode(encoded: DataFrame, rank_file: str, ids_col: str = "ids", to: str = "decoded") -> DataFrame:

@@ -67,4 +67,4 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level token ids of every document and the text they decode to, as digests."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    return byte_transducer.digests(byte_transducer.decode(byte_transducer.encode(documents(spark, data_dir), ranks), ranks))
+    return byte_transducer.digests(byte_transducer.encode(documents(spark, data_dir), ranks, decoded="decoded"))

@@ -25,6 +25,8 @@ def test_ids_and_text_of_documents(spark, docs, rows, path, library):
     encoded = byte_transducer.decode(byte_transducer.encode(docs, path), path)
     got = sorted(((r.doc_id, r.ids, r.decoded) for r in encoded.collect()), key=str)
     assert got == sorted(((r.doc_id, library.encode_ordinary(r.text or ""), r.text or "") for r in rows), key=str)
+    at_once = byte_transducer.encode(docs, path, decoded="back").collect()
+    assert sorted(((r.doc_id, r.ids, r.back) for r in at_once), key=str) == got
     one = next(r for r in rows if r.doc_id is not None and len(r.text or "") > 50)
     summary = byte_transducer.digests(encoded).where(f"doc_id = {one.doc_id}").first()
     ids = library.encode_ordinary(one.text)
