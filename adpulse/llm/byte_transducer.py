@@ -13,6 +13,7 @@ unfinished character, and writes the characters that became complete.
 from __future__ import annotations
 
 import base64
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +29,8 @@ from adpulse.llm.byte_bpe import SPLIT_PATTERN
 from adpulse.llm.pair_bpe import slices
 
 # Kept per task process; later ones are worked out again each time.  Frequent ones come early.
-MAX_STATES = 120_000
-MAX_WORDS = 200_000     # pre-tokens whose ids are remembered, of at most _SHORT characters
+MAX_STATES = 300_000
+MAX_WORDS = 500_000     # pre-tokens whose ids are remembered, of at most _SHORT characters
 _SHORT = 40
 
 
@@ -280,6 +281,7 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
                 texts = [pa.array([_decoder(rank_file).decode(i.tolist()) for i in ids], pa.string())] if decoded else []
                 yield pa.RecordBatch.from_arrays([b.column("id")[start:end], lists, *texts], names=schema.names)
+                gc.freeze()  # the states stay: Python need not look through them for garbage each time
 
     coded = picked.mapInArrow(per_batch, schema)
     return coded.select(F.col("id").alias(id_col), "ids", *([F.col("decoded").alias(decoded)] if decoded else []))
