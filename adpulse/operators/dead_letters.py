@@ -65,9 +65,12 @@ def _text_of(f: Column) -> Column:
     return F.when(json_kind(f).isin("STRING", "NUMBER", "BOOLEAN"), F.variant_get(f, "$", "string"))
 
 
-def decode_dead_letters(dead_letters: DataFrame) -> DataFrame:
+def decode_dead_letters(dead_letters: DataFrame, with_original: bool = False) -> DataFrame:
     """Decode each dead letter with defaults and classify its error.
 
+    ``with_original`` adds ``original_event`` (a VARIANT) and ``failed_at`` as in the message:
+    written as a JSON line, such a row is a dead letter again and can be retried.
+
     Undecodable values (NULL, not JSON, not an object) give decoded=false and
     NULL derived columns.  The JSON is parsed once per row.
     """
@@ -78,13 +81,15 @@ def decode_dead_letters(dead_letters: DataFrame) -> DataFrame:
     inner_id = F.when(json_kind(inner) == "OBJECT", _text_of(json_get(inner, "event_id")))
     event_id = F.coalesce(inner_id, _text_of(json_get(orig, "event_id")), F.lit("unknown"))
     staged = staged.select("offset", json_text_is_object(F.col("value"), v).alias("decoded"), event_id.alias("_event_id"),
-                           _error_message(v).alias("_msg"), _retry_count(v).alias("_retry"))
+                           _error_message(v).alias("_msg"), _retry_count(v).alias("_retry"),
+                           *([orig.alias("original_event"), _text_of(json_get(v, "failed_at")).alias("failed_at")] if with_original else []))
     return staged.select(
         "offset", "decoded",
         F.when(F.col("decoded"), F.col("_event_id")).alias("event_id"),
         F.when(F.col("decoded"), F.col("_msg")).alias("error_message"),
         F.when(F.col("decoded"), F.col("_retry")).alias("retry_count"),
         F.when(F.col("decoded"), error_category(F.col("_msg"))).alias("category"),
+        *(["original_event", "failed_at"] if with_original else []),
     )
 
 

@@ -11,7 +11,7 @@ import zlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from adpulse.functions.rates import revenue_sum
 from adpulse.operators import asof, dead_letters, enrich, incremental, lake, metrics, reports, sync, tables, versioning, windows
@@ -399,8 +399,9 @@ def dead_letter_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_triage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and classify dead letters; export them as JSON lines with per-category counts."""
     root = new_work_dir(spark, "dead_letter_triage")
-    decoded = dead_letters.decode_dead_letters(read_table(spark, data_dir, "dead_letter_messages"))
-    sinks.write_json_lines(decoded.where("decoded"), f"{root}/export")
+    letters = read_table(spark, data_dir, "dead_letter_messages")
+    decoded = dead_letters.decode_dead_letters(letters)
+    sinks.write_json_lines(dead_letters.decode_dead_letters(letters, with_original=True).where("decoded"), f"{root}/export")
     dead_letters.dead_letter_stats(decoded, F.current_timestamp()).write.json(f"{root}/stats")
     return decoded
 
@@ -568,11 +569,12 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded dead letters written as JSON lines and read back."""
+    """Decoded dead letters with their original event, written as JSON lines and read back (the event as JSON text)."""
     root = new_work_dir(spark, "dead_letter_export")
-    decoded = dead_letters.decode_dead_letters(read_table(spark, data_dir, "dead_letter_messages")).where("decoded")
+    decoded = dead_letters.decode_dead_letters(read_table(spark, data_dir, "dead_letter_messages"), with_original=True).where("decoded")
     sinks.write_json_lines(decoded, f"{root}/export")
-    return spark.read.schema(decoded.schema).json(f"{root}/export")
+    as_text = StructType([StructField(f.name, StringType()) if f.name == "original_event" else f for f in decoded.schema])
+    return spark.read.schema(as_text).json(f"{root}/export")
 
 
 def daily_revenue_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
