@@ -6,15 +6,17 @@ state holds all of them.  As soon as they agree on their next token, that token
 written, so the transducer looks ahead by no more bytes than it takes to tell them apart,
 and holds only those.  States are worked out when a text first reaches them and kept.
 
-Decoding runs the other way: each id moves a UTF-8 state machine, whose state is the
-unfinished character, and writes the characters that became complete.
+Decoding runs the other way: the bytes of the ids move a UTF-8 state machine, whose state
+is the unfinished character, and it writes the characters that became complete.
 """
 
 from __future__ import annotations
 
 import base64
+import codecs
 import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -195,60 +197,21 @@ class TextEncoder:
         return out
 
 
-# Second bytes allowed after these first bytes of a character; all others allow 0x80 to 0xBF.
-SECOND_BYTES = {0xE0: (0xA0, 0xBF), 0xED: (0x80, 0x9F), 0xF0: (0x90, 0xBF), 0xF4: (0x80, 0x8F)}
-
-
-def _length(first: int) -> int:
-    """Bytes of a character by its first byte; 0 if none starts with it."""
-    return 1 if first < 0x80 else 2 if 0xC2 <= first < 0xE0 else 3 if 0xE0 <= first < 0xF0 else 4 if 0xF0 <= first < 0xF5 else 0
-
-
 class Utf8Stream:
-    """UTF-8 state machine over token ids; its state is the unfinished character (up to three bytes).
+    """Token ids -> text through an incremental UTF-8 state machine, which holds the unfinished character (up to three bytes).
 
     Bytes that are no UTF-8 become U+FFFD, one for each longest beginning of a character.
     """
 
+    RUN = 4096  # ids whose bytes are fed to the machine at once
+
     def __init__(self, tokens: dict[int, bytes]):
         self.tokens = tokens
-        self.steps: dict[bytes, dict[int, tuple[str, bytes]]] = {b"": {}}
-
-    @staticmethod
-    def advance(unfinished: bytes, data: bytes) -> tuple[str, bytes]:
-        """The characters that ``data`` completes, and what is unfinished after it."""
-        out = []
-        for byte in data:
-            if unfinished:
-                low, high = SECOND_BYTES.get(unfinished[0], (0x80, 0xBF)) if len(unfinished) == 1 else (0x80, 0xBF)
-                if low <= byte <= high:
-                    unfinished += bytes((byte,))
-                    if len(unfinished) == _length(unfinished[0]):
-                        out.append(unfinished.decode())
-                        unfinished = b""
-                    continue
-                out.append("�")
-                unfinished = b""
-            size = _length(byte)
-            if size > 1:
-                unfinished = bytes((byte,))
-            else:
-                out.append(chr(byte) if size else "�")
-        return "".join(out), unfinished
 
     def decode(self, ids: list[int]) -> str:
-        out, unfinished = [], b""
-        steps = self.steps[unfinished]
-        for i in ids:
-            step = steps.get(i)
-            if step is None:
-                step = steps[i] = self.advance(unfinished, self.tokens[i])
-            text, following = step
-            out.append(text)
-            if following != unfinished:
-                unfinished = following
-                steps = self.steps.setdefault(unfinished, {})
-        return "".join(out) + ("�" if unfinished else "")
+        machine = codecs.getincrementaldecoder("utf-8")("replace")
+        runs = [machine.decode(b"".join(map(self.tokens.__getitem__, ids[i:i + self.RUN]))) for i in range(0, len(ids), self.RUN)]
+        return "".join(runs) + machine.decode(b"", final=True)
 
 
 @lru_cache(maxsize=1)
@@ -261,6 +224,17 @@ def _decoder(rank_file: str) -> Utf8Stream:
     return Utf8Stream({i: token for token, i in read_ranks(rank_file).items()})
 
 
+@contextmanager
+def _no_garbage_search() -> Iterator[None]:
+    """The states made meanwhile stay: Python need not look through them for garbage, now or later."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.freeze()
+        gc.enable()
+
+
 def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", decoded: str | None = None) -> DataFrame:
     """``id_col`` and ``ids``, the token ids of the whole text, one row per row of ``docs``.
 
@@ -276,12 +250,12 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
         for b in batches:
             for start, end in slices(b.column("text")):
                 encoder = _encoder(rank_file)
-                ids = [np.array(encoder.ids(text.as_py()), "int32") for text in b.column("text")[start:end]]
+                with _no_garbage_search():
+                    ids = [np.array(encoder.ids(text.as_py()), "int32") for text in b.column("text")[start:end]]
                 offsets = np.cumsum([0, *map(len, ids)])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
                 texts = [pa.array([_decoder(rank_file).decode(i.tolist()) for i in ids], pa.string())] if decoded else []
                 yield pa.RecordBatch.from_arrays([b.column("id")[start:end], lists, *texts], names=schema.names)
-                gc.freeze()  # the states stay: Python need not look through them for garbage each time
 
     coded = picked.mapInArrow(per_batch, schema)
     return coded.select(F.col("id").alias(id_col), "ids", *([F.col("decoded").alias(decoded)] if decoded else []))

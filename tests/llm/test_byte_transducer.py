@@ -53,7 +53,8 @@ def test_states_beyond_the_limit_are_worked_out_again(path, library, monkeypatch
     assert encoder.ids(text) == library.encode_ordinary(text)
 
 
-def test_stream_decoding_of_broken_characters():
+def test_stream_decoding_of_broken_characters(monkeypatch):
+    monkeypatch.setattr(byte_transducer.Utf8Stream, "RUN", 3)  # characters reach over the ends of runs
     rng = random.Random(6)
     stream = byte_transducer.Utf8Stream({i: bytes([i]) for i in range(256)})
     for _ in range(5000):
