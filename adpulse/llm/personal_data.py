@@ -115,8 +115,10 @@ def _cut(start: Column, end: Column) -> Column:
     """Characters ``start`` to ``end`` of the text, from its column ``wide``.
 
     With four bytes a character, no part needs counting from the start of the text.
+    Decoding drops one byte order mark in front, so it is given one beside the part's own.
     """
-    return F.decode(F.substring("wide", start * 4 + 1, (end - start) * 4), "UTF-32")
+    mark = F.lit(bytearray(b"\x00\x00\xfe\xff"))
+    return F.decode(F.concat(mark, F.substring("wide", start * 4 + 1, (end - start) * 4)), "UTF-32")
 
 
 def _digits(value: Column) -> Column:

@@ -40,8 +40,12 @@ def _below(z: float) -> float:
 
 
 def encoding(text: str) -> int:
-    """Size of the alphabet the string seems to be written in; 0 for words and numbers."""
-    if text.isdigit() or text.isalpha() and (text.islower() or text.isupper() or text.istitle()):
+    """Size of the alphabet the string seems to be written in; 0 for a capitalised word."""
+    if text.isdigit():
+        return 10
+    if text.isalpha() and (text.islower() or text.isupper()):
+        return 26
+    if text.isalpha() and text.istitle():
         return 0
     if not set(text) - set("0123456789abcdef") or not set(text) - set("0123456789ABCDEF"):
         return 16
@@ -58,16 +62,18 @@ def chance_as_text(text: str) -> float:
     chi2 = sum((c - expected) ** 2 for c in Counter(text).values()) / expected + (size - len(set(text))) * expected
     excess = n * (TEXT_LETTER_EXCESS * size - 1 if size > 16 else 0.6)
     uniform = _below((chi2 - (size - 1 + excess)) / math.sqrt(2 * (size - 1) + 4 * excess))
-    classes = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in text]
-    changes = sum(a != b for a, b in zip(classes, classes[1:]))
-    mean = TEXT_CHANGE_RATE * (n - 1)
-    runs = 1 - _below((changes - 0.5 - mean) / math.sqrt(mean * (1 - TEXT_CHANGE_RATE)))
     codes = [ord(c) for c in text]
     centre = sum(codes) / n
     spread = sum((c - centre) ** 2 for c in codes)
     serial = sum((a - centre) * (b - centre) for a, b in zip(codes, codes[1:])) / spread if spread else 1.0
     if abs(serial) * math.sqrt(n) > MAX_SERIAL:
         return 1.0
+    if size in (10, 26):
+        return min(1.0, max(uniform, 1e-30))  # one class of characters has no runs to test
+    classes = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in text]
+    changes = sum(a != b for a, b in zip(classes, classes[1:]))
+    mean = TEXT_CHANGE_RATE * (n - 1)
+    runs = 1 - _below((changes - 0.5 - mean) / math.sqrt(mean * (1 - TEXT_CHANGE_RATE)))
     product = max(uniform * runs, 1e-30)
     return min(1.0, product * (1 - math.log(product)))  # Fisher's combination of two tests
 

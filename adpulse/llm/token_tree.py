@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from adpulse.llm.byte_bpe import ByteEncoder
 
 LEAF_CHARS = 512
-# A single space between two other characters always begins a pre-token.
-_BORDER = re.compile(r"(?<=\S) (?=\S)")
+# Where a pre-token always begins: at a single space between two other characters, and at white
+# space or punctuation after a letter or digit (of common scripts, which every Unicode version knows).
+_BORDER = re.compile(r"(?<=\S) (?=\S)|(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏА-яぁ-ゖァ-ヺ一-龥가-힣])(?=[\s!-/:-@\[-`{-~、。，！？；：「」（）])")
 TREE = T.StructType([T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("chars", "tokens")])
 EDITS = "array<struct<start:int,length:int,text:string>>"
 
@@ -91,7 +92,7 @@ def edit(text: str, tree: TokenTree, start: int, length: int, new: str, encoder:
     edited = text[:start] + new + text[end:]
     if not text:
         return edited, TokenTree.of_leaves(leaves_of(edited, encoder)), len(edited)
-    # A border stays one if the space and the characters beside it are untouched.
+    # A border stays one if the characters beside it, and those beside its space, are untouched.
     first, low = tree.leaf_at(max(start - 2, 0))
     last, high = tree.leaf_at(end)
     high += tree.chars[tree.width + last]
@@ -129,7 +130,8 @@ def apply_edits(indexed: DataFrame, tokenizer_file: str, text_col: str = "text",
     """Applies each row's edits in order: new text and ``token_tree``, and ``encoded_chars`` that were encoded again.
 
     An edit replaces ``length`` characters from ``start`` by ``text``; places beyond the
-    text are moved to its end.  NULL edits, and NULLs inside them, change nothing.
+    text are moved to its end.  NULL edits, and NULLs inside them, change nothing.  A column
+    already named ``encoded_chars`` is replaced.
     """
     indexed = indexed.drop("encoded_chars")
     schema = T.StructType(indexed.schema.fields + [T.StructField("encoded_chars", T.LongType())])

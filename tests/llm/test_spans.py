@@ -1,6 +1,7 @@
 """Personal data and secrets against plain patterns."""
 
 import hashlib
+import random
 import re
 
 from adpulse.llm import personal_data, secret_scan
@@ -84,6 +85,13 @@ def test_redaction_replaces_exactly_the_spans(docs, rows):
     assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=key) == sorted(want, key=key)
 
 
+def test_redaction_keeps_byte_order_marks(spark):
+    # Made-up addresses; U+FEFF at the start of the text and of the part after a span.
+    rows = [(1, "\ufeffwrite to a@b.example\ufeff\ufeff or c@d.example")]
+    got = personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    assert got.text == "\ufeffwrite to <EMAIL>\ufeff\ufeff or <EMAIL>"
+
+
 def test_secrets_match_plain_patterns(docs, rows):
     got = check_report(secret_scan.summary(secret_scan.secrets_report(docs)), PLAIN_SECRETS, rows)
     # The made-up random string is reported, ordinary words are not.
@@ -98,6 +106,23 @@ def test_chance_tells_random_strings_from_words():
         assert secret_scan.chance_as_text(ordinary) > 1e-3
 
 
+def test_random_strings_of_one_case_or_of_digits():
+    # Strings made up by a random generator, and ordinary letters and digits of the same length.
+    draw = random.Random(4)
+    for alphabet, plain in (("abcdefghijklmnopqrstuvwxyz", "thequickbrownfoxjumpsoverthelazydogandthenitsleepsinthewarmafternoonsun"),
+                            ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ALLUSERSHAVETOREADTHESETERMSBEFORETHEYSTARTTOUSETHESERVICEATTHEIRHOMES"),
+                            ("0123456789", "20240101000020240102000020240103000020240104000020240105000020240106")):
+        chances = sorted(secret_scan.chance_as_text("".join(draw.choices(alphabet, k=128))) for _ in range(101))
+        assert chances[50] < 1e-3 < secret_scan.chance_as_text(plain)
+
+
+def test_limits_accept_few_false_discoveries(spark):
+    """The largest bin whose expected false share among the reported strings is small, per length class."""
+    rows = [(0, 10.0 ** -6)] * 50 + [(0, 0.5)] * 950 + [(1, (i + 1) / 1000) for i in range(1000)]
+    got = secret_scan.limits(spark.createDataFrame(rows, "class int, chance double"))
+    assert got == {0: 10.0 ** -6}
+
+
 def test_empty_tables(spark):
     none = texts.empty(spark)
     assert personal_data.personal_data_report(none).count() == 0

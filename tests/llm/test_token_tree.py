@@ -13,7 +13,7 @@ def test_counts_after_random_edits(rows, vocabulary, monkeypatch):
     monkeypatch.setattr(token_tree, "LEAF_CHARS", 20)
     encoder = ByteEncoder(vocabulary("byte_bpe_50k.json"), literal_specials=True)
     draw = random.Random(3)
-    pieces = ["", " ", "  ", "\n", "'", "'re", "x", " word", "123", "\n\n ", "é", "a longer part with words, and more of them to split leaves "]
+    pieces = ["", " ", "  ", "\n", "'", "'re", "x", " word", "123", "\n\n ", "é", "。", "語、", "_", "a longer part with words, and more of them to split leaves "]
     for r in rows[:60]:
         text = (r.text or "")[:600]
         tree = token_tree.TokenTree.of_leaves(token_tree.leaves_of(text, encoder))
@@ -25,6 +25,15 @@ def test_counts_after_random_edits(rows, vocabulary, monkeypatch):
             assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encoder.ids(text)))
 
 
+def test_one_edit_in_text_without_spaces(vocabulary):
+    encoder = ByteEncoder(vocabulary("byte_bpe_50k.json"), literal_specials=True)
+    for sentence in ("今日は天気がいいので散歩に行きます。", "one\ttwo,three\n", "x=1;y2=[3];"):
+        text = sentence * 2000
+        tree = token_tree.TokenTree.of_leaves(token_tree.leaves_of(text, encoder))
+        edited, tree, encoded = token_tree.edit(text, tree, 9000, 1, "q", encoder)
+        assert tree.tokens[1] == len(encoder.ids(edited)) and encoded < 2000
+
+
 def test_edits_of_documents(spark, docs, vocabulary):
     path = vocabulary("byte_bpe_50k.json")
     edits = F.when(F.col("doc_id") % 5 != 0, F.expr("array(named_struct('start', 3, 'length', 2, 'text', 'new words'), null, named_struct('start', 900, 'length', 5, 'text', null))"))
