@@ -127,15 +127,14 @@ def switch_location(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"REFRESH TABLE {table}")
 
 
-def read_layout(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned folder with the declared schema (partition values stay text, no inference)."""
-    return spark.read.schema(schema).parquet(path)
+def processed_before(as_of: Column, days: int = 30, column: str = "processed_at") -> Column:
+    """Whether ``column`` is earlier than as_of - days; NULL if it is NULL."""
+    return F.col(column) < as_of - F.expr(f"INTERVAL {int(days)} DAYS")
 
 
 def retention_keep(events: DataFrame, as_of: Column, days: int = 30, column: str = "processed_at") -> DataFrame:
     """Rows to keep: ``column`` NULL or not earlier than as_of - days (a row at the cutoff stays)."""
-    cutoff = as_of - F.expr(f"INTERVAL {int(days)} DAYS")
-    return events.where(~F.coalesce(F.col(column) < cutoff, F.lit(False)))
+    return events.where(~F.coalesce(processed_before(as_of, days, column), F.lit(False)))
 
 
 def recent_event_detail(events: DataFrame, as_of: Column, hours: int = 24) -> DataFrame:
@@ -160,12 +159,6 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.to_date("timestamp"))
 
 
-def overwrite_day(events: DataFrame, corrected: DataFrame, day: Column) -> DataFrame:
-    """Rows off ``day`` (NULL times included) unchanged, plus the corrected rows of that day."""
-    on_day = F.coalesce(F.to_date("timestamp") == day, F.lit(False))
-    return events.where(~on_day).unionByName(corrected.where(F.to_date("timestamp") == day))
-
-
 def newest_per_event(events: DataFrame, key: str = "event_id", order: str = "processed_at",
                      count_as: str | None = None) -> DataFrame:
     """One row per key: the copy with the greatest ``order`` (ties: the greatest values), optionally with a copy count."""

@@ -20,7 +20,7 @@ from adpulse.plans.messages import middle_version, profile_history
 from adpulse.plans.params import CALENDAR, day, ts
 from adpulse.session import new_work_dir
 from adpulse.sources import messages, sinks
-from adpulse.sources.schemas import CAMPAIGN_EVENTS, ENRICHED_EVENTS, EVENT_ATTRIBUTION_COLUMNS, SERVING_DAILY_METRICS, columns
+from adpulse.sources.schemas import CAMPAIGN_EVENTS, CAMPAIGN_SUMMARIES, ENRICHED_EVENTS, EVENT_ATTRIBUTION_COLUMNS, SERVING_DAILY_METRICS, columns
 from adpulse.sources.tables import read_table, stream_table
 from adpulse.streaming import enriched
 from adpulse.streaming import jobs as streams
@@ -38,6 +38,19 @@ def _events(spark, data_dir):
     return read_table(spark, data_dir, "campaign_events")
 
 
+def lasting_name(data_dir: str, table: str) -> str:
+    """The name under which ``table`` is kept for this data folder, the same in every run."""
+    return f"{DATABASE}.{table}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+def event_table(spark: SparkSession, data_dir: str, name: str) -> lake.DatedTable:
+    """The lasting event table ``name``; a new one is loaded with the stored events."""
+    table = lake.DatedTable(spark, name, EVENTS_WITH_DATE, "event_date")
+    if not table.version():
+        table.replace(tables.with_event_date(_events(spark, data_dir)))
+    return table
+
+
 # --- table creation and loads --------------------------------------------------------------
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,28 +208,25 @@ def event_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ENRICHED_EVENTS).parquet(path).select(*cols)
 
 
-def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per event_id (latest processed copy) with its copy count, written as the new event table."""
-    root = new_work_dir(spark, "dedup_events")
+DEDUPLICATED_EVENTS = StructType(EVENTS_WITH_DATE.fields + columns("copies BIGINT").fields)
+
+
+def deduplicate_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One row per event_id (latest processed copy) with its copy count, upserted into the lasting event table."""
+    kept = lake.DatedTable(spark, table or lasting_name(data_dir, "unique_events"), DEDUPLICATED_EVENTS, "event_date")
+    kept.upsert(tables.with_event_date(tables.newest_per_event(_events(spark, data_dir), count_as="copies")), ["event_id"])
     cols = ["event_id", "user_id", "campaign_id", "event_type", "platform", "timestamp", "revenue", "processed_at"]
-    tables.newest_per_event(_events(spark, data_dir), count_as="copies").write.parquet(f"{root}/campaign_events")
-    return spark.read.parquet(f"{root}/campaign_events").select(*cols, "copies")
+    return kept.read().select(*cols, "copies")
 
 
 def event_retention_job(spark: SparkSession, data_dir: str, as_of: str = CALENDAR.as_of,
-                        days: int = CALENDAR.retention_days) -> DataFrame:
-    """Remove events processed more than ``days`` before ``as_of``: rewrite the table, switch to it, report the rows removed."""
-    root = new_work_dir(spark, "retention")
-    name = load_event_table(spark, data_dir, root)
-    current = spark.table(name)
-    before, after = Observation("retention_before"), Observation("retention_after")
-    kept = tables.retention_keep(current.observe(before, F.count(F.lit(1)).alias("rows")), ts(as_of), days)
-    path = f"{root}/campaign_events/v2"
-    tables.write_partitioned(kept.observe(after, F.count(F.lit(1)).alias("rows")), path, tables.EVENT_TABLE_PARTITIONS)
-    tables.switch_location(spark, name, path)
-    removed = int(before.get["rows"]) - int(after.get["rows"])
-    spark.createDataFrame([(removed, int(after.get["rows"]))], "rows_removed BIGINT, rows_kept BIGINT").write.json(f"{root}/report")
-    return spark.table(name).select("event_id", "campaign_id", "event_type", "timestamp", "processed_at")
+                        days: int = CALENDAR.retention_days, table: str | None = None) -> DataFrame:
+    """Remove events processed more than ``days`` before ``as_of``, rewriting only the days that have some; report their number."""
+    kept = event_table(spark, data_dir, table or lasting_name(data_dir, "retained_events"))
+    removed = kept.delete(tables.processed_before(ts(as_of), days))
+    spark.createDataFrame([(removed, kept.read().count())], "rows_removed BIGINT, rows_kept BIGINT").write.json(
+        f"{new_work_dir(spark, 'retention')}/report")
+    return kept.read().select("event_id", "campaign_id", "event_type", "timestamp", "processed_at")
 
 
 def event_table_repartition_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,45 +243,27 @@ def event_table_repartition_job(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.table(reader).select("event_id", "campaign_id", "platform", "event_type", "timestamp", "event_date")
 
 
-def compact_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the event table's small files into ~128 MB files, same partitions, then switch to them."""
-    root = new_work_dir(spark, "compact")
-    name = load_event_table(spark, data_dir, root)
-    prior = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(tables.ROW_GROUP_BYTES))
-    try:
-        path = f"{root}/campaign_events/compacted"
-        tables.write_partitioned(spark.table(name), path, tables.EVENT_TABLE_PARTITIONS, file_bytes=tables.ROW_GROUP_BYTES)
-    finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", prior)
-    tables.switch_location(spark, name, path)
-    return spark.table(name).select("event_id", "campaign_id", "event_type", "timestamp", "processed_at")
+def compact_event_files(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Rewrite the days of the event table that lie in small files into ~128 MB files, same partitions."""
+    kept = event_table(spark, data_dir, table or lasting_name(data_dir, "compacted_events"))
+    kept.compact()
+    return kept.read().select("event_id", "campaign_id", "event_type", "timestamp", "processed_at")
 
 
-def attribution_backfill(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+def attribution_backfill(spark: SparkSession, data_dir: str, user: str | None = None, table: str | None = None) -> DataFrame:
     """Add five attribution columns in place and set three of them for one user's events (the busiest if none is given).
 
-    Existing files are not rewritten: the added columns read as NULL there.
-    The update is one new version holding only the changed rows; the table
-    reads the earlier version minus the updated rows, plus that version.
+    Adding columns rewrites no file: they read as NULL there.  The update is one new
+    version of the table, which rewrites only the days with events of this user.
     """
     from adpulse.plans.reports import busiest
 
-    root = new_work_dir(spark, "attribution")
-    name = load_event_table(spark, data_dir, root)
-    tables.add_columns(spark, name, {c: "STRING" for c in EVENT_ATTRIBUTION_COLUMNS})
-    base = spark.table(name)
+    kept = event_table(spark, data_dir, table or lasting_name(data_dir, "backfilled_events"))
+    kept.add_columns({c: "STRING" for c in EVENT_ATTRIBUTION_COLUMNS})
     user = busiest(_events(spark, data_dir), "user_id") if user is None else user
-    hit = F.col("user_id") == F.lit(user)
-    changed = tables.update_where(base.where(hit), F.lit(True), {
-        "attribution_source": F.lit("organic"), "user_segment": F.lit("high_value"),
-        "experiment_variant": F.lit("control")})
-    version_path = f"{root}/campaign_events/v2_update"
-    changed.withColumn("_version", F.lit(2)).write.parquet(version_path)
-    current = name.replace(".", "_") + "_current"
-    updated = spark.read.parquet(version_path).select(*base.columns)
-    base.where(~F.coalesce(hit, F.lit(False))).unionByName(updated).createOrReplaceTempView(current)
-    return spark.table(current).select("event_id", "user_id", *EVENT_ATTRIBUTION_COLUMNS)
+    kept.update(F.col("user_id") == F.lit(user), {
+        "attribution_source": F.lit("organic"), "user_segment": F.lit("high_value"), "experiment_variant": F.lit("control")})
+    return kept.read().select("event_id", "user_id", *EVENT_ATTRIBUTION_COLUMNS)
 
 
 def correct_day_overwrite(spark: SparkSession, data_dir: str, on: str = CALENDAR.report_day) -> DataFrame:
@@ -349,14 +341,11 @@ def change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices
 
 
-def daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily summaries upserted into the campaign_summaries table on (campaign_id, date, platform)."""
-    root = new_work_dir(spark, "campaign_summaries")
-    fresh = metrics.daily_summary(_events(spark, data_dir), read_table(spark, data_dir, "user_profiles"))
-    table = versioning.VersionedTable(spark, f"{root}/campaign_summaries", "_summary_key")
-    keyed = fresh.withColumn("_summary_key", F.to_json(F.struct("campaign_id", "date", "platform")))
-    table.commit(keyed, "upsert")
-    return table.snapshot().drop("_summary_key")
+def daily_summary_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Daily summaries upserted into the lasting campaign_summaries table on (campaign_id, date, platform)."""
+    kept = lake.DatedTable(spark, table or lasting_name(data_dir, "campaign_summaries"), CAMPAIGN_SUMMARIES, "date")
+    kept.upsert(metrics.daily_summary(_events(spark, data_dir), read_table(spark, data_dir, "user_profiles")), ["campaign_id", "date", "platform"])
+    return kept.read().select(*CAMPAIGN_SUMMARIES.fieldNames())
 
 
 # --- messages, dead letters and exports -------------------------------------------------------
@@ -452,11 +441,6 @@ def apply_event_handler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- lasting tables -----------------------------------------------------------------------------
 
-def lasting_name(data_dir: str, table: str) -> str:
-    """The name under which ``table`` is kept for this data folder, the same in every run."""
-    return f"{DATABASE}.{table}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
-
-
 def incremental_metrics_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Apply all loads of the stored events to the lasting daily metrics table; returns the table after the last one."""
     kept = incremental.metrics_table(spark, table or lasting_name(data_dir, "daily_metrics"))

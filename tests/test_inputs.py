@@ -75,15 +75,15 @@ def test_a_topic_without_bad_messages_has_no_dead_letters(spark, sf001, tmp_path
 def test_written_tables_keep_all_columns(spark, sf001, monkeypatch, tmp_path):
     monkeypatch.setattr(jobs, "new_work_dir", lambda s, name: f"{tmp_path}/{name}")
     stored = {f.name for f in CAMPAIGN_EVENTS.fields}
-    jobs.deduplicate_events(spark, sf001)
-    assert stored <= set(spark.read.parquet(f"{tmp_path}/dedup_events/campaign_events").columns)
+    jobs.deduplicate_events(spark, sf001, table="adpulse_test.unique_events")
+    assert stored <= set(spark.table("adpulse_test.unique_events").columns)
     jobs.correct_day_overwrite(spark, sf001)
     assert stored <= set(spark.read.parquet(f"{tmp_path}/day_overwrite/campaign_events").columns)
     jobs.validate_behaviors_job(spark, sf001)
     assert set(read_table(spark, sf001, "user_behaviors").columns) <= set(spark.read.parquet(f"{tmp_path}/validate_behaviors/behaviors").columns)
     jobs.event_enrichment_job(spark, sf001)
     assert set(ENRICHED_EVENTS.fieldNames()) == set(spark.read.parquet(f"{tmp_path}/enriched_events/enriched_events").columns)
-    removed = jobs.event_retention_job(spark, sf001).count()
+    removed = jobs.event_retention_job(spark, sf001, table="adpulse_test.retained_events").count()
     report = spark.read.json(f"{tmp_path}/retention/report").first()
     assert report.rows_kept == removed and report.rows_removed == read_table(spark, sf001, "campaign_events").count() - removed
 
@@ -93,7 +93,7 @@ def test_jobs_take_parameters(spark, sf001):
     assert reports.events_on_day(spark, sf001, on="2026-03-05").count() == events.where("to_date(timestamp) = '2026-03-05'").count() > 0
     assert reports.conversions_since(spark, sf001, since="2026-03-20").first()[0] == events.where(
         "event_type = 'conversion' and timestamp >= '2026-03-20'").count()
-    quoted = jobs.attribution_backfill(spark, sf001, user="o'brien")  # a quote in an id is only text
+    quoted = jobs.attribution_backfill(spark, sf001, user="o'brien", table="adpulse_test.quoted_user")  # a quote in an id is only text
     assert quoted.count() == events.count() and quoted.where("user_segment is not null").count() == 0
 
 

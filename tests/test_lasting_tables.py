@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adpulse.operators import incremental, sync
-from adpulse.operators.lake import DatedTable
+from adpulse.operators.lake import DatedTable, setting
 from adpulse.plans import jobs
 from adpulse.sources.schemas import SERVING_DAILY_METRICS, columns
 from adpulse.sources.tables import read_table
@@ -64,6 +64,62 @@ def test_only_dates_with_rows_are_replaced(spark):
     assert [tuple(r) for r in spark.newSession().table(table.name).collect()] == [("n", None)]
 
 
+def files_per_day(table):
+    found = table.read().select("day", F.input_file_name().alias("file")).distinct().collect()
+    return {str(d): {r.file for r in found if r.day == d} for d in {r.day for r in found}}
+
+
+def test_changes_rewrite_only_their_days(spark):
+    schema = columns("name STRING, size INT, day DATE")
+    table = DatedTable(spark, f"adpulse_test.changed_{id(schema)}", schema, "day")
+    days = [dt.date(2026, 3, d) for d in (1, 2, 3)]
+
+    def rows():
+        return sorted((tuple(r) for r in spark.newSession().table(table.name).select("name", "size", "day").collect()), key=str)
+
+    first = [("a", 1, days[0]), ("b", 2, days[1]), ("c", 3, None), (None, 4, days[0])]
+    table.upsert(spark.createDataFrame(first, schema), ["name"])
+    assert rows() == sorted(first, key=str) and table.version() == 1
+    before = files_per_day(table)
+    # One key moves to another day, a NULL key is replaced, one key is new.
+    table.upsert(spark.createDataFrame([("c", 5, days[2]), (None, 6, days[2]), ("d", 7, days[2])], schema), ["name"])
+    assert rows() == sorted([("a", 1, days[0]), ("b", 2, days[1]), ("c", 5, days[2]), (None, 6, days[2]), ("d", 7, days[2])], key=str)
+    assert table.dates() == {"2026-03-01", "2026-03-02", "2026-03-03"}
+    assert files_per_day(table)["2026-03-02"] == before["2026-03-02"]
+    assert table.delete(F.col("size") > 5) == 2 and table.delete(F.col("size") > 100) == 0
+    table.add_columns({"note": "STRING"})
+    table.add_columns({"note": "STRING"})
+    assert table.update(F.col("name") == "a", {"note": F.lit("seen")}) == 1
+    assert {r["name"]: r.note for r in table.read().collect()} == {"a": "seen", "b": None, "c": None}
+    assert files_per_day(table)["2026-03-02"] == before["2026-03-02"] and table.version() == 4
+    assert table.delete(F.lit(True)) == 3 and table.dates() == set() and rows() == []
+
+
+def test_compaction_merges_small_files_only(spark):
+    schema = columns("name STRING, day DATE")
+    table = DatedTable(spark, f"adpulse_test.compacted_{id(schema)}", schema, "day")
+    days = [dt.date(2026, 3, d) for d in (1, 2)]
+    many = spark.createDataFrame([(str(i), days[0]) for i in range(50)] + [("x", days[1])], schema)
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "10"):
+        table.replace(many)
+    before = files_per_day(table)
+    assert len(before["2026-03-01"]) >= 5
+    assert table.compact() == ["2026-03-01"] and table.compact() == []
+    after = files_per_day(table)
+    assert len(after["2026-03-01"]) == 1 and after["2026-03-02"] == before["2026-03-02"]
+    assert_same_rows(spark_rows(table.read()), spark_rows(many))
+
+
+def test_second_runs_change_the_same_tables(spark, odd):
+    stored = read_table(spark, odd, "campaign_events")
+    for job in (jobs.deduplicate_events, jobs.daily_summary_job, jobs.event_retention_job, jobs.attribution_backfill, jobs.compact_event_files):
+        name = f"adpulse_test.{job.__name__}_{id(stored)}"
+        once = spark_rows(job(spark, odd, table=name).drop("created_at", "updated_at"))
+        again = job(spark, odd, table=name).drop("created_at", "updated_at")
+        assert once and spark.newSession().table(name).count() == len(once)
+        assert_same_rows(spark_rows(again), once)
+
+
 def test_attribution_job_keeps_all_events_under_one_name(spark, odd):
     stored = read_table(spark, odd, "campaign_events")
     name = f"adpulse_test.attributed_{id(stored)}"
