@@ -36,15 +36,20 @@ def conversion_funnel(events: DataFrame, span: str = "24 hours", bucket_seconds:
                    "conversion_rate": safe_ratio("converted_users", "clicked_users")})
 
 
+def first_installs(events: DataFrame) -> DataFrame:
+    """``user_id``, ``campaign_id`` and ``installed_at`` of each user's first install; of equal times the smallest campaign, NULL last."""
+    return events.where((F.col("event_type") == "install") & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).groupBy(
+        "user_id").agg(F.min(F.struct("timestamp", F.col("campaign_id").isNull().alias("none"), "campaign_id")).alias("first")).select(
+        "user_id", "first.campaign_id", F.col("first.timestamp").alias("installed_at"))
+
+
 def install_retention(events: DataFrame, behaviors: DataFrame) -> DataFrame:
     """Per campaign and day after install: users active in the app, of those whose day has come by the last data.
 
     A user belongs to the campaign of their first install.  Users who installed too late to
     be seen on a day are left out of its denominator.
     """
-    installs = events.where((F.col("event_type") == "install") & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).groupBy(
-        "user_id").agg(F.min(F.struct("timestamp", F.col("campaign_id").isNull().alias("none"), "campaign_id")).alias("first")).select(
-        "user_id", "first.campaign_id", F.to_date("first.timestamp").alias("installed"))
+    installs = first_installs(events).select("user_id", "campaign_id", F.to_date("installed_at").alias("installed"))
     days = behaviors.where(F.col("timestamp").isNotNull()).select("user_id", F.to_date("timestamp").alias("active")).distinct()
     active = installs.join(days, "user_id").where("active >= installed").groupBy(
         "campaign_id", F.date_diff("active", "installed").alias("day")).agg(F.count(F.lit(1)).alias("active_users"))
@@ -59,6 +64,51 @@ def install_retention(events: DataFrame, behaviors: DataFrame) -> DataFrame:
         "campaign_id", "day", "observed_users", "active_users", safe_ratio("active_users", "observed_users").alias("retention"))
 
 
+def install_value(events: DataFrame, horizons: tuple[int, ...] = (1, 7, 14)) -> DataFrame:
+    """Per campaign and number of days: what the users it brought to install spent within so many days.
+
+    Users who installed too late for the last data to cover the days are left out.
+    Spending is summed up per user before the horizons are laid out.
+    """
+    installs = first_installs(events)
+
+    def until(days: int):
+        return F.col("installed_at") + F.expr(f"INTERVAL {24 * days} HOURS")
+
+    spent = events.select("user_id", "timestamp", exact_revenue().alias("amount")).where(F.col("amount").isNotNull())
+    inside = spent.join(installs.select("user_id", "installed_at"), "user_id").where(
+        (F.col("timestamp") >= F.col("installed_at")) & (F.col("timestamp") < until(max(horizons))))
+    per_user = inside.groupBy("user_id").agg(*[
+        F.struct(F.sum(F.when(F.col("timestamp") < until(d), F.col("amount"))).alias("revenue"),
+                 F.coalesce(F.max((F.col("timestamp") < until(d)) & (F.col("amount") > 0)), F.lit(False)).alias("paid")).alias(f"_{d}")
+        for d in horizons])
+    last = events.agg(F.max("timestamp").alias("last"))  # one row
+    laid_out = installs.join(per_user, "user_id", "left").crossJoin(F.broadcast(last)).select("campaign_id", F.inline(F.array(*[
+        F.struct(F.lit(d).alias("days"), (until(d) <= F.col("last")).alias("covered"), F.col(f"_{d}.revenue").alias("revenue"),
+                 F.col(f"_{d}.paid").alias("paid")) for d in horizons])))
+    return laid_out.where("covered").groupBy("campaign_id", "days").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if("paid").alias("paying_users"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue")).withColumn(
+        "revenue_per_user", F.col("revenue") / F.col("users"))
+
+
+def ad_frequency(events: DataFrame, bucket_seconds: int = 6 * 3600) -> DataFrame:
+    """Per campaign and number of times seen: users who saw it so often, and those who clicked before seeing it again.
+
+    Impressions of a user at one time are one exposure; a click at the same time belongs to it.
+    """
+    rows = events.where(F.col("event_type").isin("impression", "click") & F.col("user_id").isNotNull() & F.col("campaign_id").isNotNull()
+                        & F.col("timestamp").isNotNull()).select(
+        "campaign_id", "user_id", "timestamp", "event_type", time_bucket("timestamp", bucket_seconds).alias("_bucket")).distinct()
+    counted = two_level_running(rows, ["campaign_id", "user_id"], [F.col("timestamp")],
+                                sums={"exposure": (F.col("event_type") == "impression").cast("long")})
+    per_user = counted.where("exposure > 0").groupBy("campaign_id", "user_id", "exposure").agg(
+        F.max((F.col("event_type") == "click").cast("long")).alias("clicked"))
+    return per_user.groupBy("campaign_id", "exposure").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("clicked").alias("clicked_users")).withColumn(
+        "click_rate", safe_ratio("clicked_users", "users"))
+
+
 LEVELS = ["campaign_id", "date", "platform", "country"]
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from adpulse.functions.rates import revenue_sum
-from adpulse.operators import asof, dead_letters, enrich, incremental, lake, metrics, reports, sync, tables, versioning, windows
+from adpulse.operators import asof, click_bursts, dead_letters, enrich, incremental, lake, metrics, reports, silences, sync, tables, versioning, windows
 from adpulse.operators.parsing import validate_behaviors, validate_profiles
 from adpulse.plans.messages import middle_version, profile_history
 from adpulse.plans.params import CALENDAR, day, ts
-from adpulse.session import new_work_dir
+from adpulse.session import checkpointed, new_work_dir
 from adpulse.sources import messages, sinks
 from adpulse.sources.schemas import CAMPAIGN_EVENTS, CAMPAIGN_SUMMARIES, ENRICHED_EVENTS, EVENT_ATTRIBUTION_COLUMNS, SERVING_DAILY_METRICS, columns
 from adpulse.sources.tables import read_table, stream_table
@@ -473,6 +473,17 @@ def point_in_time_enrichment_job(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def invalid_click_filter_job(spark: SparkSession, data_dir: str, limit: int = 3, span: str = "1 hour", table: str | None = None) -> DataFrame:
+    """Move clicks that come in bursts from the event table to one of their own; returns each campaign's click rate with and without them."""
+    name = table or lasting_name(data_dir, "valid_events")
+    valid, invalid = (lake.DatedTable(spark, n, EVENTS_WITH_DATE, "event_date") for n in (name, f"{name}_invalid_clicks"))
+    events = tables.with_event_date(_events(spark, data_dir))
+    bursts = checkpointed(click_bursts.burst_times(events, limit, span))
+    invalid.replace(events.join(bursts, bursts.columns, "left_semi"), whole=True)
+    valid.replace(events.join(bursts, bursts.columns, "left_anti"), whole=True)
+    return click_bursts.click_rates(valid.read(), invalid.read())
+
+
 def serving_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the serving table with metrics recomputed from the events; the number of keys per status is written as a report."""
     root = new_work_dir(spark, "serving_reconciliation")
@@ -587,6 +598,11 @@ def realtime_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals_stream(spark, data_dir, windows.realtime_totals, windows.realtime_report, "realtime_metrics_stream")
 
 
+def campaign_silence_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for campaigns without an event for more than an hour, kept current over the event stream."""
+    return _totals_stream(spark, data_dir, silences.activity_totals, silences.silence_alerts, "campaign_silences")
+
+
 def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-minute windows sliding by 5 minutes over the event stream, late rows included."""
     return _totals_stream(spark, data_dir, windows.sliding_totals, windows.window_report, "sliding_metrics_stream")

@@ -328,3 +328,13 @@ def campaign_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test bucket of a campaign against its other buckets."""
     return funnels.ab_test_report(read_table(spark, data_dir, "campaign_events"))
+
+
+def install_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the users that each campaign brought to install spent within 1, 7 and 14 days."""
+    return funnels.install_value(read_table(spark, data_dir, "campaign_events"))
+
+
+def ad_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate of each campaign by the number of times that a user has seen it."""
+    return funnels.ad_frequency(read_table(spark, data_dir, "campaign_events"))
