@@ -9,9 +9,6 @@ new version of the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,22 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adpulse.operators.tables import ROW_GROUP_BYTES, add_columns, update_where, write_partitioned
-from adpulse.session import checkpointed, new_work_dir
+from adpulse.session import checkpointed, new_work_dir, setting
 
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # folder name of rows without a date
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """The session's setting ``key`` is ``value`` inside the block."""
-    prior = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, prior)
-
-
 def catalog_partitions(spark: SparkSession):
     """Lets the catalog keep the partitions' places, whatever the session's setting is."""
     return setting(spark, "spark.sql.hive.manageFilesourcePartitions", "true")

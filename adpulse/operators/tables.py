@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adpulse.session import setting
 from adpulse.sources.schemas import (
     CAMPAIGN_EVENTS,
     CAMPAIGN_SUMMARIES,
@@ -59,12 +60,12 @@ def _ddl(schema: StructType) -> str:
 def create_table(spark: SparkSession, database: str, spec: TableSpec, location: str) -> str:
     """CREATE TABLE IF NOT EXISTS over ``location`` with the declared partitioning."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
     parts = f" PARTITIONED BY ({', '.join(spec.partitions)})" if spec.partitions else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({_ddl(spec.schema)}) USING parquet"
-        f"{parts} LOCATION '{location}'"
-    )
+    with setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({_ddl(spec.schema)}) USING parquet"
+            f"{parts} LOCATION '{location}'"
+        )
     return f"`{database}`.`{spec.name}`"
 
 
@@ -116,9 +117,9 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
     if spark.catalog.tableExists(f"{database}.{name}"):
         switch_location(spark, table, path)
         return
-    spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
     parts = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-    spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
+    with setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
 
 
 def switch_location(spark: SparkSession, table: str, path: str) -> None:
