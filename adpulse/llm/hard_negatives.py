@@ -8,12 +8,14 @@ unit vector.  What the code leaves out is at right angles to it, so by the Cauch
 inequality the true score lies in an interval that can be worked out.  Rows whose interval
 can't reach the result are left out; the rest are scored in integers.  The result is exact.
 
-Anchors meet all rows in blocks, and each task hands on only the best few of a block.
+Anchors meet all rows in blocks.  A task holds one block of each at a time, however many
+there are, and hands on only the best few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,9 @@ from adpulse.session import checkpointed
 SCALE = 256              # components become floor(SCALE * x)
 LARGEST = 1 << 27        # and are kept within this range, where products are exact
 BLOCK_ROWS = 4096        # rows and anchors that meet at once
-ANCHOR_ROWS = 1024
+ANCHOR_ROWS = 16384
+ROW_BLOCKS = 256         # with more rows than these blocks hold, blocks grow, up to
+MOST_ROWS = 32768        # so many rows: every block of rows costs a copy of the anchors
 TILE = 64                # anchors compared with a block at once
 PLANES = 6               # bits per component of a rotated anchor
 _SCORED_AT_ONCE = 50_000
@@ -141,33 +145,35 @@ def best(rows: Block, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], count: i
     return a[first], r[first], score[first]
 
 
-def _meetings(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int) -> DataFrame:
-    """Every block of ``rows`` beside every block of ``anchors``, each as an array of rows."""
-    row_blocks, anchor_blocks = -(-n_rows // BLOCK_ROWS), -(-n_anchors // ANCHOR_ROWS)
+def _search(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, size: int, pick: Callable) -> DataFrame:
+    """``pick`` applied to every block of ``rows`` with each tile of every block of ``anchors``."""
+    block_rows = min(max(BLOCK_ROWS, -(-n_rows // ROW_BLOCKS)), max(BLOCK_ROWS, MOST_ROWS))
+    blocks = {"_rows": max(1, -(-n_rows // block_rows)), "_anchors": max(1, -(-n_anchors // ANCHOR_ROWS))}
 
-    def packed(frame: DataFrame, blocks: int, name: str) -> DataFrame:
-        return frame.groupBy(F.pmod(F.xxhash64("id"), F.lit(max(1, blocks))).alias(f"{name}_block")).agg(
-            F.collect_list(F.struct(*frame.columns)).alias(name))
+    def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        renamed = frame.select(*[F.col(c).alias(c) for c in frame.columns])  # both sides come from one frame
+        return renamed.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(F.col("_rows"), F.col("_anchors"))
 
-    repeated = packed(anchors, anchor_blocks, "anchors").withColumn("rows_block", F.explode(F.sequence(F.lit(0), F.lit(max(0, row_blocks - 1)))))
-    return packed(rows, row_blocks, "rows").join(repeated, "rows_block").select("rows", "anchors")
+    return dealt(rows, "_rows", "_anchors").cogroup(dealt(anchors, "_anchors", "_rows")).applyInArrow(
+        partial(_meet, size=size, pick=pick), FOUND)
 
 
-def _search(meetings: DataFrame, size: int, pick: Callable) -> DataFrame:
-    """``pick`` applied to each block of rows and each tile of the anchors beside it."""
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(size)
-        for b in batches:
-            for k in range(b.num_rows):
-                rows, anchors = Block(b.column("rows")[k].values, size), b.column("anchors")[k].values
-                for start in range(0, len(anchors), TILE):
-                    tile = anchors[start:start + TILE]
-                    block = Block(tile, size)
-                    found = pick(tile, block, rows, intervals(block.vector, rows, turn))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found],
-                                                     names=["anchor_id", "positive_id", "id", "score"])
+def _meet(rows: pa.Table, anchors: pa.Table, size: int, pick: Callable) -> pa.Table:
+    """What ``pick`` finds in one block of rows for one block of anchors."""
+    found = [np.zeros((4, 0), "int64")]
+    if rows.num_rows and anchors.num_rows:
+        turn, block = rotation(size), Block(_structs(rows), size)
+        for start in range(0, anchors.num_rows, TILE):
+            tile = _structs(anchors.slice(start, TILE))
+            own = Block(tile, size)
+            found.append(np.array(pick(tile, own, block, intervals(own.vector, block, turn)), "int64"))
+    return pa.table(dict(zip(["anchor_id", "positive_id", "id", "score"], np.concatenate(found, axis=1))))
+
 
-    return meetings.mapInArrow(per_batch, FOUND)
+def _structs(rows: pa.Table) -> pa.StructArray:
+    return pa.StructArray.from_arrays([c.combine_chunks() for c in rows.columns], names=rows.column_names)
 
 
 def _first(found: DataFrame, keys: list[str], count: int) -> DataFrame:
@@ -203,7 +209,7 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3
         a, r, score = best(others, pairs, positives, -everything, everything)
         return block.id[a], others.id[r], others.id[r], score
 
-    near = checkpointed(_first(_search(_meetings(data, anchors, n_rows, n_anchors), size, same_label), ["anchor_id"], positives))
+    near = checkpointed(_first(_search(data, anchors, n_rows, n_anchors, size, same_label), ["anchor_id"], positives))
     # At most ``positives`` for each anchor.
     targets = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct(F.col("id").alias("id"), "score")).alias("positives"))
 
@@ -222,7 +228,7 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3
             out.append((block.id[a][real], ids[a, k][real], others.id[r][real], score[real]))
         return [np.concatenate(c) for c in zip(*out)]
 
-    hard = _first(_search(_meetings(data, anchors.join(targets, "id"), n_rows, n_anchors), size, other_label), ["anchor_id", "positive_id"], negatives)
+    hard = _first(_search(data, anchors.join(targets, "id"), n_rows, n_anchors, size, other_label), ["anchor_id", "positive_id"], negatives)
     scored = near.select("anchor_id", "positive_id", F.col("score").alias("positive_score"))
     return hard.join(scored, ["anchor_id", "positive_id"]).select(
         "anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("negative_id"),

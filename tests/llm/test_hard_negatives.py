@@ -64,3 +64,18 @@ def test_intervals_hold_and_leave_rows_out(vectors):
 def test_no_anchors_and_empty_table(spark, vectors):
     assert hard_negatives.mine(vectors, F.lit(None).cast("boolean")).count() == 0
     assert hard_negatives.mine(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_tasks_hold_one_block_at_a_time_and_no_pair_is_missed(vectors, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", 40)
+    rows = hard_negatives.coded(vectors.where("vec_id < 900").select(F.col("vec_id").alias("id"), "label", (F.col("vec_id") % 9 == 0).alias(
+        "anchor"), F.col("embedding").cast("array<double>").alias("embedding")), 70)
+
+    def sizes(tile, block, others, bounds):
+        same = [len(others.id)] * len(block.id)
+        return block.id, same, same, same
+
+    met = hard_negatives._search(rows.drop("anchor"), rows.where("anchor").drop("anchor"), 900, 100, 70, sizes).collect()
+    assert max(r.score for r in met) < 200
+    assert sum(r.score for r in met) == 900 * 100
