@@ -14,6 +14,7 @@ from adpulse.functions.rates import exact_revenue, rate_fractions, rate_percents
 from adpulse.functions.text import campaign_platform_key, hour_label
 from adpulse.operators.metrics import COUNT_COLUMNS, or_unknown, type_counts
 from adpulse.operators.running import activity_runs, time_bucket
+from adpulse.session import brought_together
 from adpulse.sources.schemas import EVENT_TYPES
 
 SKETCH_BITS = 13  # 2^13 registers: about 1.2 % standard error
@@ -145,8 +146,11 @@ def conversion_windows(events: DataFrame) -> DataFrame:
 
 
 def realtime_totals(events: DataFrame, window: str = "1 minute") -> DataFrame:
-    return user_totals(events.where(F.col("timestamp").isNotNull()), campaign_id=F.col("campaign_id"),
-                       platform=F.col("platform"), event_type=F.col("event_type"), window=F.window("timestamp", window))
+    """Groups so small that summing up before the shuffle would hold nearly every event: they are brought together first, once for all steps."""
+    keys = ["campaign_id", "platform", "event_type", "window"]
+    together = brought_together(events.where(F.col("timestamp").isNotNull()).select(
+        *keys[:3], F.window("timestamp", window).alias("window"), "user_id", "revenue"), *keys)
+    return user_totals(together, **{k: F.col(k) for k in keys})
 
 
 def realtime_report(totals: DataFrame) -> DataFrame:
