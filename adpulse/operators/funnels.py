@@ -9,6 +9,7 @@ from adpulse.functions.rates import exact_revenue, rate_fractions, safe_ratio
 from adpulse.functions.text import json_text_field
 from adpulse.operators.metrics import type_counts
 from adpulse.operators.running import time_bucket, two_level_running
+from adpulse.session import brought_together
 
 FUNNEL_STEPS = ["impression", "click", "conversion"]
 
@@ -116,14 +117,18 @@ def campaign_drilldown(events: DataFrame) -> DataFrame:
     """Totals per campaign, then also per day, platform and country, each level with its distinct users.
 
     Events are first summed up per user and finest group; only these sums are repeated for the levels.
+    Few events share such a group, so a campaign's events of one user are brought together
+    before, and all sums per user are made there.
     """
     country = F.upper(F.trim("country"))
-    finest = events.where(F.col("timestamp").isNotNull()).groupBy(
-        "campaign_id", F.to_date("timestamp").alias("date"), "platform", F.when(country != "", country).alias("country"), "user_id").agg(
+    together = brought_together(events.where(F.col("timestamp").isNotNull()).select(
+        "campaign_id", F.to_date("timestamp").alias("date"), "platform", F.when(country != "", country).alias("country"), "user_id",
+        "event_type", "revenue"), "campaign_id", "user_id")
+    finest = together.groupBy(*LEVELS, "user_id").agg(
         F.count(F.lit(1)).alias("events"), *type_counts(), F.sum(exact_revenue()).alias("revenue"))
     measures = ["events", "impressions", "clicks", "conversions", "revenue"]
     leveled = finest.withColumn("level", F.explode(F.array(*[F.lit(i + 1) for i in range(len(LEVELS))]))).withColumns(
-        {c: F.when(F.col("level") > i, F.col(c)) for i, c in enumerate(LEVELS)})
+        {c: F.when(F.col("level") > i, F.col(c)) for i, c in enumerate(LEVELS) if i})
     per_user = leveled.groupBy("level", *LEVELS, "user_id").agg(*[F.sum(m).alias(m) for m in measures])
     return per_user.groupBy("level", *LEVELS).agg(
         F.sum("events").alias("events"), F.count("user_id").alias("unique_users"), *[F.sum(m).alias(m) for m in measures[1:4]],
