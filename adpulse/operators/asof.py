@@ -21,6 +21,7 @@ def carry_forward(rows: DataFrame, keys: list[str], bucket: str, order: list[str
     """Replaces each column of ``facts`` by its last value that is not NULL, up to and including the row.
 
     ``order`` sorts a key's rows (NULLs first); ``bucket`` must never decrease along it.
+    Rows with a NULL key or bucket take nothing from other buckets.
     """
     within = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -29,7 +30,7 @@ def carry_forward(rows: DataFrame, keys: list[str], bucket: str, order: list[str
     before = ends.select(*[F.col(k).alias(f"_k_{k}") for k in (*keys, bucket)], *[
         F.last(f, ignorenulls=True).over(earlier).alias(f"_before_{f}") for f in facts])
     inside = rows.withColumns({f: F.last(f, ignorenulls=True).over(within) for f in facts})
-    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in (*keys, bucket)]
+    same = [F.col(k) == F.col(f"_k_{k}") for k in (*keys, bucket)]  # plain equality: the sorted rows aren't shuffled again
     return inside.join(before, same, "left").select(*[
         F.coalesce(c, f"_before_{c}").alias(c) if c in facts else F.col(c) for c in rows.columns])
 
@@ -75,21 +76,21 @@ def attribute_conversions(events: DataFrame, lookback: str = "7 days") -> DataFr
     metadata, the greatest counts.  Adds ``touch_event_id``, ``touch_type``, ``touch_time``,
     ``attribution_campaign`` and ``attribution_source``, NULL for all other events.
     """
-    kind, own = F.col("event_type"), events.columns
-    touch = F.struct("event_id", "event_type", "timestamp", "campaign_id", "metadata")
-    # Rows without a user or time neither give nor get credit; they are spread over all tasks.
+    # Only touches and events that ask for credit are put in order; no other event is moved.
+    kind = F.col("event_type")
     usable = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
-    marked = events.withColumns({
-        "_usable": usable,
-        "_bucket": F.when(usable, time_bucket("timestamp", BUCKET_SECONDS)).otherwise(F.pmod(F.xxhash64("event_id"), F.lit(1000))),
-        "_is_touch": F.coalesce(kind.isin("click", "impression"), F.lit(False)).cast("int"),  # after conversions of the same time
-        "_click": F.when(usable & (kind == "click"), touch), "_impression": F.when(usable & (kind == "impression"), touch)})
-    order = ["timestamp", "_is_touch", "event_id", "campaign_id", "metadata"]
-    carried = carry_forward(marked, ["user_id"], "_bucket", order, ["_click", "_impression"])
+    asks = F.coalesce(usable & kind.isin(*CONVERSION_TYPES), F.lit(False))
+    touch = F.struct("event_id", "campaign_id", "metadata", "event_type", "timestamp")
+    asking = events.where(asks).select("user_id", "timestamp", F.lit(0).alias("_is_touch"), F.struct(*events.columns).alias("_event"))
+    touches = events.where(usable & kind.isin("click", "impression")).select(
+        "user_id", "timestamp", F.lit(1).alias("_is_touch"),  # after conversions of the same time
+        F.when(kind == "click", touch).alias("_click"), F.when(kind == "impression", touch).alias("_impression"))
+    both = touches.unionByName(asking, allowMissingColumns=True).withColumn("_bucket", time_bucket("timestamp", BUCKET_SECONDS))
+    carried = carry_forward(both, ["user_id"], "_bucket", ["timestamp", "_is_touch", "_click", "_impression"], ["_click", "_impression"])
     since = F.col("timestamp") - F.expr(f"INTERVAL {lookback}")
-    credit = F.when(F.col("_usable") & kind.isin(*CONVERSION_TYPES), F.when(F.col("_click.timestamp") >= since, F.col("_click")).when(
-        F.col("_impression.timestamp") >= since, F.col("_impression")))
-    return carried.withColumn("_touch", credit).select(
-        *own, F.col("_touch.event_id").alias("touch_event_id"), F.col("_touch.event_type").alias("touch_type"),
+    credit = F.when(F.col("_click.timestamp") >= since, F.col("_click")).when(F.col("_impression.timestamp") >= since, F.col("_impression"))
+    credited = carried.where("_is_touch = 0").withColumn("_touch", credit).select(
+        "_event.*", F.col("_touch.event_id").alias("touch_event_id"), F.col("_touch.event_type").alias("touch_type"),
         F.col("_touch.timestamp").alias("touch_time"), F.col("_touch.campaign_id").alias("attribution_campaign"),
         json_text_field("_touch.metadata", "source").alias("attribution_source"))
+    return credited.unionByName(events.where(~asks), allowMissingColumns=True)
