@@ -52,12 +52,13 @@ class DatedTable:
         with catalog_partitions(self.spark):
             return {r.partition.split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
-    def replace(self, rows: DataFrame, whole: bool = False) -> list[str]:
+    def replace(self, rows: DataFrame, whole: bool = False, clustered: bool = True) -> list[str]:
         """Makes ``rows`` the contents of the dates they have; returns these dates.
 
-        With ``whole`` the rows are all of the table: dates without rows are dropped.
+        With ``whole`` the rows are all of the table: dates without rows are dropped.  Rows
+        that aren't ``clustered`` are written without a shuffle, into more and smaller files.
         """
-        return self._put(rows, self.dates() if whole else set())
+        return self._put(rows, self.dates() if whole else set(), clustered=clustered)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> list[str]:
         """Adds ``rows``, one per key, in place of the rows with the same key (NULLs are equal), whatever their date."""
@@ -111,11 +112,11 @@ class DatedTable:
         named = F.col(self.by).isin([F.lit(d).cast(kind) for d in sorted(dates - {NO_DATE})])
         return rows.where(named | F.col(self.by).isNull() if NO_DATE in dates else named)
 
-    def _put(self, rows: DataFrame, emptied: set[str], file_bytes: int | None = None) -> list[str]:
+    def _put(self, rows: DataFrame, emptied: set[str], file_bytes: int | None = None, clustered: bool = True) -> list[str]:
         """Makes ``rows`` the contents of their dates and drops those of ``emptied`` that have no rows."""
         path = new_work_dir(self.spark, self.name.replace(".", "/"))
         stored = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self.read().schema]
-        write_partitioned(rows.select(*stored), path, [self.by], file_bytes=file_bytes)
+        write_partitioned(rows.select(*stored), path, [self.by], file_bytes=file_bytes, clustered=clustered)
         written = self._folders(path)
         held = self.dates()
         with catalog_partitions(self.spark):

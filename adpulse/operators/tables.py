@@ -80,17 +80,18 @@ def create_tables(spark: SparkSession, database: str, root: str, specs=LAKE_TABL
 
 
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: str = "append",
-                      file_bytes: int | None = None, **options: str) -> None:
+                      file_bytes: int | None = None, clustered: bool = True, **options: str) -> None:
     """Write ``df`` under ``path`` partitioned by ``partitions``.
 
     Rows are first clustered by the partition columns (``rebalance``), so each
     folder is written by one task and gets one file, while adaptive execution
     still splits a hot folder's rows over several tasks.  A small minimum
     partition size keeps all cores writing when the data is small but the
-    folders are many.  ``options`` go to the writer.
+    folders are many.  Without ``clustered`` each task writes its rows as they come, a file
+    for each folder they belong to.  ``options`` go to the writer.
     """
     spark = df.sparkSession
-    writer_df = df.hint("rebalance", *partitions) if partitions else df
+    writer_df = df.hint("rebalance", *partitions) if partitions and clustered else df
     writer = writer_df.write.mode(mode).options(**options)
     if file_bytes:
         writer = writer.option("parquet.block.size", file_bytes).option("parquet.page.size", PAGE_BYTES)
