@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 from adpulse.sources.schemas import EVENT_MESSAGES
 from adpulse.sources.tables import read_table
-from adpulse.streaming.enriched import enriched_event_publish_job
+from adpulse.streaming.enriched import enriched_event_publish_job, enriched_messages
 from tests.builders import t
 from tests.frames import assert_same_rows, spark_rows
 from tests.test_streaming import stream_of
@@ -57,3 +57,11 @@ def test_each_message_is_published_once_over_restarts(spark, odd, tmp_path):
     assert_same_rows(spark_rows(got, got.columns[:-1]), expected)
     for r in got.collect():
         assert json.loads(r.value) == values[r.partition, r.offset]
+
+
+def test_events_pass_the_join_unsorted_and_unsplit(spark, odd):
+    out = enriched_messages(*(read_table(spark, odd, name) for name in ("event_messages", "user_profiles", "user_behaviors")))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Otherwise a task would hold all events of its users at once, each field with the names of all fields.
+    assert "ShuffledHashJoin [_user" in plan and "SortMergeJoin [_user" not in plan
+    assert "fields#" not in plan
