@@ -21,7 +21,7 @@ from adpulse.operators import dead_letters as dl
 from adpulse.operators.metrics import or_unknown, type_counts
 from adpulse.functions.text import json_text_is_object, json_value, parse_iso_timestamp, parse_number
 from adpulse.operators.parsing import EVENT_FIELD_ORDER, lenient_parse, validate_event_frame
-from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS, write_partitioned
+from adpulse.operators.tables import EVENT_PARTITIONS, EVENT_TABLE_PARTITIONS, listed_per_core, write_partitioned
 from adpulse.operators.windows import merge_totals, window_report, window_totals
 from adpulse.sources.schemas import CAMPAIGN_EVENTS, EVENT_TYPES, columns
 from adpulse.streaming.sinks import KeyedUpdateSink, newest_per_key, read_batches, read_current, run_available, summed
@@ -187,7 +187,8 @@ def event_ingest_job(spark: SparkSession, messages: DataFrame, root: str, trigge
     checked = validate_event_frame(staged, "_v", "_obj").select(
         "topic", "partition", "offset", "value", *EVENT_FIELD_ORDER, "failed")
     run_available(_start(checked, run, "campaign_and_rejected_events", trigger, sink=ValidatedFanOut(run)))
-    return read_batches(spark, run.out("campaign_events"), INGESTED_EVENTS).select(*INGESTED_COLUMNS)
+    with listed_per_core(spark):
+        return read_batches(spark, run.out("campaign_events"), INGESTED_EVENTS).select(*INGESTED_COLUMNS)
 
 
 # --- lifetime state ------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from adpulse.operators import asof, funnels, lake, windows
 from adpulse.operators.tables import with_event_date
+from adpulse.plans import jobs
 from adpulse.plans.jobs import EVENTS_WITH_DATE
 from tests.builders import events, t
 
@@ -42,3 +43,19 @@ def test_compaction_merges_files_written_without_a_shuffle(spark):
     assert files() == 6
     assert table.compact() == ["2026-03-02", "2026-03-03"]
     assert files() == 2 and table.read().count() == 90
+
+
+def test_folders_of_a_new_layout_are_listed_by_few_tasks(spark, tmp_path):
+    rows = [dict(event_id=str(i), campaign_id=f"c{i % 40}", platform="web", event_type="click", processed_at=t("2026-03-04 10:00:00"),
+                 timestamp=t(f"2026-03-0{2 + i % 3} 10:00:00")) for i in range(240)]
+    events(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/campaign_events.parquet")
+    context, status = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("new-layout", "rewrite the event table")
+    try:
+        table = jobs.event_table_repartition_job(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("new-layout") for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= context.defaultParallelism
+    assert sorted((r.event_id, r.campaign_id, str(r.event_date)) for r in table.collect()) == sorted(
+        (r["event_id"], r["campaign_id"], str(r["timestamp"].date())) for r in rows)
