@@ -1,9 +1,15 @@
 """Large steps move the events between tasks once, and only those that they need."""
 
-from adpulse.operators import asof, funnels, lake, windows
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from adpulse.operators import asof, enrich, funnels, lake, windows
 from adpulse.operators.tables import with_event_date
 from adpulse.plans import jobs
 from adpulse.plans.jobs import EVENTS_WITH_DATE
+from adpulse.session import setting
 from tests.builders import events, t
 
 
@@ -59,3 +65,34 @@ def test_folders_of_a_new_layout_are_listed_by_few_tasks(spark, tmp_path):
     assert max(s.numTasks for s in stages if s) <= context.defaultParallelism
     assert sorted((r.event_id, r.campaign_id, str(r.event_date)) for r in table.collect()) == sorted(
         (r["event_id"], r["campaign_id"], str(r["timestamp"].date())) for r in rows)
+
+
+def one_busy_user(spark):
+    """An impression, a click or a conversion of one user every seven minutes of two days."""
+    start = t("2026-03-02 00:00:00")
+    rows = [dict(event_id=str(i), user_id="u", campaign_id="c", event_type=("impression", "click", "conversion")[i % 3],
+                 timestamp=start + i * dt.timedelta(minutes=7)) for i in range(400)]
+    return rows, events(spark, rows)
+
+
+def test_journeys_of_one_user_and_day_are_made_by_several_tasks(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        journeys = enrich.user_journey(one_busy_user(spark)[1]).where(F.to_date("click_time") == "2026-03-02")
+        assert journeys.select(F.spark_partition_id()).distinct().count() > 2
+
+
+@pytest.mark.parametrize("pair, whole", [(60, 1440), (50, 120), (90, 60)])
+def test_journeys_with_other_windows(spark, pair, whole):
+    rows, frame = one_busy_user(spark)
+
+    def window(time, minutes):
+        return int(time.timestamp()) // 60 // minutes * minutes
+
+    steps = {k: [r for r in rows if r["event_type"] == k] for k in ("impression", "click", "conversion")}
+    expected = []
+    for i in steps["impression"]:
+        at = window(i["timestamp"], pair)
+        expected += [(i["event_id"], c["event_id"], v["event_id"]) for c in steps["click"] if window(c["timestamp"], pair) == at
+                     for v in steps["conversion"] if window(v["timestamp"], whole) == at // whole * whole]
+    found = enrich.user_journey(frame, f"{pair} minutes", f"{whole} minutes").select("impression_id", "click_id", "conversion_id")
+    assert expected and sorted(map(tuple, found.collect())) == sorted(expected)
