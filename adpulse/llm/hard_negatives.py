op13_hard_negatives: score candidate vectors with matrix products, not pair by pair

Symptom: Finding hard negatives took 952 Python CPU seconds a GB over 51,282 vectors, most of them in the search for rows of other labels.
Evidence: A profile of that search showed 19 of 31 s in copying both vectors of each pair to multiply them, and 7 s in sorting all these pairs once for every positive.
Fix: Rows that the bounds leave are scored with all anchors of a tile in one matrix product, which is exact for whole numbers; the scores then leave out pairs that can't be among the best before any sorting.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 234 -> 171 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6889 -> 1401 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 466 -> 86 s, peak JVM execution memory of a task 480 -> 480 MB; with hot keys, at 0.6 GB of input CPU 219 -> 176 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -33,7 +33,6 @@ ROW_BLOCKS = 256         # with more rows than these blocks hold, blocks grow, u
 MOST_ROWS = 32768        # so many rows: every block of rows costs a copy of the anchors
 TILE = 64                # anchors compared with a block at once
 PLANES = 6               # bits per component of a rotated anchor
-_SCORED_AT_ONCE = 50_000
 
 CODED = "id long, label int, anchor boolean, vector binary, code binary, norm double, alignment double"
 FOUND = "anchor_id long, positive_id long, id long, score long"
@@ -83,7 +82,7 @@ class Block:
 
         self.id, self.label = (rows.field(c).to_numpy() for c in ("id", "label"))
         self.norm, self.alignment = (rows.field(c).to_numpy() for c in ("norm", "alignment"))
-        self.vector, self.code, self.size = matrix("vector", "<i4").astype("int64"), matrix("code", "<u8"), size
+        self.vector, self.code, self.size = matrix("vector", "<i4").astype("float64"), matrix("code", "<u8"), size
         self.ones = np.bitwise_count(self.code).sum(axis=1, dtype="int64")
         self.residual = np.sqrt(np.maximum(self.norm ** 2 - self.alignment ** 2, 0))
 
@@ -96,11 +95,11 @@ def intervals(anchors: np.ndarray, rows: Block, turn: np.ndarray) -> tuple[np.nd
     levels = np.rint((turned - low) / width).astype("int64")
     rounded = low + width * levels
     # Sum of the anchor's components where the row's bit is set: one popcount for each bit plane of the levels.
-    weighted = np.zeros((len(anchors), len(rows.id)), "int64")
+    weighted = np.zeros((len(anchors), len(rows.id)), "int32")
     for plane in range(PLANES):
         bits = _packed(levels >> plane & 1 == 1)
         for word in range(bits.shape[1]):
-            weighted += np.bitwise_count(bits[:, word, None] & rows.code[None, :, word]).astype("int64") << plane
+            weighted += np.bitwise_count(bits[:, word, None] & rows.code[None, :, word]).astype("int32") << plane
     root = np.sqrt(rows.size)
     along = (2 * (low * rows.ones + width * weighted) - rounded.sum(axis=1, keepdims=True)) / root
     error = np.abs(turned - rounded).sum(axis=1, keepdims=True) / root
@@ -110,28 +109,38 @@ def intervals(anchors: np.ndarray, rows: Block, turn: np.ndarray) -> tuple[np.nd
     return rows.alignment * along - reach, rows.alignment * along + reach
 
 
-def _scores(anchors: np.ndarray, rows: np.ndarray, a: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Integer inner products of the pairs ``a``, ``r``."""
-    parts = [np.einsum("ij,ij->i", anchors[a[i:i + _SCORED_AT_ONCE]], rows[r[i:i + _SCORED_AT_ONCE]])
-             for i in range(0, len(a), _SCORED_AT_ONCE)]
-    return np.concatenate(parts) if parts else np.zeros(0, "int64")
+def _scores(anchors: Block, rows: np.ndarray, longest: float) -> np.ndarray:
+    """Integer inner products of each anchor with each of ``rows``, none of which is longer than ``longest``.
 
+    Floating point adds whole numbers exactly up to 2 ** 53, and no part of a sum exceeds the product of both lengths.
+    """
+    kind = "float64" if anchors.norm.max() * longest < 1 << 52 else "int64"
+    return (anchors.vector.astype(kind, copy=False) @ rows.astype(kind, copy=False).T).astype("int64", copy=False)
 
-def candidates(anchors: np.ndarray, rows: Block, bounds: tuple[np.ndarray, np.ndarray], allowed: np.ndarray, count: int,
-               least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scores of all pairs that can be among an anchor's ``count`` best in one of its ranges: anchor, row and score.
 
-    ``least`` and ``most`` hold the ranges of scores, a column each.
-    """
-    below, above = bounds
-    possible = allowed & (above >= least.min(axis=1, keepdims=True)) & (below <= most.max(axis=1, keepdims=True))
-    if len(rows.id) > count:
+def _within_reach(possible: np.ndarray, below: np.ndarray, above: np.ndarray, count: int, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Which of the ``possible`` pairs can be among an anchor's ``count`` best in a range, if scores lie from ``below`` to ``above``."""
+    possible = possible & (above >= least.min(axis=1, keepdims=True)) & (below <= most.max(axis=1, keepdims=True))
+    if possible.shape[1] > count:
         # Rows surely in every range: others must be able to reach the last of the best among them.
         sure = possible & (below >= least.max(axis=1, keepdims=True)) & (above <= most.min(axis=1, keepdims=True))
         for a in np.flatnonzero(np.count_nonzero(sure, axis=1) >= count):
             possible[a] &= above[a] >= np.partition(below[a, sure[a]], -count)[-count]
-    a, r = np.nonzero(possible)
-    return a, r, _scores(anchors, rows.vector, a, r)
+    return possible
+
+
+def candidates(anchors: Block, rows: Block, bounds: tuple[np.ndarray, np.ndarray], allowed: np.ndarray, count: int,
+               least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs that can be among an anchor's ``count`` best in one of its ranges: anchor, row and score.
+
+    ``least`` and ``most`` hold the ranges of scores, a column each.  Rows that the bounds leave to any
+    of the anchors are scored with all of them at once; the scores then leave out most of the other pairs.
+    """
+    possible = _within_reach(allowed, *bounds, count, least, most)
+    left = np.flatnonzero(possible.any(axis=0))
+    scores = _scores(anchors, rows.vector[left], rows.norm.max(initial=0))
+    a, r = np.nonzero(_within_reach(possible[:, left], scores, scores, count, least, most))
+    return a, left[r], scores[a, r]
 
 
 def best(rows: Block, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, least: np.ndarray, most: np.ndarray) -> tuple:
@@ -205,7 +214,7 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3
     def same_label(tile, block, others, bounds):
         allowed = (block.label[:, None] == others.label) & (block.id[:, None] != others.id)
         everything = np.full(len(block.id), np.inf)
-        pairs = candidates(block.vector, others, bounds, allowed, positives, -everything[:, None], everything[:, None])
+        pairs = candidates(block, others, bounds, allowed, positives, -everything[:, None], everything[:, None])
         a, r, score = best(others, pairs, positives, -everything, everything)
         return block.id[a], others.id[r], others.id[r], score
 
@@ -220,7 +229,7 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3
         # An anchor with fewer positives repeats its first, whose finds are then left out.
         ids, scores = (np.array([[w[k if k < len(w) else 0][c] for k in range(width)] for w in wanted], "int64") for c in ("id", "score"))
         low, high = -(-least * scores // 100), most * scores // 100  # whole scores between the percentages
-        pairs = candidates(block.vector, others, bounds, allowed, negatives, low, high)
+        pairs = candidates(block, others, bounds, allowed, negatives, low, high)
         out = []
         for k in range(width):
             a, r, score = best(others, pairs, negatives, low[:, k], high[:, k])

@@ -79,3 +79,32 @@ def test_tasks_hold_one_block_at_a_time_and_no_pair_is_missed(vectors, monkeypat
     met = hard_negatives._search(rows.drop("anchor"), rows.where("anchor").drop("anchor"), 900, 100, 70, sizes).collect()
     assert max(r.score for r in met) < 200
     assert sum(r.score for r in met) == 900 * 100
+
+
+def test_large_components_are_scored_exactly(vectors):
+    """Sums of these products have more digits than floating point keeps."""
+    rows = vectors.where("vec_id < 400").withColumn("embedding", F.transform("embedding", lambda x: x.cast("double") * 1e5))
+    found = hard_negatives.mine(rows, F.col("vec_id") % 10 == 0)
+    expected = brute_force(rows.collect(), lambda i: i % 10 == 0)
+    assert max(r[4] for r in expected) > 1 << 53 and sorted(map(tuple, found.collect())) == expected
+
+
+def test_rows_that_come_twice(vectors):
+    rows = vectors.where("vec_id < 300").unionByName(vectors.where("vec_id < 100"))
+    found = [tuple(r) for r in hard_negatives.mine(rows, F.col("vec_id") % 50 == 7).collect()]
+    scores = {r.vec_id: np.floor(256 * np.array(r.embedding, "float64")).astype("int64") for r in rows.collect()}
+    assert found and all(int(scores[a] @ scores[p]) == high and int(scores[a] @ scores[n]) == low for a, p, _, n, high, low in found)
+
+
+def test_only_pairs_that_can_be_among_the_best_are_ranked(vectors):
+    rows = vectors.where("vec_id < 900").select(F.col("vec_id").alias("id"), "label", F.lit(True).alias("anchor"),
+                                                F.col("embedding").cast("array<double>").alias("embedding"))
+    coded = hard_negatives.coded(rows, 70).toArrow().to_struct_array().combine_chunks()
+    anchors, block = hard_negatives.Block(coded[:50], 70), hard_negatives.Block(coded, 70)
+    bounds = hard_negatives.intervals(anchors.vector, block, hard_negatives.rotation(70))
+    scores = anchors.vector @ block.vector.T
+    most = np.sort(scores, axis=1)[:, [-40, -45]]
+    a, r, score = hard_negatives.candidates(anchors, block, bounds, np.full(scores.shape, True), 5, np.full(most.shape, -np.inf), most)
+    assert (score == scores[a, r]).all()
+    last = np.array([np.sort(row[row <= end])[-5] for row, end in zip(scores, most.min(axis=1))])[:, None]
+    assert set(zip(a, r)) == set(zip(*np.nonzero((scores >= last) & (scores <= most.max(axis=1, keepdims=True)))))
