op13_hard_negatives: anchors looking for their own label meet only rows of labels near them

Symptom: The search for an anchor's closest rows of its own label took 4 s of task time over 51,282 vectors of 10 labels.
Evidence: Bounds were worked out for every anchor with every row, although only rows of the anchor's own label could be taken.
Fix: Each task sorts its anchors by label, so a tile of them has few labels, and works out bounds only for rows that have one of these.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 234 -> 171 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6889 -> 1401 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 466 -> 86 s, peak JVM execution memory of a task 480 -> 480 MB; with hot keys, at 0.6 GB of input CPU 219 -> 176 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -15,6 +15,7 @@ there are, and hands on only the best few.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from functools import partial
 
 import numpy as np
@@ -86,6 +87,16 @@ class Block:
         self.ones = np.bitwise_count(self.code).sum(axis=1, dtype="int64")
         self.residual = np.sqrt(np.maximum(self.norm ** 2 - self.alignment ** 2, 0))
 
+    def labelled(self, labels: np.ndarray) -> Block:
+        """The rows with one of ``labels``."""
+        kept = np.isin(self.label, labels)
+        if kept.all():
+            return self
+        part = copy(self)
+        for name in ("id", "label", "norm", "alignment", "vector", "code", "ones", "residual"):
+            setattr(part, name, getattr(self, name)[kept])
+        return part
+
 
 def intervals(anchors: np.ndarray, rows: Block, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bounds below and above the inner product of each anchor (integer vectors) with each row."""
@@ -154,8 +165,11 @@ def best(rows: Block, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], count: i
     return a[first], r[first], score[first]
 
 
-def _search(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, size: int, pick: Callable) -> DataFrame:
-    """``pick`` applied to every block of ``rows`` with each tile of every block of ``anchors``."""
+def _search(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, size: int, pick: Callable, one_label: bool = False) -> DataFrame:
+    """``pick`` applied to every block of ``rows`` with each tile of every block of ``anchors``.
+
+    With ``one_label`` anchors look for rows of their own label only, and a tile gets no rows of labels that it lacks.
+    """
     block_rows = min(max(BLOCK_ROWS, -(-n_rows // ROW_BLOCKS)), max(BLOCK_ROWS, MOST_ROWS))
     blocks = {"_rows": max(1, -(-n_rows // block_rows)), "_anchors": max(1, -(-n_anchors // ANCHOR_ROWS))}
 
@@ -166,18 +180,21 @@ def _search(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, si
             other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(F.col("_rows"), F.col("_anchors"))
 
     return dealt(rows, "_rows", "_anchors").cogroup(dealt(anchors, "_anchors", "_rows")).applyInArrow(
-        partial(_meet, size=size, pick=pick), FOUND)
+        partial(_meet, size=size, pick=pick, one_label=one_label), FOUND)
 
 
-def _meet(rows: pa.Table, anchors: pa.Table, size: int, pick: Callable) -> pa.Table:
+def _meet(rows: pa.Table, anchors: pa.Table, size: int, pick: Callable, one_label: bool = False) -> pa.Table:
     """What ``pick`` finds in one block of rows for one block of anchors."""
     found = [np.zeros((4, 0), "int64")]
     if rows.num_rows and anchors.num_rows:
         turn, block = rotation(size), Block(_structs(rows), size)
+        if one_label:
+            anchors = anchors.sort_by("label")  # few labels to a tile
         for start in range(0, anchors.num_rows, TILE):
             tile = _structs(anchors.slice(start, TILE))
             own = Block(tile, size)
-            found.append(np.array(pick(tile, own, block, intervals(own.vector, block, turn)), "int64"))
+            others = block.labelled(own.label) if one_label else block
+            found.append(np.array(pick(tile, own, others, intervals(own.vector, others, turn)), "int64"))
     return pa.table(dict(zip(["anchor_id", "positive_id", "id", "score"], np.concatenate(found, axis=1))))
 
 
@@ -218,7 +235,7 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3
         a, r, score = best(others, pairs, positives, -everything, everything)
         return block.id[a], others.id[r], others.id[r], score
 
-    near = checkpointed(_first(_search(data, anchors, n_rows, n_anchors, size, same_label), ["anchor_id"], positives))
+    near = checkpointed(_first(_search(data, anchors, n_rows, n_anchors, size, same_label, one_label=True), ["anchor_id"], positives))
     # At most ``positives`` for each anchor.
     targets = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct(F.col("id").alias("id"), "score")).alias("positives"))
 

@@ -108,3 +108,16 @@ def test_only_pairs_that_can_be_among_the_best_are_ranked(vectors):
     assert (score == scores[a, r]).all()
     last = np.array([np.sort(row[row <= end])[-5] for row, end in zip(scores, most.min(axis=1))])[:, None]
     assert set(zip(a, r)) == set(zip(*np.nonzero((scores >= last) & (scores <= most.max(axis=1, keepdims=True)))))
+
+
+def test_anchors_meet_only_rows_of_labels_near_them(vectors):
+    rows = hard_negatives.coded(vectors.where("vec_id < 900").select(F.col("vec_id").alias("id"), F.col("vec_id").cast("int").alias("label"), (F.col(
+        "vec_id") % 9 == 0).alias("anchor"), F.col("embedding").cast("array<double>").alias("embedding")), 70)
+
+    def sizes(tile, block, others, bounds):
+        assert bounds[0].shape == (len(block.id), len(others.id))
+        same = [len(others.id)] * len(block.id)
+        return block.id, same, same, same
+
+    met = hard_negatives._search(rows.drop("anchor"), rows.where("anchor").drop("anchor"), 900, 100, 70, sizes, one_label=True).collect()
+    assert len(met) == 100 and max(r.score for r in met) <= hard_negatives.TILE
