@@ -176,12 +176,10 @@ def with_event_date(events: DataFrame) -> DataFrame:
 def newest_per_event(events: DataFrame, key: str = "event_id", order: str = "processed_at",
                      count_as: str | None = None) -> DataFrame:
     """One row per key: the copy with the greatest ``order`` (ties: the greatest values), optionally with a copy count."""
-    cols = events.columns
-    aggs = [F.max_by(F.struct(*cols), F.struct(order, *cols)).alias("_row")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = events.groupBy(key).agg(*aggs)
-    return out.select(*[F.col(f"_row.{c}").alias(c) for c in cols], *([count_as] if count_as else []))
+    # One struct is both compared and kept, so that rows are shuffled with each value once.
+    kept = [order, *[c for c in events.columns if c not in (key, order)]]
+    out = events.groupBy(key).agg(F.max(F.struct(*kept)).alias("_row"), *([F.count(F.lit(1)).alias(count_as)] if count_as else []))
+    return out.select(*[F.col(c if c == key else f"_row.{c}").alias(c) for c in events.columns], *([count_as] if count_as else []))
 
 
 def widen_columns(df: DataFrame, widen: dict[str, str], drop: list[str] = ()) -> DataFrame:

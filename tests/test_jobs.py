@@ -1,13 +1,16 @@
 """Jobs that write tables and sinks: each result is checked against a direct computation."""
 
 import json
+import random
+from collections import defaultdict
 
 import duckdb
 from pyspark.sql import functions as F
 
-from adpulse.operators import sync
+from adpulse.operators import sync, tables
 from adpulse.plans import jobs, messages as message_plans
 from adpulse.sources.tables import read_table
+from tests.builders import t
 from tests.frames import assert_same_rows, spark_rows
 
 
@@ -62,6 +65,22 @@ def test_deduplicate_events(spark, sf001):
     assert got.join(latest, "event_id").where(F.col("processed_at") != F.col("m")).count() == 0
 
 
+def test_newest_copy_of_equal_times_has_the_greatest_values(spark):
+    rng = random.Random(3)
+    times = [None, t("2026-03-02 10:00:00"), t("2026-03-02 11:00:00")]
+    rows = [(rng.choice(["a", "b", "c", "", None]), rng.choice([None, "", "u", "v"]), rng.choice([None, 0.5, 2.0]), rng.choice(times)) for _ in range(40)]
+    rows += [("never processed", user, None, None) for user in ("u", None, "v")]
+    frame = spark.createDataFrame(rows, "event_id STRING, user_id STRING, revenue DOUBLE, processed_at TIMESTAMP").repartition(4)
+    groups = defaultdict(list)
+    for r in frame.collect():
+        groups[r.event_id].append(r)
+    # NULL is less than any value.
+    expected = [(*max(g, key=lambda r: [(v is not None, v if v is not None else 0) for v in (r.processed_at, *r)]), len(g)) for g in groups.values()]
+    got = tables.newest_per_event(frame, count_as="copies")
+    assert got.columns == [*frame.columns, "copies"]
+    assert_same_rows(spark_rows(got), expected)
+
+
 def test_csv_export_round_trip(spark, sf001):
     got = {r.event_type: r for r in jobs.report_csv_export(spark, sf001).collect()}
     direct = {r.event_type: r for r in read_table(spark, sf001, "campaign_events").groupBy("event_type").count().collect()}

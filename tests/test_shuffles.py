@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import asof, enrich, funnels, lake, windows
-from adpulse.operators.tables import with_event_date
+from adpulse.operators.tables import newest_per_event, with_event_date
 from adpulse.plans import jobs
 from adpulse.plans.jobs import EVENTS_WITH_DATE
 from adpulse.session import setting
@@ -51,6 +51,16 @@ def test_compaction_merges_files_written_without_a_shuffle(spark):
     assert files() == 2 and table.read().count() == 90
 
 
+def test_copies_of_an_event_are_shuffled_with_each_value_once(spark):
+    node = newest_per_event(some_events(spark), count_as="copies")._jdf.queryExecution().sparkPlan()
+    sent = []  # what each aggregation hands on, the one before the shuffle last
+    while node.children().nonEmpty():
+        if "Aggregate" in node.nodeName():
+            sent.append(node.schema().catalogString())
+        node = node.children().head()
+    assert len(sent) == 2 and all(sent[1].count(f"{c}:") == 1 for c in ("event_id", "metadata", "processed_at"))
+
+
 def test_folders_of_a_new_layout_are_listed_by_few_tasks(spark, tmp_path):
     rows = [dict(event_id=str(i), campaign_id=f"c{i % 40}", platform="web", event_type="click", processed_at=t("2026-03-04 10:00:00"),
                  timestamp=t(f"2026-03-0{2 + i % 3} 10:00:00")) for i in range(240)]
