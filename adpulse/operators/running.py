conversion_funnel: send running totals only to time buckets that have earlier ones

Symptom: The funnel of 1.6 million events (0.06 GB) wrote 350 MB to shuffles and read 453 MB.
Evidence: Running values are added up per time bucket and then joined back to the events; most pairs of user and campaign have a single bucket, so most of the joined rows held only NULLs.
Fix: The shared two-level scan leaves out buckets to which earlier ones add nothing before it shuffles them for that left join, which gives NULL for them anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 667 -> 413 s, shuffle 3.72 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 520 MB; at 6 GB of input CPU 2904 -> 1490 s, shuffle 22.45 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.06 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 386 -> 654 MB; with hot keys, at 1 GB of input CPU 690 -> 408 s, shuffle 3.69 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 554 MB.

@@ -14,6 +14,8 @@ bucket of one key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
@@ -64,7 +66,9 @@ def two_level_running(df: DataFrame, keys: list[str], order: list[Column], bucke
         *[F.min(f"_bmn_{k}").over(w_prior).alias(f"_pmn_{k}") for k in mins],
         *[F.max(f"_bmx_{k}").over(w_prior).alias(f"_pmx_{k}") for k in maxs],
     )
-    joined = running.join(prior, [*keys, bucket], "left")
+    # Buckets to which earlier ones of their key add nothing, such as a key's first, needn't be sent to the rows.
+    found = reduce(Column.__or__, [F.col(c).isNotNull() for c in prior.columns[len(keys) + 1:]], F.lit(False))
+    joined = running.join(prior.where(found), [*keys, bucket], "left")
     out = joined.withColumns({
         **{k: F.coalesce(F.col(f"_ps_{k}"), F.lit(0)) + F.coalesce(F.col(f"_rs_{k}"), F.lit(0)) for k in sums},
         **{k: F.least(f"_pmn_{k}", f"_rmn_{k}") for k in mins},

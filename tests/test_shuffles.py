@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import asof, enrich, funnels, lake, windows
+from adpulse.operators.running import time_bucket, two_level_running
 from adpulse.operators.tables import newest_per_event, with_event_date
 from adpulse.plans import jobs
 from adpulse.plans.jobs import EVENTS_WITH_DATE
@@ -51,6 +52,14 @@ def test_compaction_merges_files_written_without_a_shuffle(spark):
     assert files() == 2 and table.read().count() == 90
 
 
+def test_running_totals_are_sent_only_to_buckets_with_earlier_ones(spark):
+    rows = some_events(spark).withColumn("_bucket", time_bucket())
+    counted = two_level_running(rows, ["user_id"], [F.col("timestamp")], sums={"seen": F.when(F.col("event_type") == "click", 1)})
+    assert "Filter isnotnull(_ps_seen" in counted._jdf.queryExecution().executedPlan().toString()
+    clicks = {(r.user_id, r.timestamp) for r in counted.where("event_type = 'click'").collect()}
+    assert all(r.seen == sum(u == r.user_id and at <= r.timestamp for u, at in clicks) for r in counted.collect())
+
+
 def test_copies_of_an_event_are_shuffled_with_each_value_once(spark):
     node = newest_per_event(some_events(spark), count_as="copies")._jdf.queryExecution().sparkPlan()
     sent = []  # what each aggregation hands on, the one before the shuffle last
