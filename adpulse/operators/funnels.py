conversion_funnel: find the impression before and the conversion after each click in one pass

Symptom: The funnel of 1.6 million events (0.06 GB) still wrote 290 MB to shuffles and read 365 MB.
Evidence: The plan shuffled all events once to drop repeated rows and again by time bucket, and ran two scans, the second over the joined result of the first.
Fix: One scan gives each click its latest impression before and its first conversion after, which decide both steps; repeated rows change neither, so they aren't dropped first, and the scan and its bucket totals start from the same shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 667 -> 413 s, shuffle 3.72 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 520 MB; at 6 GB of input CPU 2904 -> 1490 s, shuffle 22.45 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.06 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 386 -> 654 MB; with hot keys, at 1 GB of input CPU 690 -> 408 s, shuffle 3.69 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 554 MB.

@@ -17,20 +17,25 @@ FUNNEL_STEPS = ["impression", "click", "conversion"]
 def conversion_funnel(events: DataFrame, span: str = "24 hours", bucket_seconds: int = 3600) -> DataFrame:
     """Per campaign: users who saw it, then clicked, then converted, all within ``span`` of one impression.
 
-    One pass in time order: a click belongs to the latest impression before it, and a
-    conversion to the latest click, which is the one with the latest impression.  Steps at
-    the same time count as being in order.  A user counts once per campaign and step.
+    Each click is looked at with the latest impression before it and the first conversion after it:
+    if these two aren't within ``span``, no others around the click are.  Steps at the same
+    time count as being in order.  A user counts once per campaign and step.
     """
     step = F.array_position(F.array(*map(F.lit, FUNNEL_STEPS)), F.col("event_type"))
+    keys = ["campaign_id", "user_id"]
+    # The scan inside buckets and their totals both start from this one shuffle.
     rows = events.where(F.col("user_id").isNotNull() & F.col("campaign_id").isNotNull() & F.col("timestamp").isNotNull()
                         & F.col("event_type").isin(*FUNNEL_STEPS)).select(
-        "campaign_id", "user_id", "timestamp", step.alias("step"), time_bucket("timestamp", bucket_seconds).alias("_bucket")).distinct()
-    keys, order = ["campaign_id", "user_id"], [F.col("timestamp"), F.col("step")]
-    seen = two_level_running(rows, keys, order, maxs={"impression_at": F.when(F.col("step") == 1, F.col("timestamp"))})
-    clicked = two_level_running(seen, keys, order, maxs={"clicked_impression_at": F.when(F.col("step") == 2, F.col("impression_at"))})
-    start = F.when(F.col("step") == 3, F.col("clicked_impression_at")).otherwise(F.col("impression_at"))
-    reached = clicked.where(F.col("timestamp") <= start + F.expr(f"INTERVAL {span}"))
-    users = reached.groupBy(*keys).agg(*[F.max((F.col("step") == i + 1).cast("int")).alias(s) for i, s in enumerate(FUNNEL_STEPS)])
+        *keys, "timestamp", step.alias("step"), time_bucket("timestamp", bucket_seconds).alias("_bucket")).repartition(*keys, "_bucket")
+    around = two_level_running(rows, keys, [F.col("timestamp"), F.col("step")],
+                               maxs={"impression_at": F.when(F.col("step") == 1, F.col("timestamp"))},
+                               later_mins={"conversion_at": F.when(F.col("step") == 3, F.col("timestamp"))})
+    end = F.col("impression_at") + F.expr(f"INTERVAL {span}")
+    reached = {"impression": F.col("step") == 1,
+               "click": (F.col("step") == 2) & (F.col("timestamp") <= end),
+               "conversion": (F.col("step") == 2) & (F.col("conversion_at") <= end)}
+    users = around.where(F.col("impression_at").isNotNull()).groupBy(*keys).agg(
+        *[F.max(F.coalesce(hit, F.lit(False)).cast("int")).alias(s) for s, hit in reached.items()])
     return users.groupBy("campaign_id").agg(
         F.sum("impression").alias("impressed_users"), F.sum("click").alias("clicked_users"), F.sum("conversion").alias("converted_users"),
     ).withColumns({"click_rate": safe_ratio("clicked_users", "impressed_users"),

@@ -36,45 +36,54 @@ def time_bucket(ts: str = "timestamp", seconds: int = 60) -> Column:
 
 def two_level_running(df: DataFrame, keys: list[str], order: list[Column], bucket: str = "_bucket",
                       sums: dict[str, Column] | None = None, mins: dict[str, Column] | None = None,
-                      maxs: dict[str, Column] | None = None) -> DataFrame:
+                      maxs: dict[str, Column] | None = None, later_mins: dict[str, Column] | None = None) -> DataFrame:
     """Add running sums, minimums and maximums per ``keys`` in ``order`` (ties share a value).
 
+    ``later_mins`` run the other way: minimums of the row and all that follow it; ``order`` must then be plain columns.
     ``bucket`` must be a column of ``df`` that never decreases along ``order``.
-    Output columns are named after the keys of ``sums``, ``mins`` and ``maxs``.
+    Output columns are named after the keys of ``sums``, ``mins``, ``maxs`` and ``later_mins``.
     """
-    sums, mins, maxs = sums or {}, mins or {}, maxs or {}
+    sums, mins, maxs, later_mins = sums or {}, mins or {}, maxs or {}, later_mins or {}
     staged = df.withColumns({
         **{f"_s_{k}": v for k, v in sums.items()},
         **{f"_mn_{k}": v for k, v in mins.items()},
         **{f"_mx_{k}": v for k, v in maxs.items()},
+        **{f"_lt_{k}": v for k, v in later_mins.items()},
     })
     w_row = Window.partitionBy(*keys, bucket).orderBy(*order)
+    w_row_back = Window.partitionBy(*keys, bucket).orderBy(*[c.desc() for c in order]) if later_mins else None
     running = staged.withColumns({
         **{f"_rs_{k}": F.sum(f"_s_{k}").over(w_row) for k in sums},
         **{f"_rmn_{k}": F.min(f"_mn_{k}").over(w_row) for k in mins},
         **{f"_rmx_{k}": F.max(f"_mx_{k}").over(w_row) for k in maxs},
+        **{f"_rlt_{k}": F.min(f"_lt_{k}").over(w_row_back) for k in later_mins},
     })
     per_bucket = staged.groupBy(*keys, bucket).agg(
         *[F.sum(f"_s_{k}").alias(f"_bs_{k}") for k in sums],
         *[F.min(f"_mn_{k}").alias(f"_bmn_{k}") for k in mins],
         *[F.max(f"_mx_{k}").alias(f"_bmx_{k}") for k in maxs],
+        *[F.min(f"_lt_{k}").alias(f"_blt_{k}") for k in later_mins],
     )
     w_prior = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    w_later = Window.partitionBy(*keys).orderBy(F.desc(bucket)).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(
         *keys, bucket,
         *[F.sum(f"_bs_{k}").over(w_prior).alias(f"_ps_{k}") for k in sums],
         *[F.min(f"_bmn_{k}").over(w_prior).alias(f"_pmn_{k}") for k in mins],
         *[F.max(f"_bmx_{k}").over(w_prior).alias(f"_pmx_{k}") for k in maxs],
+        *[F.min(f"_blt_{k}").over(w_later).alias(f"_plt_{k}") for k in later_mins],
     )
-    # Buckets to which earlier ones of their key add nothing, such as a key's first, needn't be sent to the rows.
+    # Buckets to which the others of their key add nothing, such as a key's only one, needn't be sent to the rows.
     found = reduce(Column.__or__, [F.col(c).isNotNull() for c in prior.columns[len(keys) + 1:]], F.lit(False))
     joined = running.join(prior.where(found), [*keys, bucket], "left")
     out = joined.withColumns({
         **{k: F.coalesce(F.col(f"_ps_{k}"), F.lit(0)) + F.coalesce(F.col(f"_rs_{k}"), F.lit(0)) for k in sums},
         **{k: F.least(f"_pmn_{k}", f"_rmn_{k}") for k in mins},
         **{k: F.greatest(f"_pmx_{k}", f"_rmx_{k}") for k in maxs},
+        **{k: F.least(f"_plt_{k}", f"_rlt_{k}") for k in later_mins},
     })
-    helper = [c for c in out.columns if c.startswith(("_s_", "_mn_", "_mx_", "_rs_", "_rmn_", "_rmx_", "_ps_", "_pmn_", "_pmx_"))]
+    helper = [c for c in out.columns if c.startswith((
+        "_s_", "_mn_", "_mx_", "_lt_", "_rs_", "_rmn_", "_rmx_", "_rlt_", "_ps_", "_pmn_", "_pmx_", "_plt_"))]
     return out.drop(*helper)
 
 

@@ -52,6 +52,11 @@ def test_compaction_merges_files_written_without_a_shuffle(spark):
     assert files() == 2 and table.read().count() == 90
 
 
+def test_funnel_needs_one_running_pass(spark):
+    # The events by bucket (planned twice, run once), bucket totals by user and back, users, campaigns.
+    assert shuffles(funnels.conversion_funnel(some_events(spark))) == 6
+
+
 def test_running_totals_are_sent_only_to_buckets_with_earlier_ones(spark):
     rows = some_events(spark).withColumn("_bucket", time_bucket())
     counted = two_level_running(rows, ["user_id"], [F.col("timestamp")], sums={"seen": F.when(F.col("event_type") == "click", 1)})

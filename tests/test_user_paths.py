@@ -112,6 +112,17 @@ def test_funnel_steps_in_order(stored):
     assert_same_rows(spark_rows(funnels.conversion_funnel(stored)), expected)
 
 
+def test_funnel_of_one_busy_user(spark):
+    """Impressions long before, a click too late for the first of them, and rows that come twice."""
+    steps = [("impression", "2026-03-02 10:00:00"), ("click", "2026-03-03 10:00:01"), ("conversion", "2026-03-03 10:00:01"),
+             ("impression", "2026-03-04 10:00:00"), ("conversion", "2026-03-04 11:00:00"), ("click", "2026-03-04 12:00:00"), ("conversion", "2026-03-05 10:00:01")]
+    rows = [dict(user_id="u", campaign_id="a", event_type=s, timestamp=t(at)) for s, at in steps * 2]
+    rows += [dict(user_id="u", campaign_id="no impression", event_type=s, timestamp=t("2026-03-02 10:00:00")) for s in ("click", "conversion")]
+    assert spark_rows(funnels.conversion_funnel(events(spark, rows))) == [("a", 1, 1, 0, 1.0, 0.0)]
+    rows.append(dict(user_id="u", campaign_id="a", event_type="conversion", timestamp=t("2026-03-05 10:00:00")))
+    assert spark_rows(funnels.conversion_funnel(events(spark, rows))) == [("a", 1, 1, 1, 1.0, 1.0)]
+
+
 def test_retention_counts_only_days_that_can_be_seen(spark, stored, odd):
     rng = random.Random(2)
     acts = behaviors(spark, [dict(user_id=rng.choice(["u1", "u2", "u3", None]), timestamp=t("2026-03-01 12:00:00") + rng.randrange(12) * DAY) for _ in range(40)])
