@@ -62,9 +62,9 @@ class DatedTable:
 
     def upsert(self, rows: DataFrame, key: list[str]) -> list[str]:
         """Adds ``rows``, one per key, in place of the rows with the same key (NULLs are equal), whatever their date."""
-        rows = checkpointed(rows)
         if not self.dates():
             return self._put(rows, set())
+        rows = checkpointed(rows)  # read three times below
         new = rows.select(*[F.col(k).alias(f"_new_{k}") for k in key])
         same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key])
         touched = set(self._counts(rows)) | set(self._counts(self.read().join(new, same, "left_semi")))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adpulse.operators import incremental, sync
+from adpulse.operators import incremental, lake, sync
 from adpulse.operators.lake import DatedTable, setting
 from adpulse.plans import jobs
+from adpulse.session import checkpointed
 from adpulse.sources.schemas import SERVING_DAILY_METRICS, columns
 from adpulse.sources.tables import read_table
 from tests.builders import events, t
@@ -95,6 +96,18 @@ def test_changes_rewrite_only_their_days(spark):
     assert table.delete(F.lit(True)) == 3 and table.dates() == set() and rows() == []
 
 
+def test_a_new_table_is_written_without_a_copy_of_its_rows(spark, monkeypatch):
+    schema = columns("name STRING, size INT, day DATE")
+    table = DatedTable(spark, f"adpulse_test.first_{id(schema)}", schema, "day")
+    copies = []
+    monkeypatch.setattr(lake, "checkpointed", lambda rows: copies.append(rows) or checkpointed(rows))
+    first = [("a", 1, dt.date(2026, 3, 1)), (None, 2, None)]
+    table.upsert(spark.createDataFrame(first, schema), ["name"])
+    assert not copies and sorted(map(tuple, table.read().collect()), key=str) == sorted(first, key=str)
+    table.upsert(table.read().withColumn("size", F.col("size") + 1), ["name"])
+    assert len(copies) == 1 and sorted(r["size"] for r in table.read().collect()) == [2, 3]
+
+
 def test_compaction_merges_small_files_only(spark):
     schema = columns("name STRING, day DATE")
     table = DatedTable(spark, f"adpulse_test.compacted_{id(schema)}", schema, "day")
